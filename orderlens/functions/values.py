@@ -41,7 +41,8 @@ def round_price(c: Column | str) -> Column:
 
 def format_price(c: Column | str) -> Column:
     """A price as text with exactly two decimals and no grouping, e.g. ``1898.81``."""
-    return F.format_string("%.2f", _col(c))
+    c = _col(c)
+    return F.when(c.isNotNull(), F.format_string("%.2f", c))
 
 
 def site_name(company: Column | str, suffix: Column | str, tld: Column | str) -> Column:

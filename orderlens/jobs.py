@@ -10,11 +10,23 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.operators import analytics
+from pyspark.sql import functions as F
+
+from orderlens.functions.text import normalize_name
+from orderlens.operators import analytics, integrity, profiling, quality
+from orderlens.operators.rules import first_failed_rule, quarantine_rules
 from orderlens.plans import cleaning
 from orderlens.runtime import cut_lineage, output_dir
-from orderlens.sources.csv import write_csv
-from orderlens.sources.tables import read_order_lines
+from orderlens.schema import ALLOWED_COUNTRIES, ORDER_COLUMNS, ORDER_SCHEMA
+from orderlens.sources.csv import export_csv, read_export_csv, write_csv
+from orderlens.sources.tables import read_order_lines, read_table
+
+# The tables a full audit counts first.
+AUDITED_TABLES = ["order_lines", "mock_orders", "mock_places", "mock_payments",
+                  "product_catalog", "geo_cities", "geo_countries", "websites"]
+
+# Columns whose lowest values the frequency check lists.
+PROFILED_COLUMNS = ["product_category", "payment_txn_success", "qty", "price", "datetime"]
 
 
 def _raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,3 +114,161 @@ def peak_weekdays_by_country(spark: SparkSession, folder: str) -> DataFrame:
 
 def active_customers_by_country_month(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.active_customers_by_country_month(_clean(spark, folder))
+
+
+def clean_until_stable(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.clean_until_stable(_raw(spark, folder))
+
+
+def clean_locations(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.clean_locations(_raw(spark, folder))
+
+
+def clean_basic(spark: SparkSession, folder: str) -> DataFrame:
+    return cleaning.clean_basic(_raw(spark, folder))
+
+
+def stage_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows removed and remaining after each removing stage of the full clean, in one pass."""
+    return cleaning.full_clean_funnel(_raw(spark, folder))
+
+
+def audit_clean_orders(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Integrity clean of the raw export with its audit reports.
+
+    Writes under ``out``: ``funnel`` (rows removed and remaining per stage), ``order_conflicts``,
+    ``name_variants_raw`` and ``name_variants_normalised``, ``value_counts`` (Parquet tables) and
+    ``clean`` (the surviving rows as headered CSV).  Returns the surviving rows."""
+    out = out or output_dir(spark, "audit_clean_orders", folder)
+    raw = _raw(spark, folder)
+    steps = cleaning.integrity_steps()
+    cleaning.stage_funnel(raw, steps).write.mode("overwrite").parquet(f"{out}/funnel")
+    integrity.order_conflicts(raw).write.mode("overwrite").parquet(f"{out}/order_conflicts")
+    after_orders = integrity.drop_order_conflicts(raw)
+    integrity.conflict_variants(after_orders, "product_id", "product_name") \
+        .write.mode("overwrite").parquet(f"{out}/name_variants_raw")
+    normalised = after_orders.withColumn("product_name", normalize_name("product_name"))
+    integrity.conflict_variants(normalised, "product_id", "product_name") \
+        .write.mode("overwrite").parquet(f"{out}/name_variants_normalised")
+    before_gate = cleaning.apply_steps(raw, steps[:-1])
+    profiling.value_counts_lowest(before_gate, PROFILED_COLUMNS) \
+        .write.mode("overwrite").parquet(f"{out}/value_counts")
+    clean = cut_lineage(cleaning.clean_integrity(raw))
+    export_csv(clean, f"{out}/clean")
+    return clean
+
+
+def quarantine_invalid_rows(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Tag each raw line with the first validity rule it breaks (null when valid) and write valid
+    and quarantined lines to separate folders (``status=valid`` / ``status=quarantined``) in one
+    pass.  Returns the tagged lines as written."""
+    out = out or output_dir(spark, "quarantine_invalid_rows", folder)
+    tagged = _raw(spark, folder).withColumn("reason", first_failed_rule(quarantine_rules()))
+    status = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantined"))
+    tagged.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(out)
+    return spark.read.parquet(out).select(*ORDER_COLUMNS, "reason")
+
+
+def export_orders_csv(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the export as lossless headered CSV and read it back with the fixed schema."""
+    out = out or output_dir(spark, "export_orders_csv", folder)
+    export_csv(_raw(spark, folder), out)
+    return read_export_csv(spark, out, ORDER_SCHEMA)
+
+
+# --- integrity reports over raw lines -----------------------------------------------------------
+
+def order_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.order_conflicts(_raw(spark, folder))
+
+
+def product_conflicts_raw(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.product_conflicts(_raw(spark, folder))
+
+
+def _normalised_names(spark: SparkSession, folder: str) -> DataFrame:
+    return _raw(spark, folder).withColumn("product_name", normalize_name("product_name"))
+
+
+def product_conflicts_normalized(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.product_conflicts(_normalised_names(spark, folder))
+
+
+def conflict_variants(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.conflict_variants(_raw(spark, folder), "product_id", "product_name")
+
+
+def conflict_variants_normalized(spark: SparkSession, folder: str) -> DataFrame:
+    return integrity.conflict_variants(_normalised_names(spark, folder), "product_id", "product_name")
+
+
+def customer_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.customer_name_conflicts(_raw(spark, folder))
+
+
+def product_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.product_attribute_conflicts(_raw(spark, folder))
+
+
+# --- profiling ------------------------------------------------------------------------------
+
+def row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.row_counts({name: read_table(spark, folder, name) for name in AUDITED_TABLES})
+
+
+def value_counts_lowest(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.value_counts_lowest(_raw(spark, folder), PROFILED_COLUMNS)
+
+
+def rare_values(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.rare_values(cleaning.clean_basic(_raw(spark, folder)), ["qty", "product_id"])
+
+
+def summarize_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.summarize(cleaning.clean_basic(_raw(spark, folder)), ["qty", "price"])
+
+
+def distinct_countries(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.distinct_values(cleaning.clean_locations(_raw(spark, folder)), "country")
+
+
+def distinct_websites(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.distinct_websites(_raw(spark, folder))
+
+
+def cities_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    places = cleaning.clean_locations(_raw(spark, folder))
+    return profiling.distinct_values_by(places.where(F.col("country").isin(ALLOWED_COUNTRIES)), "country", "city")
+
+
+def placeholder_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.placeholder_profile(_raw(spark, folder))
+
+
+# --- checks against the reference dimensions -------------------------------------------------------
+
+def orphan_product_ids(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.orphan_product_ids(_raw(spark, folder), read_table(spark, folder, "product_catalog"))
+
+
+def price_catalog_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.price_catalog_mismatch(_raw(spark, folder), read_table(spark, folder, "product_catalog"))
+
+
+def city_country_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.city_country_mismatch(cleaning.clean_locations(_raw(spark, folder)),
+                                         read_table(spark, folder, "geo_cities"),
+                                         read_table(spark, folder, "geo_countries"))
+
+
+def unknown_websites(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.unknown_websites(cleaning.clean_locations(_raw(spark, folder)),
+                                    read_table(spark, folder, "websites"))
+
+
+def future_dated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.future_dated_lines(_raw(spark, folder))
+
+
+def quantity_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.quantity_outliers(_raw(spark, folder))

@@ -206,3 +206,84 @@ def active_customers_by_country_month(df: DataFrame) -> DataFrame:
         F.col("transactions").cast("long").alias("transactions"),
         F.coalesce("new_customers", F.lit(0)).cast("long").alias("new_customers"),
     )
+
+
+# --- reference SQL (DuckDB) over a relation named clean_orders holding the clean rows -----------
+# Each statement states what a report returns; the tests compare the operators with it.
+
+_REVENUE_SQL = "sum(qty * CAST(price AS DECIMAL(18,4)))"
+
+TOP_CATEGORIES_SQL = f"""
+SELECT product_category, CAST({_REVENUE_SQL} AS DOUBLE) AS revenue, CAST(sum(qty) AS BIGINT) AS units,
+       CAST(rank() OVER (ORDER BY {_REVENUE_SQL} DESC) AS INTEGER) AS rank
+FROM clean_orders WHERE payment_txn_success = 'Y' GROUP BY product_category"""
+
+TOP_CATEGORIES_BY_COUNTRY_SQL = f"""
+SELECT country, product_category, CAST({_REVENUE_SQL} AS DOUBLE) AS revenue,
+       CAST(sum(qty) AS BIGINT) AS units,
+       CAST(rank() OVER (PARTITION BY country ORDER BY {_REVENUE_SQL} DESC) AS INTEGER) AS rank
+FROM clean_orders WHERE payment_txn_success = 'Y' GROUP BY country, product_category"""
+
+
+def _trend_sql(by: str) -> str:
+    keys = f"{by}, product_id" if by else "product_id"
+    return f"""
+WITH m AS (
+  SELECT {keys}, CAST(date_trunc('month', datetime) AS DATE) AS month,
+         sum(qty) AS units, {_REVENUE_SQL} AS revenue
+  FROM clean_orders WHERE payment_txn_success = 'Y' GROUP BY ALL
+), span AS (
+  SELECT {keys}, min(month) AS f, max(month) AS l FROM m GROUP BY ALL
+), grid AS (
+  SELECT {keys}, CAST(unnest(generate_series(CAST(f AS TIMESTAMP), CAST(l AS TIMESTAMP), INTERVAL 1 MONTH)) AS DATE) AS month
+  FROM span
+), filled AS (
+  SELECT {keys}, month, coalesce(m.units, 0) AS units, coalesce(m.revenue, 0) AS revenue
+  FROM grid LEFT JOIN m USING ({keys}, month)
+)
+SELECT {keys}, month, CAST(units AS BIGINT) AS units, CAST(revenue AS DOUBLE) AS revenue,
+       CAST(units - lag(units) OVER w AS BIGINT) AS units_change,
+       CAST(revenue - lag(revenue) OVER w AS DOUBLE) AS revenue_change
+FROM filled WINDOW w AS (PARTITION BY {keys} ORDER BY month)"""
+
+
+PRODUCT_MONTHLY_TREND_SQL = _trend_sql("")
+PRODUCT_MONTHLY_TREND_BY_COUNTRY_SQL = _trend_sql("country")
+
+
+def _seasonality_sql(by: str) -> str:
+    keys = f"{by}, product_id" if by else "product_id"
+    return f"""
+WITH q AS (
+  SELECT {keys}, CAST(quarter(datetime) AS INTEGER) AS quarter, CAST(sum(qty) AS BIGINT) AS units
+  FROM clean_orders WHERE payment_txn_success = 'Y' GROUP BY ALL
+)
+SELECT {keys}, quarter, units, units / sum(units) OVER (PARTITION BY {keys}) AS share FROM q"""
+
+
+PRODUCT_SEASONALITY_SQL = _seasonality_sql("")
+PRODUCT_SEASONALITY_BY_COUNTRY_SQL = _seasonality_sql("country")
+
+
+def _traffic_sql(select: str, group: str, partition: str = "") -> str:
+    over = f"PARTITION BY {partition} " if partition else ""
+    return f"""
+SELECT {select}, count(DISTINCT order_id) AS transactions, count(DISTINCT customer_id) AS customers,
+       CAST(rank() OVER ({over}ORDER BY count(DISTINCT order_id) DESC) AS INTEGER) AS rank
+FROM clean_orders GROUP BY {group}"""
+
+
+TRAFFIC_BY_COUNTRY_SQL = _traffic_sql("country", "country")
+TRAFFIC_BY_CITY_SQL = _traffic_sql("country, city", "country, city")
+PEAK_HOURS_SQL = _traffic_sql("CAST(hour(datetime) AS INTEGER) AS hour", "1")
+PEAK_WEEKDAYS_SQL = _traffic_sql("CAST(isodow(datetime) AS INTEGER) AS weekday", "1")
+PEAK_HOURS_BY_COUNTRY_SQL = _traffic_sql("country, CAST(hour(datetime) AS INTEGER) AS hour", "1, 2", "country")
+PEAK_WEEKDAYS_BY_COUNTRY_SQL = _traffic_sql("country, CAST(isodow(datetime) AS INTEGER) AS weekday", "1, 2",
+                                            "country")
+
+ACTIVE_CUSTOMERS_BY_COUNTRY_MONTH_SQL = """
+WITH r AS (SELECT *, CAST(date_trunc('month', datetime) AS DATE) AS month FROM clean_orders),
+f AS (SELECT customer_id, min(month) AS first_month FROM r WHERE customer_id IS NOT NULL GROUP BY 1)
+SELECT country, month, count(DISTINCT r.customer_id) AS customers, count(DISTINCT order_id) AS transactions,
+       count(DISTINCT CASE WHEN r.month = f.first_month THEN r.customer_id END) AS new_customers
+FROM r LEFT JOIN f ON r.customer_id = f.customer_id GROUP BY country, month"""

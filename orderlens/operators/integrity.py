@@ -73,3 +73,23 @@ def conflict_variants(df: DataFrame, key: str, value: str, name: str = "lines")
         .select(key)
     )
     return counts.join(bad, on=key, how="left_semi")
+
+
+# --- reference SQL (DuckDB) over a relation named order_lines -----------------------------------
+
+def conflicts_sql(relation: str, key: str, value: str, name: str) -> str:
+    return f"""
+SELECT {key}, count(DISTINCT {value}) AS {name} FROM {relation}
+WHERE {key} IS NOT NULL AND {value} IS NOT NULL GROUP BY {key} HAVING count(DISTINCT {value}) >= 2"""
+
+
+def conflict_variants_sql(relation: str, key: str, value: str) -> str:
+    return f"""
+WITH c AS (SELECT {key}, {value}, count(*) AS lines FROM {relation} WHERE {key} IS NOT NULL GROUP BY ALL),
+b AS (SELECT {key} FROM c WHERE {value} IS NOT NULL GROUP BY {key} HAVING count(*) >= 2)
+SELECT c.* FROM c WHERE EXISTS (SELECT 1 FROM b WHERE b.{key} = c.{key})"""
+
+
+ORDER_CONFLICTS_SQL = conflicts_sql("order_lines", "order_id", "payment_txn_id", "txn_ids")
+PRODUCT_CONFLICTS_RAW_SQL = conflicts_sql("order_lines", "product_id", "product_name", "names")
+CONFLICT_VARIANTS_SQL = conflict_variants_sql("order_lines", "product_id", "product_name")

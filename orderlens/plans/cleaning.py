@@ -274,13 +274,27 @@ def clean_until_stable(df: DataFrame, max_passes: int = 20) -> DataFrame:
 # --- reference SQL (DuckDB) over a view named order_lines ---------------------------------------
 # Each statement states what a pipeline returns; the tests compare the Spark pipelines with it.
 
-def _clean_sql(country_filter: bool) -> str:
+ORDER_COLUMNS_SQL = ", ".join(ORDER_COLUMNS)
+
+# Product-name normalisation of step 8 as a DuckDB expression over a column named product_name.
+NORMALIZE_NAME_SQL = """CASE WHEN nn = '' OR lower(nn) = 'null' THEN NULL ELSE nn END"""
+_NAME_STEPS_SQL = """trim(regexp_replace(regexp_replace(product_name, '[\\t\\n\\r]+', ' ', 'g'),
+                   '[ \\t\\n\\x0B\\f\\r]{2,}', ' ', 'g'), ' ')"""
+
+
+def normalize_name_sql(relation: str) -> str:
+    """``relation`` with product_name normalised as in step 8 (no rows dropped)."""
+    return (f"SELECT * EXCLUDE (nn) REPLACE ({NORMALIZE_NAME_SQL} AS product_name) "
+            f"FROM (SELECT *, {_NAME_STEPS_SQL} AS nn FROM {relation})")
+
+
+def _place_ctes(country_filter: bool) -> str:
     keep_country = (
         "WHERE country IN ('CANADA', 'FRANCE', 'GERMANY', 'GREAT BRITAIN', 'MEXICO', 'UNITED STATES')"
         if country_filter else ""
     )
     return f"""
-WITH s1 AS (
+s1 AS (
   SELECT * REPLACE (upper(trim(country, ' ')) AS country, upper(trim(city, ' ')) AS city)
   FROM order_lines
 ), s2 AS (
@@ -294,21 +308,20 @@ WITH s1 AS (
   SELECT * REPLACE (
     trim(regexp_replace(ecommerce_website_name, '\\\\t|\\t', '', 'g'), ' ') AS ecommerce_website_name)
   FROM s3c
-), s5 AS (
-  SELECT * FROM s4 WHERE datetime IS NOT NULL AND product_id IS NOT NULL AND qty > 0
-), s6 AS (
-  SELECT DISTINCT * FROM s5
-), oc AS (
-  SELECT order_id FROM s6 WHERE order_id IS NOT NULL AND payment_txn_id IS NOT NULL
+)"""
+
+
+def _integrity_ctes(source: str) -> str:
+    return f"""
+oc AS (
+  SELECT order_id FROM {source} WHERE order_id IS NOT NULL AND payment_txn_id IS NOT NULL
   GROUP BY order_id HAVING count(DISTINCT payment_txn_id) >= 2
 ), s7 AS (
-  SELECT * FROM s6 WHERE NOT EXISTS (SELECT 1 FROM oc WHERE oc.order_id = s6.order_id)
+  SELECT * FROM {source} WHERE NOT EXISTS (SELECT 1 FROM oc WHERE oc.order_id = {source}.order_id)
 ), s8a AS (
-  SELECT * REPLACE (trim(regexp_replace(regexp_replace(product_name, '[\\t\\n\\r]+', ' ', 'g'),
-                                        '[ \\t\\n\\x0B\\f\\r]{{2,}}', ' ', 'g'), ' ') AS product_name)
-  FROM s7
+  {normalize_name_sql("s7")}
 ), s8 AS (
-  SELECT * FROM s8a WHERE product_name <> '' AND lower(product_name) <> 'null'
+  SELECT * FROM s8a WHERE product_name IS NOT NULL
 ), pc AS (
   SELECT product_id FROM s8 WHERE product_id IS NOT NULL
   GROUP BY product_id HAVING count(DISTINCT product_name) >= 2
@@ -318,17 +331,41 @@ WITH s1 AS (
   SELECT * REPLACE (CASE WHEN payment_txn_success = 'F' THEN 'N' ELSE payment_txn_success END
                     AS payment_txn_success)
   FROM s9
-)
-SELECT order_id, customer_id, customer_name, product_id, product_name, product_category,
-       payment_type, qty, price, datetime, country, city, ecommerce_website_name, payment_txn_id,
-       payment_txn_success, failure_reason
-FROM s10
-WHERE regexp_full_match(order_id, 'oid_[1-9][0-9]*')
-  AND regexp_full_match(product_id, 'pid_[1-9][0-9]*')
-  AND product_category IS NOT NULL AND qty > 0 AND price > 0 AND datetime IS NOT NULL
-  AND payment_txn_success IN ('Y', 'N')
-"""
+), s11 AS (
+  SELECT {ORDER_COLUMNS_SQL} FROM s10
+  WHERE regexp_full_match(order_id, 'oid_[1-9][0-9]*')
+    AND regexp_full_match(product_id, 'pid_[1-9][0-9]*')
+    AND product_category IS NOT NULL AND qty > 0 AND price > 0 AND datetime IS NOT NULL
+    AND payment_txn_success IN ('Y', 'N')
+)"""
 
 
-CLEAN_ORDERS_SQL = _clean_sql(country_filter=False)
-CLEAN_ORDERS_KNOWN_COUNTRIES_SQL = _clean_sql(country_filter=True)
+def _full_clean_ctes(country_filter: bool) -> str:
+    return "WITH " + _place_ctes(country_filter) + """, s5 AS (
+  SELECT * FROM s4 WHERE datetime IS NOT NULL AND product_id IS NOT NULL AND qty > 0
+), s6 AS (
+  SELECT DISTINCT * FROM s5
+),""" + _integrity_ctes("s6")
+
+
+CLEAN_ORDERS_SQL = _full_clean_ctes(False) + "\nSELECT * FROM s11"
+CLEAN_ORDERS_KNOWN_COUNTRIES_SQL = _full_clean_ctes(True) + "\nSELECT * FROM s11"
+CLEAN_LOCATIONS_SQL = "WITH " + _place_ctes(False) + f"\nSELECT {ORDER_COLUMNS_SQL} FROM s4"
+CLEAN_BASIC_SQL = f"""SELECT DISTINCT {ORDER_COLUMNS_SQL} FROM order_lines
+WHERE datetime IS NOT NULL AND product_id IS NOT NULL AND qty > 0"""
+AUDIT_CLEAN_ORDERS_SQL = "WITH raw AS (SELECT * FROM order_lines)," + _integrity_ctes("raw") + "\nSELECT * FROM s11"
+
+STAGE_FUNNEL_SQL = _full_clean_ctes(False) + """, counted AS (
+  SELECT 0 AS stage, 'input' AS stage_name, (SELECT count(*) FROM order_lines) AS n
+  UNION ALL SELECT 1, 'missing_place', (SELECT count(*) FROM s2)
+  UNION ALL SELECT 2, 'incomplete_line', (SELECT count(*) FROM s5)
+  UNION ALL SELECT 3, 'duplicate', (SELECT count(*) FROM s6)
+  UNION ALL SELECT 4, 'order_conflict', (SELECT count(*) FROM s7)
+  UNION ALL SELECT 5, 'blank_product_name', (SELECT count(*) FROM s8)
+  UNION ALL SELECT 6, 'product_conflict', (SELECT count(*) FROM s9)
+  UNION ALL SELECT 7, 'invalid', (SELECT count(*) FROM s11)
+)
+SELECT CAST(stage AS INTEGER) AS stage, stage_name,
+       CAST(coalesce(lag(n) OVER (ORDER BY stage) - n, 0) AS BIGINT) AS removed,
+       CAST(n AS BIGINT) AS remaining
+FROM counted"""
