@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.text import normalize_name
-from orderlens.operators import analytics, integrity, profiling, quality
+from orderlens.operators import analytics, approx, faults, integrity, profiling, quality, spec, synth
+from orderlens.operators.combine import conform_mock_orders
 from orderlens.operators.rules import first_failed_rule, quarantine_rules
-from orderlens.plans import cleaning
+from orderlens.plans import cleaning, mock
 from orderlens.runtime import cut_lineage, output_dir
 from orderlens.schema import ALLOWED_COUNTRIES, ORDER_COLUMNS, ORDER_SCHEMA
 from orderlens.sources.csv import export_csv, read_export_csv, write_csv
@@ -25,6 +26,9 @@ from orderlens.sources.tables import read_order_lines, read_table
 AUDITED_TABLES = ["order_lines", "mock_orders", "mock_places", "mock_payments",
                   "product_catalog", "geo_cities", "geo_countries", "websites"]
 
+# Seed of the repeatable draws the generator and fault-injection jobs make.
+SEED = 42
+
 # Columns whose lowest values the frequency check lists.
 PROFILED_COLUMNS = ["product_category", "payment_txn_success", "qty", "price", "datetime"]
 
@@ -272,3 +276,118 @@ def future_dated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def quantity_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return quality.quantity_outliers(_raw(spark, folder))
+
+
+# --- approximate summaries of the clean rows ------------------------------------------------------
+
+def approx_distinct_customers_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_distinct_by(_clean(spark, folder), ["country"], "customer_id", "customers")
+
+
+def approx_qty_quantiles_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.approx_quantiles_by(_clean(spark, folder), ["product_category"], "qty",
+                                      [0.5, 0.9, 0.99], ["qty_p50", "qty_p90", "qty_p99"])
+
+
+def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    return approx.heavy_hitters(_clean(spark, folder), "product_id", 0.01, "lines")
+
+
+# --- mock data --------------------------------------------------------------------------------------
+
+def _fragments(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    return (read_table(spark, folder, "mock_orders"), read_table(spark, folder, "mock_places"),
+            read_table(spark, folder, "mock_payments"))
+
+
+def merge_mock_fragments(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The three mock fragments side by side by line position, written as a headered CSV folder
+    (parts in parallel, no index column).  Returns the merged rows."""
+    merged = cut_lineage(mock.merge_fragments(*_fragments(spark, folder)))
+    write_csv(merged, out or output_dir(spark, "merge_mock_fragments", folder))
+    return merged
+
+
+def conform_mock_orders_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Merged mock rows in the 16-column export shape."""
+    return conform_mock_orders(mock.merge_fragments(*_fragments(spark, folder)))
+
+
+def clean_mock_orders(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The full clean of the conformed mock rows, written as a headered CSV folder."""
+    rows = conform_mock_orders(mock.merge_fragments(*_fragments(spark, folder)))
+    clean = cut_lineage(cleaning.clean_orders(rows))
+    write_csv(clean, out or output_dir(spark, "clean_mock_orders", folder))
+    return clean
+
+
+def nullify_na_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """The payment fragment with standard missing-value words in text cells turned into nulls."""
+    from orderlens.sources.csv import nullify_text
+
+    return nullify_text(read_table(spark, folder, "mock_payments"))
+
+
+def restrict_geography(spark: SparkSession, folder: str) -> DataFrame:
+    return synth.restrict_geography(read_table(spark, folder, "geo_cities"), read_table(spark, folder, "geo_countries"))
+
+
+def sample_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Each mock order line with a uniformly drawn city of the mock geography."""
+    lines = read_table(spark, folder, "mock_orders").select("line_no")
+    geo = restrict_geography(spark, folder).select("city_id", "city_name", "country_name")
+    out = synth.sample_dimension(lines, geo, SEED, "line_no", ["city_id"], tag="city")
+    return out.select("line_no", "city_id", "city_name", "country_name")
+
+
+def _mock_size(spark: SparkSession, folder: str) -> int:
+    """Generated tables are as long as the mock order fragment of the folder."""
+    return read_table(spark, folder, "mock_orders").count()
+
+
+def synth_orders(spark: SparkSession, folder: str) -> DataFrame:
+    return synth.synth_orders(spark, _mock_size(spark, folder), read_table(spark, folder, "product_catalog"), SEED)
+
+
+def synth_places(spark: SparkSession, folder: str) -> DataFrame:
+    return synth.synth_places(spark, _mock_size(spark, folder), restrict_geography(spark, folder), SEED)
+
+
+def synth_payments(spark: SparkSession, folder: str) -> DataFrame:
+    return synth.synth_payments(spark, _mock_size(spark, folder), read_table(spark, folder, "websites"), SEED)
+
+
+def generate_mock_dataset(spark: SparkSession, folder: str) -> DataFrame:
+    """A full 16-column mock order table as long as the folder's mock fragments, drawn from its
+    catalogue, geography and website pool, with under 5% rogue rows."""
+    return mock.synth_dataset(spark, _mock_size(spark, folder), read_table(spark, folder, "product_catalog"),
+                              read_table(spark, folder, "geo_cities"), read_table(spark, folder, "geo_countries"),
+                              read_table(spark, folder, "websites"), SEED)
+
+
+def synth_from_spec(spark: SparkSession, folder: str) -> DataFrame:
+    """The order table's declarative specification, generated as long as the folder's export."""
+    return spec.synth_from_spec(spark, spec.ORDER_SPEC, _raw(spark, folder).count(), SEED)
+
+
+# --- fault injection ------------------------------------------------------------------------------
+
+def corrupt_cells(spark: SparkSession, folder: str) -> DataFrame:
+    return faults.corrupt_order_cells(read_table(spark, folder, "mock_orders"), 0.02, SEED)
+
+
+def corrupt_places(spark: SparkSession, folder: str) -> DataFrame:
+    return faults.corrupt_places(read_table(spark, folder, "mock_places"),
+                                 read_table(spark, folder, "geo_countries"), 0.01, SEED)
+
+
+def inject_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    return faults.inject_duplicates(_raw(spark, folder), 0.01, SEED)
+
+
+def inject_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    return faults.inject_outliers(_raw(spark, folder), 0.005, 100, SEED)
+
+
+def shuffle_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return faults.shuffle_rows(_raw(spark, folder), SEED)

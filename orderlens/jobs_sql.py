@@ -9,10 +9,13 @@ operators they describe.
 from __future__ import annotations
 
 from orderlens.operators import analytics as A
+from orderlens.operators import combine as M
+from orderlens.operators import synth as S
 from orderlens.operators import integrity as I
 from orderlens.operators import profiling as P
 from orderlens.operators import quality as Q
 from orderlens.plans import cleaning as C
+from orderlens.plans import mock as K
 from orderlens.schema import ORDER_COLUMNS, STRING_COLUMNS
 
 
@@ -106,3 +109,9 @@ FROM order_lines"""
 # A CSV round trip keeps every value except that empty text may come back as null.
 EXPORT_ORDERS_CSV_SQL = "SELECT " + ", ".join(
     f"nullif({c}, '') AS {c}" if c in STRING_COLUMNS else c for c in ORDER_COLUMNS) + " FROM order_lines"
+
+MERGE_MOCK_FRAGMENTS_SQL = K.MERGE_MOCK_FRAGMENTS_SQL
+NULLIFY_NA_TOKENS_SQL = K.NULLIFY_NA_TOKENS_SQL
+CONFORM_MOCK_ORDERS_SQL = _over(K.MERGE_MOCK_FRAGMENTS_SQL, "merged", M.CONFORM_MOCK_ORDERS_SQL)
+CLEAN_MOCK_ORDERS_SQL = _over(CONFORM_MOCK_ORDERS_SQL, "order_lines", C.CLEAN_ORDERS_SQL)
+RESTRICT_GEOGRAPHY_SQL = S.RESTRICT_GEOGRAPHY_SQL
