@@ -391,3 +391,55 @@ def inject_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 def shuffle_rows(spark: SparkSession, folder: str) -> DataFrame:
     return faults.shuffle_rows(_raw(spark, folder), SEED)
+
+
+# --- streaming ------------------------------------------------------------------------------------
+
+def _run_stream(spark: SparkSession, folder: str, job: str, build, complete: bool, stateful: bool,
+                schema) -> DataFrame:
+    """Run a streaming job over the order files of ``folder`` until all arrived files are
+    processed, then return its output.  Progress lives in ``<output>/checkpoint``, so calling
+    the job again resumes and adds only files that arrived since."""
+    from orderlens.streaming import orders as streams
+
+    base = output_dir(spark, job, folder)
+    if stateful:
+        streams.use_rocksdb_state(spark)
+    df = build(streams.order_stream(spark, folder, pattern="order_lines*.parquet"))
+    run = streams.run_complete if complete else streams.run_append
+    run(df, f"{base}/data", f"{base}/checkpoint").awaitTermination()
+    return spark.read.schema(schema).parquet(f"{base}/data")
+
+
+def stream_clean_rows(spark: SparkSession, folder: str) -> DataFrame:
+    from orderlens.streaming import orders as streams
+
+    return _run_stream(spark, folder, "stream_clean_rows", streams.clean_rows, False, False, ORDER_SCHEMA)
+
+
+def stream_dedup_lines(spark: SparkSession, folder: str) -> DataFrame:
+    from orderlens.streaming import orders as streams
+
+    return _run_stream(spark, folder, "stream_dedup_lines", streams.dedup_lines, False, True, ORDER_SCHEMA)
+
+
+def stream_hourly_orders(spark: SparkSession, folder: str) -> DataFrame:
+    from orderlens.streaming import orders as streams
+
+    return _run_stream(spark, folder, "stream_hourly_orders", streams.hourly_orders, True, True,
+                       "hour_start timestamp_ntz, orders bigint")
+
+
+def stream_category_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    from orderlens.streaming import orders as streams
+
+    return _run_stream(spark, folder, "stream_category_revenue",
+                       lambda s: streams.category_revenue(streams.clean_rows(s)), True, True,
+                       "product_category string, revenue double, units bigint")
+
+
+def refresh_sales_reports(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Clean the export once and write the twelve sales report tables; returns one row per table."""
+    from orderlens.plans.reports import refresh_sales_reports as refresh
+
+    return refresh(spark, _raw(spark, folder), out or output_dir(spark, "refresh_sales_reports", folder))

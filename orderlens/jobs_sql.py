@@ -9,6 +9,7 @@ operators they describe.
 from __future__ import annotations
 
 from orderlens.operators import analytics as A
+from orderlens.operators import approx as X
 from orderlens.operators import combine as M
 from orderlens.operators import synth as S
 from orderlens.operators import integrity as I
@@ -17,6 +18,7 @@ from orderlens.operators import quality as Q
 from orderlens.plans import cleaning as C
 from orderlens.plans import mock as K
 from orderlens.schema import ORDER_COLUMNS, STRING_COLUMNS
+from orderlens.streaming import orders as T
 
 
 def _over(relation_sql: str, name: str, body: str) -> str:
@@ -115,3 +117,9 @@ NULLIFY_NA_TOKENS_SQL = K.NULLIFY_NA_TOKENS_SQL
 CONFORM_MOCK_ORDERS_SQL = _over(K.MERGE_MOCK_FRAGMENTS_SQL, "merged", M.CONFORM_MOCK_ORDERS_SQL)
 CLEAN_MOCK_ORDERS_SQL = _over(CONFORM_MOCK_ORDERS_SQL, "order_lines", C.CLEAN_ORDERS_SQL)
 RESTRICT_GEOGRAPHY_SQL = S.RESTRICT_GEOGRAPHY_SQL
+
+STREAM_CLEAN_ROWS_SQL = C.ROW_WISE_CLEAN_SQL
+STREAM_DEDUP_LINES_SQL = T.STREAM_DEDUP_LINES_SQL
+STREAM_HOURLY_ORDERS_SQL = T.STREAM_HOURLY_ORDERS_SQL
+STREAM_CATEGORY_REVENUE_SQL = _over(C.ROW_WISE_CLEAN_SQL, "clean_rows", T.CATEGORY_REVENUE_SQL)
+APPROX_TOP_PRODUCTS_SQL = over_clean(X.TOP_PRODUCTS_SQL)

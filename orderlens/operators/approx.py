@@ -40,3 +40,11 @@ def heavy_hitters(df: DataFrame, col: str, share: float = 0.01, name: str = "lin
     # The total is summed from the per-key counts, so the subquery reuses their shuffle.
     total = counts.agg(F.sum(name)).scalar()
     return counts.where(F.col(name) >= F.lit(share) * total)
+
+
+# --- reference SQL (DuckDB) over a relation named clean_orders -------------------------------------
+# The heavy-hitter counts are exact, so the statement states the result row for row.
+
+TOP_PRODUCTS_SQL = """
+WITH c AS (SELECT product_id, count(*) AS lines FROM clean_orders GROUP BY product_id)
+SELECT product_id, lines FROM c WHERE lines >= 0.01 * (SELECT sum(lines) FROM c)"""

@@ -355,6 +355,21 @@ CLEAN_BASIC_SQL = f"""SELECT DISTINCT {ORDER_COLUMNS_SQL} FROM order_lines
 WHERE datetime IS NOT NULL AND product_id IS NOT NULL AND qty > 0"""
 AUDIT_CLEAN_ORDERS_SQL = "WITH raw AS (SELECT * FROM order_lines)," + _integrity_ctes("raw") + "\nSELECT * FROM s11"
 
+ROW_WISE_CLEAN_SQL = "WITH " + _place_ctes(False) + f""", s5 AS (
+  SELECT * FROM s4 WHERE datetime IS NOT NULL AND product_id IS NOT NULL AND qty > 0
+), r8a AS (
+  {normalize_name_sql("s5")}
+), r10 AS (
+  SELECT * REPLACE (CASE WHEN payment_txn_success = 'F' THEN 'N' ELSE payment_txn_success END
+                    AS payment_txn_success)
+  FROM r8a WHERE product_name IS NOT NULL
+)
+SELECT {ORDER_COLUMNS_SQL} FROM r10
+WHERE regexp_full_match(order_id, 'oid_[1-9][0-9]*')
+  AND regexp_full_match(product_id, 'pid_[1-9][0-9]*')
+  AND product_category IS NOT NULL AND qty > 0 AND price > 0 AND datetime IS NOT NULL
+  AND payment_txn_success IN ('Y', 'N')"""
+
 STAGE_FUNNEL_SQL = _full_clean_ctes(False) + """, counted AS (
   SELECT 0 AS stage, 'input' AS stage_name, (SELECT count(*) FROM order_lines) AS n
   UNION ALL SELECT 1, 'missing_place', (SELECT count(*) FROM s2)
