@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,13 +59,17 @@ def output_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder and return a DataFrame that reads it back.
+    """Write ``df`` once as a Parquet table in the checkpoint folder and return a DataFrame that
+    reads it back.
 
-    Later actions start from the checkpoint, and a lost executor does not force the plan below
-    it to run again.
+    Later actions start from the written table (with column pruning and filter pushdown), and a
+    lost executor does not force the plan below it to run again.  Unlike an RDD checkpoint,
+    which runs the plan once to count and again to save, the plan runs once.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
