@@ -150,18 +150,21 @@ def placeholder_profile(df: DataFrame, cols: Sequence[str] | None = None,
                         tokens: Sequence[str] = PLACEHOLDERS) -> DataFrame:
     """How often each text column holds a placeholder word: each non-null cell is trimmed of
     spaces and lower-cased and counted under the token it equals.  Output: ``column_name``,
-    ``placeholder``, ``count`` (only counts above 0).  One global aggregate."""
+    ``placeholder``, ``count`` (only counts above 0).
+
+    Each row is unpivoted into (column, normalised cell) pairs inside the scan's code-generated
+    stage, pairs that are not placeholders are dropped at once, and the rest are counted with
+    map-side combining, so the shuffle carries at most columns x tokens rows per task."""
     if cols is None:
         cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-    aggs, rows = [], []
-    for i, c in enumerate(cols):
-        norm = F.lower(F.trim(F.col(c)))
-        for j, tok in enumerate(tokens):
-            name = f"_c{i}_{j}"
-            aggs.append(F.count(F.when(norm == tok, F.lit(1))).alias(name))
-            rows.append(F.struct(F.lit(c).alias("column_name"), F.lit(tok).alias("placeholder"),
-                                 F.col(name).cast("long").alias("count")))
-    return df.agg(*aggs).select(F.inline(F.array(*rows))).where(F.col("count") > 0)
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lower(F.trim(F.col(c))).alias("placeholder"))
+                      for c in cols])
+    return (
+        df.select(F.inline(cells))
+        .where(F.col("placeholder").isin(list(tokens)))
+        .groupBy("column_name", "placeholder")
+        .agg(F.count(F.lit(1)).alias("count"))
+    )
 
 
 # --- reference SQL (DuckDB) ----------------------------------------------------------------------

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.text import collapse_whitespace, normalize_name, recode, strip_tabs, upper_trim
 from orderlens.operators.rules import PLACE_COLUMNS, all_present, allowed, complete_line, gate_rules, holds, passes
-from orderlens.runtime import cut_lineage
+from orderlens.runtime import broadcast_if_small, cut_lineage
 from orderlens.schema import ALLOWED_COUNTRIES, ORDER_COLUMNS
 
 
@@ -106,8 +106,15 @@ def row_wise_steps() -> list[Step]:
 
 # --- interpreters ------------------------------------------------------------------------------
 
-def apply_steps(df: DataFrame, steps: Sequence[Step]) -> DataFrame:
-    """Run a pipeline with ordinary DataFrame operations; columns keep their order."""
+def apply_steps(df: DataFrame, steps: Sequence[Step], materialize: bool = False) -> DataFrame:
+    """Run a pipeline with ordinary DataFrame operations; columns keep their order.
+
+    With ``materialize``, each conflict set (one row per conflicting key) is written once to the
+    checkpoint folder before it is used.  A later conflict step then reads the earlier set instead
+    of deriving it again, and the set is broadcast only when its counted size is under the
+    broadcast limit; a larger set is joined with a shuffle, where adaptive execution splits
+    skewed keys.  Without it the pipeline stays lazy and adaptive execution decides alone.
+    """
     columns = df.columns
     for step in steps:
         if step.kind == "map":
@@ -124,6 +131,8 @@ def apply_steps(df: DataFrame, steps: Sequence[Step]) -> DataFrame:
                 .where(F.col("_values") >= 2)
                 .select(step.key)
             )
+            if materialize:
+                bad = broadcast_if_small(cut_lineage(bad))
             df = df.join(bad, on=step.key, how="left_anti").select(*columns)
         else:
             raise ValueError(f"unknown step kind {step.kind!r}")
@@ -214,22 +223,25 @@ def stage_funnel(df: DataFrame, steps: Sequence[Step]) -> DataFrame:
 
 # --- the named pipelines -----------------------------------------------------------------------
 
-def clean_orders(df: DataFrame, countries: Sequence[str] | None = None) -> DataFrame:
+def clean_orders(df: DataFrame, countries: Sequence[str] | None = None, materialize: bool = True) -> DataFrame:
     """Full clean of the order export (steps 1-11); with ``countries`` the country list is on.
-    Repeated rows can remain, because names and flags are normalised after deduplication."""
-    return apply_steps(df, full_clean_steps(countries)).select(*ORDER_COLUMNS)
+    Repeated rows can remain, because names and flags are normalised after deduplication.
+
+    By default the two conflict sets are computed first and written once (see ``apply_steps``);
+    ``materialize=False`` keeps the whole clean lazy."""
+    return apply_steps(df, full_clean_steps(countries), materialize).select(*ORDER_COLUMNS)
 
 
-def clean_orders_known_countries(df: DataFrame) -> DataFrame:
+def clean_orders_known_countries(df: DataFrame, materialize: bool = True) -> DataFrame:
     """The full clean with the country list on: misspelt or unlisted countries are removed
     before the conflict checks, so they no longer take part in them."""
-    return clean_orders(df, countries=ALLOWED_COUNTRIES)
+    return clean_orders(df, countries=ALLOWED_COUNTRIES, materialize=materialize)
 
 
-def clean_integrity(df: DataFrame) -> DataFrame:
+def clean_integrity(df: DataFrame, materialize: bool = True) -> DataFrame:
     """Integrity clean of raw rows (steps 7-11): no place cleaning, completeness filter or
     deduplication."""
-    return apply_steps(df, integrity_steps()).select(*ORDER_COLUMNS)
+    return apply_steps(df, integrity_steps(), materialize).select(*ORDER_COLUMNS)
 
 
 def clean_locations(df: DataFrame) -> DataFrame:
