@@ -14,7 +14,7 @@ later conflict tests.  The stage funnel and the quarantine reports come from the
 an audit costs one scan of the input instead of one per stage.
 
 The order of steps changes the result (a conflict found before the validity gate removes rows
-the gate would have kept), so pipelines keep the order of the original cleaning scripts.
+the gate would have kept), so every pipeline keeps the order listed here.
 """
 
 from __future__ import annotations
