@@ -120,6 +120,10 @@ def active_customers_by_country_month(spark: SparkSession, folder: str) -> DataF
     return analytics.active_customers_by_country_month(_clean(spark, folder))
 
 
+def repeat_customers_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.repeat_customers_by_country(_clean(spark, folder))
+
+
 def clean_until_stable(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_until_stable(_raw(spark, folder))
 
@@ -137,6 +141,11 @@ def stage_funnel(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.full_clean_funnel(_raw(spark, folder))
 
 
+def stage_funnel_known_countries(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows removed and remaining per stage of the clean with the country list on, in one pass."""
+    return cleaning.known_countries_funnel(_raw(spark, folder))
+
+
 def audit_clean_orders(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Integrity clean of the raw export with its audit reports.
 

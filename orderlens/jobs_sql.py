@@ -65,6 +65,8 @@ CLEAN_LOCATIONS_SQL = C.CLEAN_LOCATIONS_SQL
 CLEAN_BASIC_SQL = C.CLEAN_BASIC_SQL
 AUDIT_CLEAN_ORDERS_SQL = C.AUDIT_CLEAN_ORDERS_SQL
 STAGE_FUNNEL_SQL = C.STAGE_FUNNEL_SQL
+STAGE_FUNNEL_KNOWN_COUNTRIES_SQL = C.STAGE_FUNNEL_KNOWN_COUNTRIES_SQL
+REPEAT_CUSTOMERS_BY_COUNTRY_SQL = over_clean(A.REPEAT_CUSTOMERS_BY_COUNTRY_SQL)
 
 ORDER_CONFLICTS_SQL = I.ORDER_CONFLICTS_SQL
 PRODUCT_CONFLICTS_RAW_SQL = I.PRODUCT_CONFLICTS_RAW_SQL

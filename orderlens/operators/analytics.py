@@ -208,6 +208,27 @@ def active_customers_by_country_month(df: DataFrame) -> DataFrame:
     )
 
 
+def repeat_customers_by_country(df: DataFrame) -> DataFrame:
+    """Customers with more than one order, per country and calendar year.
+
+    Output: ``country``, ``year``, ``customers`` (distinct non-null customer_id), ``repeat_customers``
+    (those with two or more distinct order_id in that country and year) and ``repeat_share``.
+    Lines are first reduced to distinct (country, year, customer, order), so a large account is
+    one row per order, and the per-customer count is a partial aggregate."""
+    orders = (
+        df.where(F.col("customer_id").isNotNull())
+        .select("country", F.year("datetime").cast("int").alias("year"), "customer_id", "order_id")
+        .distinct()
+    )
+    per_customer = orders.groupBy("country", "year", "customer_id").agg(F.count("order_id").alias("_orders"))
+    return (
+        per_customer.groupBy("country", "year")
+        .agg(F.count(F.lit(1)).cast("long").alias("customers"),
+             F.count(F.when(F.col("_orders") >= 2, F.lit(1))).cast("long").alias("repeat_customers"))
+        .withColumn("repeat_share", (F.col("repeat_customers") / F.col("customers")).cast("double"))
+    )
+
+
 # --- reference SQL (DuckDB) over a relation named clean_orders holding the clean rows -----------
 # Each statement states what a report returns; the tests compare the operators with it.
 
@@ -287,3 +308,14 @@ f AS (SELECT customer_id, min(month) AS first_month FROM r WHERE customer_id IS
 SELECT country, month, count(DISTINCT r.customer_id) AS customers, count(DISTINCT order_id) AS transactions,
        count(DISTINCT CASE WHEN r.month = f.first_month THEN r.customer_id END) AS new_customers
 FROM r LEFT JOIN f ON r.customer_id = f.customer_id GROUP BY country, month"""
+
+REPEAT_CUSTOMERS_BY_COUNTRY_SQL = """
+WITH o AS (
+  SELECT DISTINCT country, CAST(year(datetime) AS INTEGER) AS year, customer_id, order_id
+  FROM clean_orders WHERE customer_id IS NOT NULL
+), c AS (
+  SELECT country, year, customer_id, count(order_id) AS n FROM o GROUP BY ALL
+)
+SELECT country, year, count(*) AS customers, count(*) FILTER (WHERE n >= 2) AS repeat_customers,
+       (count(*) FILTER (WHERE n >= 2)) / count(*) AS repeat_share
+FROM c GROUP BY country, year"""

@@ -75,6 +75,12 @@ def conflict_variants(df: DataFrame, key: str, value: str, name: str = "lines")
     return counts.join(bad, on=key, how="left_semi")
 
 
+def sort_variants(variants: DataFrame, key: str = "product_id", value: str = "product_name",
+                  count: str = "lines") -> DataFrame:
+    """Variant listing ordered by key and count, both descending, ties by value."""
+    return variants.orderBy(F.col(key).desc(), F.col(count).desc(), F.col(value).asc_nulls_first())
+
+
 # --- reference SQL (DuckDB) over a relation named order_lines -----------------------------------
 
 def conflicts_sql(relation: str, key: str, value: str, name: str) -> str:

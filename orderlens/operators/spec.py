@@ -105,6 +105,15 @@ def _column(entry: Mapping, seed: int) -> Column:
     raise ValueError(f"unknown column kind {kind!r}")
 
 
+def load_spec(text: str) -> list[dict]:
+    """Column entries from YAML text holding a top-level ``columns`` list."""
+    try:
+        import yaml
+    except ImportError as err:
+        raise ImportError("reading a YAML specification needs the PyYAML package") from err
+    return list(yaml.safe_load(text)["columns"])
+
+
 def synth_from_spec(spark: SparkSession, spec: Sequence[Mapping], n: int, seed: int = 0) -> DataFrame:
     """A table of ``n`` rows built from ``spec`` (see the module notes)."""
     ordered = [e for _, e in sorted(enumerate(spec), key=lambda p: (p[1].get("pos", 0), p[0]))]

@@ -265,6 +265,11 @@ def full_clean_funnel(df: DataFrame) -> DataFrame:
     return stage_funnel(df, full_clean_steps())
 
 
+def known_countries_funnel(df: DataFrame) -> DataFrame:
+    """Stage funnel of the full clean with the country list on; ``unknown_country`` is stage 2."""
+    return stage_funnel(df, full_clean_steps(ALLOWED_COUNTRIES))
+
+
 def clean_until_stable(df: DataFrame, max_passes: int = 20) -> DataFrame:
     """Repeat the full clean on its own output until a pass returns exactly its input rows.
 
@@ -396,3 +401,19 @@ SELECT CAST(stage AS INTEGER) AS stage, stage_name,
        CAST(coalesce(lag(n) OVER (ORDER BY stage) - n, 0) AS BIGINT) AS removed,
        CAST(n AS BIGINT) AS remaining
 FROM counted"""
+
+STAGE_FUNNEL_KNOWN_COUNTRIES_SQL = _full_clean_ctes(True) + """, counted AS (
+  SELECT 0 AS stage, 'input' AS stage_name, (SELECT count(*) FROM order_lines) AS n
+  UNION ALL SELECT 1, 'missing_place', (SELECT count(*) FROM s2)
+  UNION ALL SELECT 2, 'unknown_country', (SELECT count(*) FROM s3c)
+  UNION ALL SELECT 3, 'incomplete_line', (SELECT count(*) FROM s5)
+  UNION ALL SELECT 4, 'duplicate', (SELECT count(*) FROM s6)
+  UNION ALL SELECT 5, 'order_conflict', (SELECT count(*) FROM s7)
+  UNION ALL SELECT 6, 'blank_product_name', (SELECT count(*) FROM s8)
+  UNION ALL SELECT 7, 'product_conflict', (SELECT count(*) FROM s9)
+  UNION ALL SELECT 8, 'invalid', (SELECT count(*) FROM s11)
+)
+SELECT CAST(stage AS INTEGER) AS stage, stage_name,
+       CAST(coalesce(lag(n) OVER (ORDER BY stage) - n, 0) AS BIGINT) AS removed,
+       CAST(n AS BIGINT) AS remaining
+FROM counted"""
