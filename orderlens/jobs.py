@@ -2,8 +2,8 @@
 (``order_lines.parquet``, ``mock_orders.parquet`` ...) and returns a lazy ``DataFrame``.
 
 Jobs whose purpose includes a sink (a clean CSV folder, report tables, quarantine folders) write
-it under ``orderlens.runtime.output_dir`` and return the rows they wrote; the sink is replaced on
-every run.
+it to a new run folder under ``orderlens.runtime.job_dir`` and return the rows they wrote; the
+newest run holds the current output, and no earlier output is deleted.
 """
 
 from __future__ import annotations
@@ -155,17 +155,17 @@ def audit_clean_orders(spark: SparkSession, folder: str, out: str | None = None)
     out = out or output_dir(spark, "audit_clean_orders", folder)
     raw = _raw(spark, folder)
     steps = cleaning.integrity_steps()
-    cleaning.stage_funnel(raw, steps).write.mode("overwrite").parquet(f"{out}/funnel")
-    integrity.order_conflicts(raw).write.mode("overwrite").parquet(f"{out}/order_conflicts")
+    cleaning.stage_funnel(raw, steps).write.parquet(f"{out}/funnel")
+    integrity.order_conflicts(raw).write.parquet(f"{out}/order_conflicts")
     after_orders = integrity.drop_order_conflicts(raw)
     integrity.conflict_variants(after_orders, "product_id", "product_name") \
-        .write.mode("overwrite").parquet(f"{out}/name_variants_raw")
+        .write.parquet(f"{out}/name_variants_raw")
     normalised = after_orders.withColumn("product_name", normalize_name("product_name"))
     integrity.conflict_variants(normalised, "product_id", "product_name") \
-        .write.mode("overwrite").parquet(f"{out}/name_variants_normalised")
+        .write.parquet(f"{out}/name_variants_normalised")
     before_gate = cleaning.apply_steps(raw, steps[:-1])
     profiling.value_counts_lowest(before_gate, PROFILED_COLUMNS) \
-        .write.mode("overwrite").parquet(f"{out}/value_counts")
+        .write.parquet(f"{out}/value_counts")
     clean = cut_lineage(cleaning.clean_integrity(raw))
     export_csv(clean, f"{out}/clean")
     return clean
@@ -178,7 +178,7 @@ def quarantine_invalid_rows(spark: SparkSession, folder: str, out: str | None =
     out = out or output_dir(spark, "quarantine_invalid_rows", folder)
     tagged = _raw(spark, folder).withColumn("reason", first_failed_rule(quarantine_rules()))
     status = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantined"))
-    tagged.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(out)
+    tagged.withColumn("status", status).write.partitionBy("status").parquet(out)
     return spark.read.parquet(out).select(*ORDER_COLUMNS, "reason")
 
 
@@ -411,12 +411,16 @@ def _run_stream(spark: SparkSession, folder: str, job: str, build, complete: boo
     the job again resumes and adds only files that arrived since."""
     from orderlens.streaming import orders as streams
 
-    base = output_dir(spark, job, folder)
+    from orderlens.runtime import job_dir
+
+    base = job_dir(spark, job, folder)
     if stateful:
         streams.use_rocksdb_state(spark)
     df = build(streams.order_stream(spark, folder, pattern="order_lines*.parquet"))
-    run = streams.run_complete if complete else streams.run_append
-    run(df, f"{base}/data", f"{base}/checkpoint").awaitTermination()
+    if complete:
+        streams.run_complete(df, f"{base}/data", f"{base}/checkpoint").awaitTermination()
+        return spark.read.schema(schema).parquet(streams.latest_result(spark, f"{base}/data"))
+    streams.run_append(df, f"{base}/data", f"{base}/checkpoint").awaitTermination()
     return spark.read.schema(schema).parquet(f"{base}/data")
 
 

@@ -32,12 +32,12 @@ SALES_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
 
 
 def refresh_sales_reports(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
-    """Clean ``raw`` once, write each report to ``<out>/<report>`` (replacing earlier output)
-    and return one row per report: ``report``, ``path``, ``rows``."""
+    """Clean ``raw`` once, write each report to ``<out>/<report>`` (``out`` must be a new
+    folder) and return one row per report: ``report``, ``path``, ``rows``."""
     clean = cut_lineage(clean_orders(raw))
     summary = []
     for name, build in SALES_REPORTS.items():
         path = f"{out}/{name}"
-        build(clean).write.mode("overwrite").parquet(path)
+        build(clean).write.parquet(path)
         summary.append((name, path, spark.read.parquet(path).count()))
     return spark.createDataFrame(summary, "report string, path string, rows bigint")

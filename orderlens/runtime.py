@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,13 +43,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
-def output_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
-    """Folder for a job's written output: ``<root>/<job>[/<digest of the input folder>]``.
+def job_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
+    """Stable folder of a job over one input: ``<root>/<job>[/<digest of the input folder>]``.
 
     The root is ``spark.orderlens.output.dir`` when set, else an ``outputs`` folder next to the
-    checkpoints.  Keying by input folder keeps runs over different inputs apart, and a rerun over
-    the same input replaces (or, for streams, resumes) its own earlier output.
-    """
+    checkpoints.  Streams keep their output and progress here, so a rerun resumes."""
     root = spark.conf.get(OUTPUT_DIR_CONF, None)
     if not root:
         root = os.path.join(os.path.dirname(checkpoint_dir(spark).rstrip("/")), "outputs")
@@ -58,6 +57,29 @@ def output_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
     return "/".join(p.rstrip("/") for p in parts)
 
 
+def output_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
+    """A new folder for one run of a batch job, inside ``job_dir``.  Runs are named by start time,
+    so the newest run holds the current output; nothing is overwritten or deleted."""
+    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+    return f"{job_dir(spark, job, source)}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_finished(spark: SparkSession, folder: str, prefix: str) -> str | None:
+    """The last (by name) sub-folder of ``folder`` starting with ``prefix`` whose write finished
+    (it holds a ``_SUCCESS`` marker), listed through the cluster's file system."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    names = sorted(st.getPath().getName() for st in fs.listStatus(path)
+                   if st.isDirectory() and st.getPath().getName().startswith(prefix))
+    for name in reversed(names):
+        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}/_SUCCESS")):
+            return f"{folder}/{name}"
+    return None
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Write ``df`` once as a Parquet table in the checkpoint folder and return a DataFrame that
     reads it back.

@@ -56,14 +56,15 @@ def nullify_text(df: DataFrame, na_tokens: Iterable[str] = NA_TOKENS) -> DataFra
     ])
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Replace ``path`` with a headered CSV folder written in parallel.
+def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> None:
+    """Write a headered CSV folder in parallel to ``path`` (a new folder unless ``mode`` says
+    otherwise).
 
     ``single_file=True`` writes one part file, which sends the whole table through one task;
     request it only for small results."""
     if single_file:
         df = df.repartition(1)
-    df.write.mode("overwrite").options(**_LOSSLESS).csv(path)
+    df.write.mode(mode).options(**_LOSSLESS).csv(path)
 
 
 def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:

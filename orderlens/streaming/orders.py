@@ -3,8 +3,8 @@
 Sources are folders into which order files arrive (Parquet by default); a file name pattern
 selects the order files of a folder that holds other tables too.  Every query records its
 progress in a checkpoint folder, so a restart resumes where the last committed micro-batch
-ended: the Parquet sink is exactly-once through its commit log, and report sinks rewrite their
-whole (small) result for each batch, which makes a replayed batch harmless.
+ended: the Parquet sink is exactly-once through its commit log, and report sinks write their
+whole (small) result to a new folder per batch, so a replayed batch only adds a newer folder.
 
 Stateful queries (deduplication, running counts) keep no watermark, because lines may arrive
 days late and must still be matched; their state grows with the distinct keys seen, so they run
@@ -14,12 +14,15 @@ of executor memory.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderlens.operators.analytics import line_revenue
 from orderlens.plans.cleaning import clean_row_wise
+from orderlens.runtime import latest_finished
 from orderlens.schema import ORDER_COLUMNS, ORDER_SCHEMA
 
 STATE_STORE_CONF = "spark.sql.streaming.stateStore.providerClass"
@@ -80,6 +83,14 @@ def category_revenue(clean: DataFrame) -> DataFrame:
     )
 
 
+def latest_result(spark: SparkSession, out: str) -> str:
+    """Folder of the newest finished batch result written by ``run_complete``."""
+    path = latest_finished(spark, out, "batch-")
+    if path is None:
+        raise FileNotFoundError(f"no finished result under {out}")
+    return path
+
+
 def run_append(df: DataFrame, out: str, checkpoint: str, available_now: bool = True,
                processing_time: str | None = None) -> StreamingQuery:
     """Append new result rows to a Parquet folder; exactly once through the sink's commit log."""
@@ -91,9 +102,11 @@ def run_append(df: DataFrame, out: str, checkpoint: str, available_now: bool = T
 
 def run_complete(df: DataFrame, out: str, checkpoint: str, available_now: bool = True,
                  processing_time: str | None = None) -> StreamingQuery:
-    """Rewrite the whole running result to a Parquet folder after each micro-batch."""
-    def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(out)
+    """Write the whole running result after each micro-batch to a new folder
+    ``<out>/batch-<id>-<attempt>``; ``latest_result`` finds the newest finished one.  A replayed
+    batch writes a new attempt folder, so nothing is overwritten or deleted."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.parquet(f"{out}/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}")
 
     writer = df.writeStream.outputMode("complete").option("checkpointLocation", checkpoint).foreachBatch(write)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)

@@ -45,7 +45,7 @@ def test_dedup_and_hourly_streams_match_batch(spark, odd, scratch):
     dedup = spark.read.parquet(os.path.join(scratch, "dedup"))
     assert dedup.count() == raw.distinct().count()
     assert dedup.exceptAll(raw.distinct()).isEmpty()
-    hourly = spark.read.parquet(os.path.join(scratch, "hourly"))
+    hourly = spark.read.parquet(streams.latest_result(spark, os.path.join(scratch, "hourly")))
     want = (raw.where("datetime IS NOT NULL AND order_id IS NOT NULL")
             .groupBy(streams.hour_start().alias("hour_start"))
             .agg(F.count_distinct("order_id").alias("orders")))
