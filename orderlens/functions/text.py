@@ -44,9 +44,9 @@ def normalize_name(c: Column | str) -> Column:
     """Product name: tab/CR/LF runs become a space, runs of two or more whitespace characters
     become one space, spaces are stripped; empty text and the word 'null' in any case become
     null.  A lone vertical tab or form feed is kept."""
-    step = F.regexp_replace(_col(c), r"[\t\n\r]+", " ")
-    step = F.regexp_replace(step, ASCII_WHITESPACE + "{2,}", " ")
-    step = F.trim(step)
+    # One pass: a whitespace run of two or more characters, or a lone tab, CR or LF, becomes a
+    # space.  This equals replacing tab/CR/LF runs first and then runs of two or more.
+    step = F.trim(F.regexp_replace(_col(c), ASCII_WHITESPACE + r"{2,}|[\t\n\r]", " "))
     return nullify_placeholders(step, ["", "null"])
 
 

@@ -20,12 +20,15 @@ from orderlens.plans import cleaning, mock
 from orderlens.runtime import cut_lineage, output_dir
 from orderlens.schema import ALLOWED_COUNTRIES, ORDER_COLUMNS, ORDER_SCHEMA
 from orderlens.sources.csv import export_csv, read_export_csv, write_csv
-from orderlens.sources.tables import read_order_lines, read_table
+from orderlens.sources.tables import read_order_lines, read_table, spread
 
 # The tables a full audit counts first.
 AUDITED_TABLES = ["order_lines", "mock_orders", "mock_places", "mock_payments",
                   "product_catalog", "geo_cities", "geo_countries", "websites"]
 
+# Version of the folder layout streaming jobs keep their output and progress in.
+STREAM_LAYOUT = "layout-2"
+
 # Seed of the repeatable draws the generator and fault-injection jobs make.
 SEED = 42
 
@@ -37,8 +40,13 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return read_order_lines(spark, folder)
 
 
+def _spread_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw export spread over the cores, for plans that read it in several branches."""
+    return spread(read_order_lines(spark, folder))
+
+
 def _clean(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.clean_orders(_raw(spark, folder))
+    return cleaning.clean_orders(_spread_raw(spark, folder))
 
 
 # --- cleaning ---------------------------------------------------------------------------------
@@ -56,7 +64,7 @@ def clean_orders(spark: SparkSession, folder: str, out: str | None = None,
 
 def clean_orders_known_countries(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The full clean with the country list on; writes a headered CSV folder."""
-    clean = cut_lineage(cleaning.clean_orders_known_countries(_raw(spark, folder)))
+    clean = cut_lineage(cleaning.clean_orders_known_countries(_spread_raw(spark, folder)))
     write_csv(clean, out or output_dir(spark, "clean_orders_known_countries", folder))
     return clean
 
@@ -73,7 +81,7 @@ def top_categories_by_country(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_country_report(spark: SparkSession, folder: str) -> DataFrame:
     """Which categories sell best in each country, from the raw export with the country list on."""
-    return analytics.top_categories_by_country(cleaning.clean_orders_known_countries(_raw(spark, folder)))
+    return analytics.top_categories_by_country(cleaning.clean_orders_known_countries(_spread_raw(spark, folder)))
 
 
 def product_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,7 +133,7 @@ def repeat_customers_by_country(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_until_stable(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.clean_until_stable(_raw(spark, folder))
+    return cleaning.clean_until_stable(_spread_raw(spark, folder))
 
 
 def clean_locations(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,12 +146,12 @@ def clean_basic(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Rows removed and remaining after each removing stage of the full clean, in one pass."""
-    return cleaning.full_clean_funnel(_raw(spark, folder))
+    return cleaning.full_clean_funnel(_spread_raw(spark, folder))
 
 
 def stage_funnel_known_countries(spark: SparkSession, folder: str) -> DataFrame:
     """Rows removed and remaining per stage of the clean with the country list on, in one pass."""
-    return cleaning.known_countries_funnel(_raw(spark, folder))
+    return cleaning.known_countries_funnel(_spread_raw(spark, folder))
 
 
 def audit_clean_orders(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -153,7 +161,7 @@ def audit_clean_orders(spark: SparkSession, folder: str, out: str | None = None)
     ``name_variants_raw`` and ``name_variants_normalised``, ``value_counts`` (Parquet tables) and
     ``clean`` (the surviving rows as headered CSV).  Returns the surviving rows."""
     out = out or output_dir(spark, "audit_clean_orders", folder)
-    raw = _raw(spark, folder)
+    raw = _spread_raw(spark, folder)
     steps = cleaning.integrity_steps()
     cleaning.stage_funnel(raw, steps).write.parquet(f"{out}/funnel")
     integrity.order_conflicts(raw).write.parquet(f"{out}/order_conflicts")
@@ -413,7 +421,9 @@ def _run_stream(spark: SparkSession, folder: str, job: str, build, complete: boo
 
     from orderlens.runtime import job_dir
 
-    base = job_dir(spark, job, folder)
+    # Output and progress of this layout live under a versioned folder, so state left by an
+    # older layout is never resumed into (and never deleted).
+    base = f"{job_dir(spark, job, folder)}/{STREAM_LAYOUT}"
     if stateful:
         streams.use_rocksdb_state(spark)
     df = build(streams.order_stream(spark, folder, pattern="order_lines*.parquet"))
@@ -455,4 +465,4 @@ def refresh_sales_reports(spark: SparkSession, folder: str, out: str | None = No
     """Clean the export once and write the twelve sales report tables; returns one row per table."""
     from orderlens.plans.reports import refresh_sales_reports as refresh
 
-    return refresh(spark, _raw(spark, folder), out or output_dir(spark, "refresh_sales_reports", folder))
+    return refresh(spark, _spread_raw(spark, folder), out or output_dir(spark, "refresh_sales_reports", folder))

@@ -223,22 +223,26 @@ def stage_funnel(df: DataFrame, steps: Sequence[Step]) -> DataFrame:
 
 # --- the named pipelines -----------------------------------------------------------------------
 
-def clean_orders(df: DataFrame, countries: Sequence[str] | None = None, materialize: bool = True) -> DataFrame:
+def clean_orders(df: DataFrame, countries: Sequence[str] | None = None, materialize: bool = False) -> DataFrame:
     """Full clean of the order export (steps 1-11); with ``countries`` the country list is on.
     Repeated rows can remain, because names and flags are normalised after deduplication.
 
-    By default the two conflict sets are computed first and written once (see ``apply_steps``);
-    ``materialize=False`` keeps the whole clean lazy."""
+    The clean is lazy by default.  A conflict set is then broadcast only when Spark's size
+    estimate (bounded by the input files) or, under adaptive execution, its measured size is
+    under the broadcast threshold, and joined with a shuffle otherwise.  ``materialize=True``
+    writes each conflict set once and counts it first (see ``apply_steps``), which saves
+    deriving the order conflicts a second time when the input is large and the conflict sets
+    are reused."""
     return apply_steps(df, full_clean_steps(countries), materialize).select(*ORDER_COLUMNS)
 
 
-def clean_orders_known_countries(df: DataFrame, materialize: bool = True) -> DataFrame:
+def clean_orders_known_countries(df: DataFrame, materialize: bool = False) -> DataFrame:
     """The full clean with the country list on: misspelt or unlisted countries are removed
     before the conflict checks, so they no longer take part in them."""
     return clean_orders(df, countries=ALLOWED_COUNTRIES, materialize=materialize)
 
 
-def clean_integrity(df: DataFrame, materialize: bool = True) -> DataFrame:
+def clean_integrity(df: DataFrame, materialize: bool = False) -> DataFrame:
     """Integrity clean of raw rows (steps 7-11): no place cleaning, completeness filter or
     deduplication."""
     return apply_steps(df, integrity_steps(), materialize).select(*ORDER_COLUMNS)

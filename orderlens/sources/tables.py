@@ -20,8 +20,9 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has cores (a small file with
     one row group is read by one task) over ``partitions`` tasks, default the session's
-    parallelism.  A large input already scans as many splits, and is returned unchanged, so no
-    shuffle is added at scale.  Filters still reach the scan below the repartition."""
+    parallelism.  Worth it before plans that read the table in several branches, such as the
+    full clean.  A large input already scans as many splits and is returned unchanged, so no
+    shuffle is added at scale."""
     target = partitions or df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
@@ -32,5 +33,5 @@ def conform_order_schema(df: DataFrame) -> DataFrame:
 
 
 def read_order_lines(spark: SparkSession, folder: str, name: str = "order_lines") -> DataFrame:
-    """The raw order export with the fixed 16-column schema, spread over the cluster's cores."""
-    return conform_order_schema(spread(read_table(spark, folder, name)))
+    """The raw order export with the fixed 16-column schema."""
+    return conform_order_schema(read_table(spark, folder, name))
