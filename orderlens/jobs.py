@@ -49,6 +49,12 @@ def _clean(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_orders(_spread_raw(spark, folder))
 
 
+def _clean_for_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean rows, possibly repeated: for reports made only of distinct counts, whose
+    results repeats cannot change, without the full-row deduplication shuffle."""
+    return cleaning.clean_orders(_spread_raw(spark, folder), drop_repeats=False)
+
+
 # --- cleaning ---------------------------------------------------------------------------------
 
 def clean_orders(spark: SparkSession, folder: str, out: str | None = None,
@@ -101,31 +107,31 @@ def product_seasonality_by_country(spark: SparkSession, folder: str) -> DataFram
 
 
 def traffic_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.traffic_by_country(_clean(spark, folder))
+    return analytics.traffic_by_country(_clean_for_distinct_counts(spark, folder))
 
 
 def traffic_by_city(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.traffic_by_city(_clean(spark, folder))
+    return analytics.traffic_by_city(_clean_for_distinct_counts(spark, folder))
 
 
 def peak_hours(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.peak_hours(_clean(spark, folder))
+    return analytics.peak_hours(_clean_for_distinct_counts(spark, folder))
 
 
 def peak_weekdays(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.peak_weekdays(_clean(spark, folder))
+    return analytics.peak_weekdays(_clean_for_distinct_counts(spark, folder))
 
 
 def peak_hours_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.peak_hours_by_country(_clean(spark, folder))
+    return analytics.peak_hours_by_country(_clean_for_distinct_counts(spark, folder))
 
 
 def peak_weekdays_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.peak_weekdays_by_country(_clean(spark, folder))
+    return analytics.peak_weekdays_by_country(_clean_for_distinct_counts(spark, folder))
 
 
 def active_customers_by_country_month(spark: SparkSession, folder: str) -> DataFrame:
-    return analytics.active_customers_by_country_month(_clean(spark, folder))
+    return analytics.active_customers_by_country_month(_clean_for_distinct_counts(spark, folder))
 
 
 def repeat_customers_by_country(spark: SparkSession, folder: str) -> DataFrame:
@@ -298,7 +304,8 @@ def quantity_outliers(spark: SparkSession, folder: str) -> DataFrame:
 # --- approximate summaries of the clean rows ------------------------------------------------------
 
 def approx_distinct_customers_by_country(spark: SparkSession, folder: str) -> DataFrame:
-    return approx.approx_distinct_by(_clean(spark, folder), ["country"], "customer_id", "customers")
+    return approx.approx_distinct_by(_clean_for_distinct_counts(spark, folder), ["country"], "customer_id",
+                                     "customers")
 
 
 def approx_qty_quantiles_by_category(spark: SparkSession, folder: str) -> DataFrame:

@@ -132,6 +132,10 @@ def shuffle_rows(df: DataFrame, seed: int = 0, name: str = "position") -> DataFr
     ties broken by the values themselves; equal rows are interchangeable."""
     from orderlens.operators.combine import positions
 
-    keyed = df.withColumn("_shuffle_key", F.xxhash64(F.lit(seed), *_whole_row(df)))
-    order = [F.col("_shuffle_key")] + [F.col(c).asc_nulls_first() for c in df.columns]
-    return positions(keyed, order, name).drop("_shuffle_key").select(*df.columns, name)
+    # The last key only orders copies of one row among themselves.  Copies are interchangeable,
+    # so it does not change which (row, position) pairs come out, but it lets the range
+    # partitioner split a group of copies that holds a large share of the table.
+    keyed = df.withColumns({"_shuffle_key": F.xxhash64(F.lit(seed), *_whole_row(df)),
+                            "_copy_key": F.monotonically_increasing_id()})
+    order = [F.col("_shuffle_key")] + [F.col(c).asc_nulls_first() for c in df.columns] + [F.col("_copy_key")]
+    return positions(keyed, order, name).drop("_shuffle_key", "_copy_key").select(*df.columns, name)

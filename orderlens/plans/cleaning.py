@@ -91,9 +91,11 @@ def integrity_steps() -> list[Step]:
     ]
 
 
-def full_clean_steps(countries: Sequence[str] | None = None) -> list[Step]:
-    """Steps 1-11 of the full clean."""
-    return place_steps(countries) + completeness_steps() + [dedup_step("duplicate")] + integrity_steps()
+def full_clean_steps(countries: Sequence[str] | None = None, drop_repeats: bool = True) -> list[Step]:
+    """Steps 1-11 of the full clean; ``drop_repeats=False`` leaves out step 6 (see
+    ``clean_orders``)."""
+    repeats = [dedup_step("duplicate")] if drop_repeats else []
+    return place_steps(countries) + completeness_steps() + repeats + integrity_steps()
 
 
 def row_wise_steps() -> list[Step]:
@@ -223,7 +225,8 @@ def stage_funnel(df: DataFrame, steps: Sequence[Step]) -> DataFrame:
 
 # --- the named pipelines -----------------------------------------------------------------------
 
-def clean_orders(df: DataFrame, countries: Sequence[str] | None = None, materialize: bool = False) -> DataFrame:
+def clean_orders(df: DataFrame, countries: Sequence[str] | None = None, materialize: bool = False,
+                 drop_repeats: bool = True) -> DataFrame:
     """Full clean of the order export (steps 1-11); with ``countries`` the country list is on.
     Repeated rows can remain, because names and flags are normalised after deduplication.
 
@@ -232,8 +235,14 @@ def clean_orders(df: DataFrame, countries: Sequence[str] | None = None, material
     under the broadcast threshold, and joined with a shuffle otherwise.  ``materialize=True``
     writes each conflict set once and counts it first (see ``apply_steps``), which saves
     deriving the order conflicts a second time when the input is large and the conflict sets
-    are reused."""
-    return apply_steps(df, full_clean_steps(countries), materialize).select(*ORDER_COLUMNS)
+    are reused.
+
+    ``drop_repeats=False`` skips step 6, the shuffle of every full line.  Exact repeats never
+    change a distinct count, every conflict test is a distinct count, and every later filter
+    judges a row alone, so the result holds the same distinct rows, each possibly repeated.
+    Reports made only of distinct counts (orders, customers) are therefore unchanged, and
+    columns they do not use are pruned from the scan."""
+    return apply_steps(df, full_clean_steps(countries, drop_repeats), materialize).select(*ORDER_COLUMNS)
 
 
 def clean_orders_known_countries(df: DataFrame, materialize: bool = False) -> DataFrame:

@@ -162,3 +162,26 @@ def test_row_counts_cover_every_table(spark, small):
 
 def test_columns_keep_canonical_order(spark, small):
     assert jobs.clean_orders(spark, small).columns == ORDER_COLUMNS
+
+
+def test_skipping_repeat_removal_keeps_the_distinct_rows(spark, odd):
+    raw = read_order_lines(spark, odd)
+    kept = cleaning.clean_orders(raw, drop_repeats=False)
+    clean = cleaning.clean_orders(raw)
+    assert kept.distinct().exceptAll(clean.distinct()).isEmpty()
+    assert clean.distinct().exceptAll(kept.distinct()).isEmpty()
+
+
+def test_distinct_count_reports_prune_unused_columns(spark, small):
+    plan = jobs.peak_hours(spark, small)._jdf.queryExecution().executedPlan().toString()
+    assert "customer_name" not in plan and "failure_reason" not in plan and "payment_type" not in plan
+
+
+def test_shuffle_splits_a_large_group_of_copies(spark):
+    # One row repeated many times, plus a few others, all made up for the test.
+    rows = [("oid_1", "x")] * 3000 + [(f"oid_{i}", "y") for i in range(2, 50)]
+    df = spark.createDataFrame(rows, "order_id string, tag string")
+    out = faults.shuffle_rows(df, seed=5)
+    stats = out.agg(F.min("position"), F.max("position"), F.count_distinct("position")).first()
+    assert tuple(stats) == (1, len(rows), len(rows))
+    assert out.drop("position").exceptAll(df).isEmpty() and df.exceptAll(out.drop("position")).isEmpty()
