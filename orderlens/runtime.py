@@ -101,16 +101,19 @@ def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataF
 
 
 def with_dense_index(df: DataFrame, order_by: list[str], name: str = "idx") -> tuple[DataFrame, int]:
-    """Number the rows of a small dimension 0..n-1 in ``order_by`` order and return (df, n).
+    """Number the rows of a dimension 0..n-1 in ``order_by`` order and return (df, n).
 
     Used to draw a uniformly random dimension row by an equi-join on ``pmod(hash, n)``.  The
-    row count is checked first: dimensions above the broadcast limit are rejected, since a
-    single ordered window over them would pass the whole table through one task.
-    """
+    row count is checked first: up to the broadcast limit one ordered window numbers the rows;
+    a larger dimension is numbered by a distributed sort with per-partition offsets, so no task
+    holds the whole table."""
     from pyspark.sql import Window
 
     n = df.count()
     if n > BROADCAST_ROW_LIMIT:
-        raise ValueError(f"dimension has {n} rows, above the {BROADCAST_ROW_LIMIT} row limit")
+        from orderlens.operators.combine import positions
+
+        numbered = positions(df, [F.col(c) for c in order_by], "_position")
+        return numbered.withColumn(name, F.col("_position") - 1).drop("_position"), n
     w = Window.orderBy(*order_by)
     return df.withColumn(name, (F.row_number().over(w) - 1).cast("long")), n

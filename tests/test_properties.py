@@ -185,3 +185,13 @@ def test_shuffle_splits_a_large_group_of_copies(spark):
     stats = out.agg(F.min("position"), F.max("position"), F.count_distinct("position")).first()
     assert tuple(stats) == (1, len(rows), len(rows))
     assert out.drop("position").exceptAll(df).isEmpty() and df.exceptAll(out.drop("position")).isEmpty()
+
+
+def test_dense_index_of_a_large_dimension_is_distributed(spark, monkeypatch):
+    from orderlens import runtime
+
+    monkeypatch.setattr(runtime, "BROADCAST_ROW_LIMIT", 10)
+    dim = spark.range(100).selectExpr("id * 3 AS key")
+    indexed, n = runtime.with_dense_index(dim, ["key"], "idx")
+    assert n == 100
+    assert [tuple(r) for r in indexed.orderBy("key").select("key", "idx").collect()] == [(3 * i, i) for i in range(100)]
