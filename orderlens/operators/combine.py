@@ -58,6 +58,30 @@ def positions(df: DataFrame, order: Sequence[Column], name: str = "position") ->
     )
 
 
+def prefix_sums(df: DataFrame, order: Sequence[Column], weight: str, name: str = "before") -> DataFrame:
+    """Add ``name``: the sum of ``weight`` over all rows earlier in ``order``, without a global
+    window.  Rows are range-partitioned and sorted by ``order``; a window within each range
+    partition gives the local running sum, and a table with one row per partition gives each
+    partition's offset.  The sorted rows are checkpointed so both uses see the same partitions."""
+    order = list(order)
+    ranged = cut_lineage(
+        df.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_mid", F.monotonically_increasing_id())
+    )
+    local = Window.partitionBy("_part").orderBy("_mid").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy("_part").agg(F.sum(weight).alias("_total"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_part", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
+    # One row per partition: a bounded table, broadcast to every task.
+    return (
+        ranged.join(F.broadcast(offsets), on="_part")
+        .withColumn(name, F.col("_offset") + F.coalesce(F.sum(weight).over(local), F.lit(0)))
+        .drop("_part", "_mid", "_offset")
+    )
+
+
 def conform_mock_orders(merged: DataFrame) -> DataFrame:
     """Merged mock rows in the 16-column export shape the cleaner reads.
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.draws import draw_index, draw_uniform
 from orderlens.functions.values import format_timestamp, parse_timestamp, shift_days
+from orderlens.operators.combine import prefix_sums
 from orderlens.runtime import broadcast_if_small, with_dense_index
 
 # Bad values that the mock generator writes into each column of the order fragment.
@@ -112,19 +113,49 @@ def corrupt_places(df: DataFrame, countries: DataFrame, rate: float = 0.01, seed
     return out.select(*df.columns)
 
 
+def choose_share(df: DataFrame, rate: float, seed: int, tag: str,
+                 eligible: Column | None = None) -> DataFrame:
+    """Expand ``df`` to one row per input row with ``_chosen`` true for exactly
+    floor(rate x eligible rows) of them.
+
+    Independent per-row draws would give a binomial count; instead equal rows are first counted
+    (a partial aggregate, so a large group of copies costs one row per task), the distinct rows
+    are put in the order of a hash of (seed, tag, values) by a distributed sort, and a row whose
+    copies cover the positions [a, b) of that order gets floor(b x rate) - floor(a x rate) of
+    its copies chosen.  The result depends only on the seed and the multiset of rows."""
+    cols = df.columns
+    ok = F.lit(True) if eligible is None else F.coalesce(eligible, F.lit(False))
+    grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies")).withColumn("_ok", ok)
+    weight = F.when(F.col("_ok"), F.col("_copies")).otherwise(F.lit(0))
+    key = F.xxhash64(F.lit(int(seed)), F.lit(tag), *[F.col(c) for c in cols])
+    keyed = grouped.withColumns({"_w": weight, "_key": key})
+    order = [F.col("_key")] + [F.col(c).asc_nulls_first() for c in cols]
+    summed = prefix_sums(keyed, order, "_w", "_before")
+    quota = (F.floor((F.col("_before") + F.col("_w")) * F.lit(rate))
+             - F.floor(F.col("_before") * F.lit(rate))).cast("long")
+    return (
+        summed.withColumn("_quota", quota)
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_copies"))))
+        .withColumn("_chosen", F.col("_copy") <= F.col("_quota"))
+        .select(*cols, "_chosen")
+    )
+
+
 def inject_duplicates(df: DataFrame, rate: float = 0.01, seed: int = 0) -> DataFrame:
-    """Every row as often as it occurs, plus one extra exact copy of about ``rate`` of the rows
-    (chosen by a hash of the whole row)."""
-    copies = F.when(draw_uniform(seed, "duplicate", *_whole_row(df)) < F.lit(rate), F.lit(2)).otherwise(F.lit(1))
-    return df.withColumn("_copy", F.explode(F.sequence(F.lit(1), copies))).drop("_copy")
+    """Every row as often as it occurs, plus one extra exact copy of floor(rate x rows) of the
+    rows (chosen by ``choose_share``)."""
+    chosen = choose_share(df, rate, seed, "duplicate")
+    copies = F.when(F.col("_chosen"), F.lit(2)).otherwise(F.lit(1))
+    return chosen.withColumn("_extra", F.explode(F.sequence(F.lit(1), copies))).select(*df.columns)
 
 
 def inject_outliers(df: DataFrame, rate: float = 0.005, factor: int = 100, seed: int = 0,
                     col: str = "qty") -> DataFrame:
-    """Multiply ``col`` by ``factor`` in about ``rate`` of the rows where it is present; every
-    other cell is unchanged."""
-    hit = F.col(col).isNotNull() & (draw_uniform(seed, "outlier", *_whole_row(df)) < F.lit(rate))
-    return df.withColumn(col, F.when(hit, F.col(col) * F.lit(factor)).otherwise(F.col(col)))
+    """Multiply ``col`` by ``factor`` in floor(rate x rows with ``col`` present) of the rows;
+    every other cell is unchanged."""
+    chosen = choose_share(df, rate, seed, "outlier", eligible=F.col(col).isNotNull())
+    return chosen.withColumn(col, F.when(F.col("_chosen"), F.col(col) * F.lit(factor)).otherwise(F.col(col))) \
+        .select(*df.columns)
 
 
 def shuffle_rows(df: DataFrame, seed: int = 0, name: str = "position") -> DataFrame:

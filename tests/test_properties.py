@@ -195,3 +195,11 @@ def test_dense_index_of_a_large_dimension_is_distributed(spark, monkeypatch):
     indexed, n = runtime.with_dense_index(dim, ["key"], "idx")
     assert n == 100
     assert [tuple(r) for r in indexed.orderBy("key").select("key", "idx").collect()] == [(3 * i, i) for i in range(100)]
+
+
+def test_injected_rows_do_not_depend_on_partitioning(spark, odd):
+    raw = read_order_lines(spark, odd)
+    assert _same_for_any_partitioning(spark, lambda: faults.inject_outliers(raw.repartition(3), 0.01, 100, 8))
+    assert _same_for_any_partitioning(spark, lambda: faults.inject_duplicates(raw.repartition(5), 0.02, 8))
+    n = raw.count()
+    assert faults.inject_duplicates(raw, 0.02, 8).count() - n == int(n * 0.02)
