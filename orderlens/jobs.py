@@ -134,6 +134,10 @@ def active_customers_by_country_month(spark: SparkSession, folder: str) -> DataF
     return analytics.active_customers_by_country_month(_clean_for_distinct_counts(spark, folder))
 
 
+def product_peak_month(spark: SparkSession, folder: str) -> DataFrame:
+    return analytics.product_peak_month(_clean(spark, folder))
+
+
 def repeat_customers_by_country(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.repeat_customers_by_country(_clean(spark, folder))
 

@@ -67,6 +67,7 @@ AUDIT_CLEAN_ORDERS_SQL = C.AUDIT_CLEAN_ORDERS_SQL
 STAGE_FUNNEL_SQL = C.STAGE_FUNNEL_SQL
 STAGE_FUNNEL_KNOWN_COUNTRIES_SQL = C.STAGE_FUNNEL_KNOWN_COUNTRIES_SQL
 REPEAT_CUSTOMERS_BY_COUNTRY_SQL = over_clean(A.REPEAT_CUSTOMERS_BY_COUNTRY_SQL)
+PRODUCT_PEAK_MONTH_SQL = over_clean(A.PRODUCT_PEAK_MONTH_SQL)
 
 ORDER_CONFLICTS_SQL = I.ORDER_CONFLICTS_SQL
 PRODUCT_CONFLICTS_RAW_SQL = I.PRODUCT_CONFLICTS_RAW_SQL

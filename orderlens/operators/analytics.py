@@ -137,6 +137,27 @@ def product_seasonality_by_country(df: DataFrame) -> DataFrame:
     return seasonality(df, by=["country"])
 
 
+def product_peak_month(df: DataFrame, paid_only: bool = True) -> DataFrame:
+    """Each product's calendar month (1-12, pooled over years) with the most paid units; ties go
+    to the earlier month.  Output: ``product_id``, ``peak_month``, ``peak_units``,
+    ``total_units``, ``peak_share``.  The window runs over at most twelve aggregated rows per
+    product."""
+    monthly = (
+        paid(df, paid_only)
+        .groupBy("product_id", F.month("datetime").cast("int").alias("month"))
+        .agg(F.sum("qty").cast("long").alias("units"))
+    )
+    best = Window.partitionBy("product_id").orderBy(F.col("units").desc(), F.col("month"))
+    whole = Window.partitionBy("product_id")
+    return (
+        monthly.withColumn("_rank", F.row_number().over(best))
+        .withColumn("total_units", F.sum("units").over(whole).cast("long"))
+        .where(F.col("_rank") == 1)
+        .select("product_id", F.col("month").alias("peak_month"), F.col("units").alias("peak_units"),
+                "total_units", (F.col("units") / F.col("total_units")).cast("double").alias("peak_share"))
+    )
+
+
 def _traffic(df: DataFrame, by: Sequence[Column | str]) -> DataFrame:
     return df.groupBy(*by).agg(
         F.count_distinct("order_id").alias("transactions"),
@@ -319,3 +340,15 @@ WITH o AS (
 SELECT country, year, count(*) AS customers, count(*) FILTER (WHERE n >= 2) AS repeat_customers,
        (count(*) FILTER (WHERE n >= 2)) / count(*) AS repeat_share
 FROM c GROUP BY country, year"""
+
+PRODUCT_PEAK_MONTH_SQL = """
+WITH m AS (
+  SELECT product_id, CAST(month(datetime) AS INTEGER) AS month, CAST(sum(qty) AS BIGINT) AS units
+  FROM clean_orders WHERE payment_txn_success = 'Y' GROUP BY ALL
+), r AS (
+  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY units DESC, month) AS k,
+         CAST(sum(units) OVER (PARTITION BY product_id) AS BIGINT) AS total_units
+  FROM m
+)
+SELECT product_id, month AS peak_month, units AS peak_units, total_units, units / total_units AS peak_share
+FROM r WHERE k = 1"""
