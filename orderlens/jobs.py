@@ -330,9 +330,11 @@ def _fragments(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame,
 
 def merge_mock_fragments(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The three mock fragments side by side by line position, written as a headered CSV folder
-    (parts in parallel, no index column).  Returns the merged rows."""
+    (parts written in parallel and in line order, no index column).  Returns the merged rows."""
     merged = cut_lineage(mock.merge_fragments(*_fragments(spark, folder)))
-    write_csv(merged, out or output_dir(spark, "merge_mock_fragments", folder))
+    # Range-partitioned and sorted, so the part files taken in name order hold the lines in order.
+    in_order = merged.repartitionByRange("line_no").sortWithinPartitions("line_no")
+    write_csv(in_order, out or output_dir(spark, "merge_mock_fragments", folder))
     return merged
 
 

@@ -25,6 +25,31 @@ def zip_columns(frames: Sequence[DataFrame], on: str = "line_no") -> DataFrame:
     return out
 
 
+def number_rows_in_file_order(df: DataFrame, name: str = "line_no") -> DataFrame:
+    """Number the rows of a file-based DataFrame 1..N in file order (files by path, rows as they
+    stand in each file), for joining fragments that only line up by position.
+
+    A scan reads each file split in order, so a row's place is its index within its split plus
+    the number of rows in all earlier splits.  Splits are ordered by file path and start offset;
+    Spark may pack several splits into one task in another order, which this does not depend
+    on.  The per-split counts form a table with one row per split, the only data that meets in
+    one task.  ``df`` must come straight from a file source (it reads ``_metadata``)."""
+    rows = df.select(
+        "*",
+        F.col("_metadata.file_path").alias("_file"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_mid"),
+    )
+    rows = cut_lineage(rows)
+    splits = rows.groupBy("_file", "_block").agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy("_file", "_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = splits.select("_file", "_block", "_first",
+                            F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    numbered = rows.join(F.broadcast(offsets), on=["_file", "_block"]).withColumn(
+        name, (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("long"))
+    return numbered.select(name, *df.columns)
+
+
 def append_rows(valid: DataFrame, rogue: DataFrame) -> DataFrame:
     """All rows of both tables, duplicates kept; columns matched by name."""
     return valid.unionByName(rogue)

@@ -63,3 +63,21 @@ def test_order_spec_has_eleven_kinds(spark):
     kinds = {e["type"] for e in ORDER_SPEC if e["type"]}
     assert len(kinds) == 11
     assert synth_from_spec(spark, ORDER_SPEC, 100, seed=2).count() == 100
+
+
+def test_rows_numbered_in_file_order_across_splits(spark, scratch):
+    from orderlens.operators.combine import number_rows_in_file_order
+
+    path = os.path.join(scratch, "lines.csv")
+    with open(path, "w") as f:
+        f.write("value\n")
+        for i in range(20000):
+            f.write(f"row{i:06d}\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        df = spark.read.option("header", "true").schema("value string").csv(path)
+        assert df.rdd.getNumPartitions() > 5
+        got = number_rows_in_file_order(df).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert sorted((r.line_no, r.value) for r in got) == [(i + 1, f"row{i:06d}") for i in range(20000)]
