@@ -20,7 +20,7 @@ from orderlens.plans import cleaning, mock
 from orderlens.runtime import cut_lineage, output_dir
 from orderlens.schema import ALLOWED_COUNTRIES, ORDER_COLUMNS, ORDER_SCHEMA
 from orderlens.sources.csv import export_csv, read_export_csv, write_csv
-from orderlens.sources.tables import read_order_lines, read_table, spread
+from orderlens.sources.tables import is_large, read_order_lines, read_table, spread
 
 # The tables a full audit counts first.
 AUDITED_TABLES = ["order_lines", "mock_orders", "mock_places", "mock_payments",
@@ -45,14 +45,20 @@ def _spread_raw(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_order_lines(spark, folder))
 
 
-def _clean(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.clean_orders(_spread_raw(spark, folder))
+def _large(spark: SparkSession, folder: str) -> bool:
+    """Whether the export is large enough to materialise the clean's conflict sets (decided on
+    the scan itself, before any spreading)."""
+    return is_large(read_order_lines(spark, folder))
+
+
+def _clean(spark: SparkSession, folder: str, **options) -> DataFrame:
+    return cleaning.clean_orders(_spread_raw(spark, folder), materialize=_large(spark, folder), **options)
 
 
 def _clean_for_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The clean rows, possibly repeated: for reports made only of distinct counts, whose
     results repeats cannot change, without the full-row deduplication shuffle."""
-    return cleaning.clean_orders(_spread_raw(spark, folder), drop_repeats=False)
+    return _clean(spark, folder, drop_repeats=False)
 
 
 # --- cleaning ---------------------------------------------------------------------------------
@@ -70,7 +76,7 @@ def clean_orders(spark: SparkSession, folder: str, out: str | None = None,
 
 def clean_orders_known_countries(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The full clean with the country list on; writes a headered CSV folder."""
-    clean = cut_lineage(cleaning.clean_orders_known_countries(_spread_raw(spark, folder)))
+    clean = cut_lineage(cleaning.clean_orders_known_countries(_spread_raw(spark, folder), _large(spark, folder)))
     write_csv(clean, out or output_dir(spark, "clean_orders_known_countries", folder))
     return clean
 
@@ -87,7 +93,8 @@ def top_categories_by_country(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_country_report(spark: SparkSession, folder: str) -> DataFrame:
     """Which categories sell best in each country, from the raw export with the country list on."""
-    return analytics.top_categories_by_country(cleaning.clean_orders_known_countries(_spread_raw(spark, folder)))
+    clean = cleaning.clean_orders_known_countries(_spread_raw(spark, folder), _large(spark, folder))
+    return analytics.top_categories_by_country(clean)
 
 
 def product_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
@@ -156,12 +163,12 @@ def clean_basic(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Rows removed and remaining after each removing stage of the full clean, in one pass."""
-    return cleaning.full_clean_funnel(_spread_raw(spark, folder))
+    return cleaning.full_clean_funnel(_spread_raw(spark, folder), _large(spark, folder))
 
 
 def stage_funnel_known_countries(spark: SparkSession, folder: str) -> DataFrame:
     """Rows removed and remaining per stage of the clean with the country list on, in one pass."""
-    return cleaning.known_countries_funnel(_spread_raw(spark, folder))
+    return cleaning.known_countries_funnel(_spread_raw(spark, folder), _large(spark, folder))
 
 
 def audit_clean_orders(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -173,7 +180,7 @@ def audit_clean_orders(spark: SparkSession, folder: str, out: str | None = None)
     out = out or output_dir(spark, "audit_clean_orders", folder)
     raw = _spread_raw(spark, folder)
     steps = cleaning.integrity_steps()
-    cleaning.stage_funnel(raw, steps).write.parquet(f"{out}/funnel")
+    cleaning.stage_funnel(raw, steps, _large(spark, folder)).write.parquet(f"{out}/funnel")
     integrity.order_conflicts(raw).write.parquet(f"{out}/order_conflicts")
     after_orders = integrity.drop_order_conflicts(raw)
     integrity.conflict_variants(after_orders, "product_id", "product_name") \
@@ -184,7 +191,7 @@ def audit_clean_orders(spark: SparkSession, folder: str, out: str | None = None)
     before_gate = cleaning.apply_steps(raw, steps[:-1])
     profiling.value_counts_lowest(before_gate, PROFILED_COLUMNS) \
         .write.parquet(f"{out}/value_counts")
-    clean = cut_lineage(cleaning.clean_integrity(raw))
+    clean = cut_lineage(cleaning.clean_integrity(raw, _large(spark, folder)))
     export_csv(clean, f"{out}/clean")
     return clean
 
@@ -478,4 +485,5 @@ def refresh_sales_reports(spark: SparkSession, folder: str, out: str | None = No
     """Clean the export once and write the twelve sales report tables; returns one row per table."""
     from orderlens.plans.reports import refresh_sales_reports as refresh
 
-    return refresh(spark, _spread_raw(spark, folder), out or output_dir(spark, "refresh_sales_reports", folder))
+    return refresh(spark, _spread_raw(spark, folder), out or output_dir(spark, "refresh_sales_reports", folder),
+                   materialize=_large(spark, folder))

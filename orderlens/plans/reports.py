@@ -31,10 +31,11 @@ SALES_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
 }
 
 
-def refresh_sales_reports(spark: SparkSession, raw: DataFrame, out: str) -> DataFrame:
+def refresh_sales_reports(spark: SparkSession, raw: DataFrame, out: str,
+                          materialize: bool | None = None) -> DataFrame:
     """Clean ``raw`` once, write each report to ``<out>/<report>`` (``out`` must be a new
     folder) and return one row per report: ``report``, ``path``, ``rows``."""
-    clean = cut_lineage(clean_orders(raw))
+    clean = cut_lineage(clean_orders(raw, materialize=materialize))
     summary = []
     for name, build in SALES_REPORTS.items():
         path = f"{out}/{name}"

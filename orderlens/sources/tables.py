@@ -17,6 +17,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def is_large(df: DataFrame) -> bool:
+    """True when a scan already yields at least as many partitions as the cluster has cores."""
+    return df.rdd.getNumPartitions() >= df.sparkSession.sparkContext.defaultParallelism
+
+
 def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
     """Spread a scan that yields fewer partitions than the cluster has cores (a small file with
     one row group is read by one task) over ``partitions`` tasks, default the session's
