@@ -203,3 +203,15 @@ def test_injected_rows_do_not_depend_on_partitioning(spark, odd):
     assert _same_for_any_partitioning(spark, lambda: faults.inject_duplicates(raw.repartition(5), 0.02, 8))
     n = raw.count()
     assert faults.inject_duplicates(raw, 0.02, 8).count() - n == int(n * 0.02)
+
+
+def test_materialised_and_lazy_cleans_agree(spark, odd):
+    raw = read_order_lines(spark, odd)
+    lazy = cleaning.clean_orders(raw, materialize=False)
+    stored = cleaning.clean_orders(raw, materialize=True)
+    assert lazy.exceptAll(stored).isEmpty() and stored.exceptAll(lazy).isEmpty()
+    assert (sorted(tuple(r) for r in cleaning.full_clean_funnel(raw, materialize=True).collect())
+            == sorted(tuple(r) for r in cleaning.full_clean_funnel(raw, materialize=False).collect()))
+    integrity_lazy = cleaning.clean_integrity(raw, materialize=False)
+    integrity_stored = cleaning.clean_integrity(raw, materialize=True)
+    assert integrity_lazy.exceptAll(integrity_stored).isEmpty() and integrity_stored.exceptAll(integrity_lazy).isEmpty()
