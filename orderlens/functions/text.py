@@ -30,14 +30,29 @@ def upper_trim(c: Column | str) -> Column:
     return F.upper(F.trim(_col(c)))
 
 
+# Whitespace other than the plain space.
+_OTHER_WHITESPACE = "\t\n\x0b\x0c\r"
+
+
+def _has_whitespace_work(c: Column) -> Column:
+    """True when a whitespace rule could change ``c``: it holds whitespace other than the space,
+    or two spaces in a row.  Checked with ``translate`` and ``contains`` (no regular
+    expression), so the regular expression runs only on the rare strings that need it."""
+    return (F.length(F.translate(c, _OTHER_WHITESPACE, "")) != F.length(c)) | c.contains("  ")
+
+
 def collapse_whitespace(c: Column | str) -> Column:
     """Turn every ASCII whitespace run into one space, then strip spaces (city)."""
-    return F.trim(F.regexp_replace(_col(c), ASCII_WHITESPACE + "+", " "))
+    c = _col(c)
+    collapsed = F.when(_has_whitespace_work(c), F.regexp_replace(c, ASCII_WHITESPACE + "+", " ")).otherwise(c)
+    return F.trim(collapsed)
 
 
 def strip_tabs(c: Column | str) -> Column:
     """Delete tab characters and the two-character text backslash-t, then strip spaces (website)."""
-    return F.trim(F.regexp_replace(_col(c), r"\\t|\t", ""))
+    c = _col(c)
+    needed = c.contains("\t") | c.contains("\\t")
+    return F.trim(F.when(needed, F.regexp_replace(c, r"\\t|\t", "")).otherwise(c))
 
 
 def normalize_name(c: Column | str) -> Column:
@@ -46,7 +61,9 @@ def normalize_name(c: Column | str) -> Column:
     null.  A lone vertical tab or form feed is kept."""
     # One pass: a whitespace run of two or more characters, or a lone tab, CR or LF, becomes a
     # space.  This equals replacing tab/CR/LF runs first and then runs of two or more.
-    step = F.trim(F.regexp_replace(_col(c), ASCII_WHITESPACE + r"{2,}|[\t\n\r]", " "))
+    c = _col(c)
+    replaced = F.regexp_replace(c, ASCII_WHITESPACE + r"{2,}|[\t\n\r]", " ")
+    step = F.trim(F.when(_has_whitespace_work(c), replaced).otherwise(c))
     return nullify_placeholders(step, ["", "null"])
 
 
