@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from orderlens.schema import TIMESTAMP_FORMAT
 
 
 def _col(c: Column | str) -> Column:
@@ -18,15 +17,22 @@ def format_id(c: Column | str, prefix: str = "") -> Column:
 
 
 def format_timestamp(c: Column | str) -> Column:
-    """Timestamp as ``yyyy-MM-dd HH:mm:ss`` text, whole seconds."""
-    return F.date_format(_col(c), TIMESTAMP_FORMAT)
+    """A timestamp without zone as ``yyyy-MM-dd HH:mm:ss`` text, whole seconds.
+
+    Built from the date and time fields, so the session time zone never takes part (a local
+    time that a daylight-saving change skips in that zone is still written as recorded)."""
+    c = _col(c)
+    return F.when(c.isNotNull(), F.format_string(
+        "%04d-%02d-%02d %02d:%02d:%02d", F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c),
+        F.second(c)))
 
 
 def parse_timestamp(c: Column | str) -> Column:
-    """``yyyy-MM-dd HH:mm:ss`` text as a timestamp without zone; null when it does not parse."""
+    """``yyyy-MM-dd HH:mm:ss`` text as a timestamp without zone; null when it does not parse
+    (a malformed text or an impossible date).  No time zone takes part."""
     c = _col(c)
     well_formed = c.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
-    return F.when(well_formed, F.try_to_timestamp(c, F.lit(TIMESTAMP_FORMAT)).cast("timestamp_ntz"))
+    return F.when(well_formed, c.try_cast("timestamp_ntz"))
 
 
 def shift_days(c: Column | str, days: int = 10950) -> Column:

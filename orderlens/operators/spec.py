@@ -88,8 +88,8 @@ def _column(entry: Mapping, seed: int) -> Column:
         return F.round(F.lit(lo) + draw_uniform(seed, tag, row) * F.lit(hi - lo), int(entry.get("precision", 2)))
     if kind == "customdate":
         start = F.lit(entry["start"]).cast("timestamp_ntz")
-        seconds = F.unix_seconds(F.lit(entry["end"]).cast("timestamp")) - F.unix_seconds(
-            F.lit(entry["start"]).cast("timestamp")) + 1
+        end = F.lit(entry["end"]).cast("timestamp_ntz")
+        seconds = F.timestamp_diff("SECOND", start, end) + 1
         return F.timestamp_add("SECOND", draw_index(seed, tag, seconds, row), start)
     if kind == "country":
         codes = list(entry["countries"])

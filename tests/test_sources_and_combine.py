@@ -81,3 +81,20 @@ def test_rows_numbered_in_file_order_across_splits(spark, scratch):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert sorted((r.line_no, r.value) for r in got) == [(i + 1, f"row{i:06d}") for i in range(20000)]
+
+
+def test_time_text_does_not_depend_on_the_session_zone(spark):
+    from orderlens.functions.values import format_timestamp, parse_timestamp, shift_days
+
+    # 02:30 on 2021-03-14 does not exist in Los Angeles; it must still round-trip unchanged.
+    rows = [("2021-03-14 02:30:00",), ("2021-02-30 10:00:00",), ("2016-01-01 00:00:05",), (None,)]
+    df = spark.createDataFrame(rows, "d string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        got = [tuple(r) for r in df.select(format_timestamp(parse_timestamp("d")),
+                                           format_timestamp(shift_days(parse_timestamp("d"), 1))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [("2021-03-14 02:30:00", "2021-03-15 02:30:00"), (None, None),
+                   ("2016-01-01 00:00:05", "2016-01-02 00:00:05"), (None, None)]
