@@ -98,3 +98,14 @@ def test_time_text_does_not_depend_on_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == [("2021-03-14 02:30:00", "2021-03-15 02:30:00"), (None, None),
                    ("2016-01-01 00:00:05", "2016-01-02 00:00:05"), (None, None)]
+
+
+def test_spread_and_large_input_decisions(spark):
+    from orderlens.sources.tables import is_large, spread
+
+    cores = spark.sparkContext.defaultParallelism
+    small = spark.range(100).coalesce(1)
+    wide = spark.range(100).repartition(cores * 2)
+    assert not is_large(small) and is_large(wide)
+    assert spread(small).rdd.getNumPartitions() == cores
+    assert spread(wide) is wide
