@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm import (
-    decontaminate, lattice, line_dedup, near_dedup, quality_classifier, quality_rules, sharding, token_files, tokenize,
+    decontaminate, lattice, line_dedup, near_dedup, personal_data, quality_classifier, quality_rules, sharding,
+    token_files, tokenize,
 )
 from orderlens.llm.expressions import hash_bucket, whole_text
 from orderlens.runtime import cut_lineage, output_dir
@@ -87,3 +88,8 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     held_out = hash_bucket("doc_id", 10) == 0
     scores = lattice.score_texts(read_table(spark, folder, "documents"), ~held_out, tokenizer_file("piece_bpe_32k.model"))
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers in every text."""
+    return personal_data.find_personal_data(read_table(spark, folder, "documents"))
