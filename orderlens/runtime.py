@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import shutil
 import tempfile
 import time
 import uuid
@@ -117,3 +118,19 @@ def with_dense_index(df: DataFrame, order_by: list[str], name: str = "idx") -> t
         return numbered.withColumn(name, F.col("_position") - 1).drop("_position"), n
     w = Window.orderBy(*order_by)
     return df.withColumn(name, (F.row_number().over(w) - 1).cast("long")), n
+
+
+_shipped: set[str] = set()
+
+
+def map_arrow(df: DataFrame, run, schema: str) -> DataFrame:
+    """``df.mapInArrow`` for functions of this package.  Spark sends such functions by name, so the
+    package goes to the executors' Python once per application."""
+    sc = df.sparkSession.sparkContext
+    if sc.applicationId not in _shipped:
+        root = os.path.dirname(os.path.abspath(__file__))
+        archive = shutil.make_archive(f"{tempfile.mkdtemp(prefix='orderlens-package-')}/orderlens", "zip",
+                                      os.path.dirname(root), os.path.basename(root))
+        sc.addPyFile(archive)
+        _shipped.add(sc.applicationId)
+    return df.mapInArrow(run, schema)
