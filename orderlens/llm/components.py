@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.runtime import cut_lineage
+from orderlens.runtime import cut_lineage, map_arrow
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.words import mix, word_pieces
+from orderlens.runtime import map_arrow
 
 WALKS = 3
 STEPS = 10
@@ -179,7 +180,7 @@ def _search_block(docs: DataFrame, block: list[tuple], schema: str) -> DataFrame
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, k) for c, k in zip(columns, [pa.int64()] * 2 + [pa.int32()] * 4)], names=names)
 
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    return docs.select("doc_id", "text").transform(map_arrow, run, schema)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from orderlens.llm.bpe import FragmentCache
-from orderlens.runtime import cut_lineage
+from orderlens.runtime import cut_lineage, map_arrow
 
 # Most frequent words whose counts every task holds; all others are looked up by a join.
 COMMON_WORDS = 100_000
@@ -53,7 +53,7 @@ def count_words(docs: DataFrame) -> DataFrame:
                     yield flush()
         yield flush()
 
-    return docs.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    return docs.select("text").transform(map_arrow, run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
 @lru_cache(maxsize=2)
@@ -74,7 +74,7 @@ def count_pieces(counts: DataFrame, path: str) -> dict[int, int]:
         yield pa.RecordBatch.from_arrays([pa.array(used.keys(), pa.int32()), pa.array(used.values(), pa.int64())],
                                          names=["piece", "n"])
 
-    rows = counts.mapInArrow(run, "piece int, n long").groupBy("piece").agg(F.sum("n").alias("n")).collect()
+    rows = counts.transform(map_arrow, run, "piece int, n long").groupBy("piece").agg(F.sum("n").alias("n")).collect()
     return {r["piece"]: r["n"] for r in rows}
 
 
@@ -147,7 +147,8 @@ def score_texts(docs: DataFrame, training: Column, path: str, common: int = COMM
     names = ["n_words", "n_common", "common_score", "score", "rare"]
     kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(),
              pa.list_(pa.struct([("word", pa.binary()), ("times", pa.int64())]))]
-    read = cut_lineage(docs.select("doc_id", "text").mapInArrow(
+    read = cut_lineage(docs.select("doc_id", "text").transform(
+        map_arrow,
         run, "doc_id long, n_words long, n_common long, common_score double, score double, "
              "rare array<struct<word: binary, times: long>>").withColumn("row", F.monotonically_increasing_id()))
     rare = (

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.expressions import bind, lower_ascii, strip_white_space, whole_text
-from orderlens.runtime import cut_lineage
+from orderlens.runtime import cut_lineage, map_arrow
 
 # Parts that the rows of one key are first searched in, so that a line that many documents share
 # is not one task's work.

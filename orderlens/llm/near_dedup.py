@@ -3,15 +3,15 @@
 A document is the set of its word shingles.  Independent trees sort documents by minwise shingles:
 a node picks one or two hash functions, and each sends a document on to the child named by its
 minimum.  Similar documents share a path in nearly every tree.  A node's documents are first
-compared with its smallest one, which joins large groups of copies in as many comparisons as they
-have members.  What a node still holds apart is compared pair by pair if it is small, and branches
-further if it is not.  Full shingle sets decide every link.
+compared with one of them, which joins large groups of copies in as many comparisons as they have
+members.  Documents that are still apart from the rest of their node are compared with all of it if
+they are few, and the node branches further if they are many.  Full shingle sets decide every link.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,14 +19,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.components import connected_components
+from orderlens.llm.expressions import bind
 from orderlens.llm.words import Words, mix, word_pieces
-from orderlens.runtime import cut_lineage
+from orderlens.runtime import cut_lineage, map_arrow
 
 MINIMA = 40
 TREES = 8
 # Branchings before nodes are first compared, and in each further turn.
 DEPTH = 3
-# Documents of a node that are compared pair by pair.
+# Documents apart from the rest of their node that are compared with all of it.
 SMALL_NODE = 40
 
 _draw = np.random.default_rng(2)
@@ -71,7 +72,8 @@ def sketches(docs: DataFrame, size: int) -> DataFrame:
                      pa.ListArray.from_arrays(pa.array(offsets), pa.array(minima.reshape(-1).view(np.int32)))],
                     names=["doc_id", "n_shingles", "digest", "minima"])
 
-    return docs.select("doc_id", "text").mapInArrow(
+    return docs.select("doc_id", "text").transform(
+        map_arrow,
         run, "doc_id long, n_shingles long, digest binary, minima array<int>")
 
 
@@ -86,29 +88,38 @@ def full_sets(docs: DataFrame, size: int) -> DataFrame:
                      pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(values.view(np.int64)))],
                     names=["doc_id", "shingles"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, shingles array<long>")
+    return docs.select("doc_id", "text").transform(map_arrow, run, "doc_id long, shingles array<long>")
 
 
-def _children(node: Column, minima: Column) -> Column:
-    """The nodes a document goes on to: one always, a second from every fourth node.  The node
-    alone picks the hash functions, so all its documents use the same ones."""
-    def child(k: int) -> Column:
-        pick = F.pmod(F.xxhash64(node, F.lit(k)), F.lit(MINIMA)).cast("int")
-        return F.xxhash64(node, pick, F.get(minima, pick))
+def _branch(rows: DataFrame, depth: int, minimum: Callable[[Column, int, int], Column]) -> DataFrame:
+    """Send the documents of every node ``depth`` branchings down.  A document goes on to one child,
+    and from every fourth node to a second.  The node alone picks the hash functions, so all its
+    documents use the same ones; ``minimum(node, level, k)`` gives the k-th one's minimum."""
+    for level in range(depth):
+        node = F.col("node")
+        child = lambda k: F.xxhash64(node, F.lit(k), minimum(node, level, k))
+        children = F.when(F.pmod(F.xxhash64(node), F.lit(4)) == 0, F.array(child(0), child(1))).otherwise(F.array(child(0)))
+        rows = rows.withColumn("node", F.explode(children))
+    return rows
 
-    return F.when(F.pmod(F.xxhash64(node, F.lit(2)), F.lit(4)) == 0, F.array(child(0), child(1))).otherwise(F.array(child(0)))
 
+def _sketched_minimum(node: Column, level: int, k: int) -> Column:
+    """One of the stored minima; each level has its own, so a path never uses one twice."""
+    width = MINIMA // DEPTH
+    return F.get("minima", (F.pmod(F.xxhash64(node, F.lit(k)), F.lit(width)) + level * width).cast("int"))
 
-def _branch(rows: DataFrame, depth: int = DEPTH) -> DataFrame:
-    """(node, doc, n) ``depth`` branchings below the nodes of ``rows``, which also has ``minima``."""
-    for _ in range(depth):
-        rows = rows.select(F.explode(_children(F.col("node"), F.col("minima"))).alias("node"), "doc", "n", "minima")
-    return rows.drop("minima").distinct()
+
+def _fresh_minimum(node: Column, level: int, k: int) -> Column:
+    """The minimum of a hash function that only this node uses, over the full set."""
+    return bind(F.xxhash64(node, F.lit(k)), lambda seed: F.array_min(F.transform("shingles", lambda s: F.xxhash64(seed, s))))
 
 
 def _shared(rows: DataFrame) -> DataFrame:
-    """The rows whose node holds other documents too, with the node's size and smallest document."""
-    nodes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min("doc").alias("lead")).where("size > 1")
+    """(node, doc, n) of the nodes that hold several documents, with the node's size and its lead, a
+    document picked at random.  Trees thus have different leads to compare a document with."""
+    rows = rows.select("node", "doc", "n").distinct()
+    nodes = rows.groupBy("node").agg(
+        F.count(F.lit(1)).alias("size"), F.min_by("doc", F.xxhash64("doc", "node")).alias("lead")).where("size > 1")
     return rows.join(nodes, "node")
 
 
@@ -128,6 +139,39 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         100 * F.col("shared") >= percent * (F.col("total") - F.col("shared"))).select("a", "b")
 
 
+def _compare_all(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The similar pairs of different components in each of some small nodes.  Python reads one node
+    at a time and returns only the links it finds."""
+    def run(rows: pa.Table) -> pa.Table:
+        docs, component = rows["doc"].to_pylist(), rows["component"].to_pylist()
+        shingles = [np.asarray(x.values) for x in rows["shingles"]]
+        owner = np.repeat(np.arange(len(docs)), [len(x) for x in shingles])
+        order = np.argsort(values := np.concatenate(shingles), kind="stable")
+        values, owner = values[order], owner[order]
+        found = []
+        for i, mine in enumerate(shingles):
+            held = mine[np.minimum(np.searchsorted(mine, values), len(mine) - 1)] == values
+            common = np.bincount(owner[held], minlength=len(docs))
+            found += [(docs[i], docs[j]) for j in range(i) if component[i] != component[j]
+                      and 100 * common[j] >= percent * (len(mine) + len(shingles[j]) - common[j])]
+        a, b = zip(*found) if found else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    sorted_sets = sets.select(F.col("doc_id").alias("doc"), F.sort_array("shingles").alias("shingles"))
+    return nodes.select("node", "doc", "component").join(sorted_sets, "doc").groupBy("node").applyInArrow(
+        run, "a long, b long")
+
+
+def _blocks(nodes: DataFrame) -> DataFrame:
+    """Split nodes into blocks of about ``SMALL_NODE`` documents of the node's largest component, each
+    with all the node's other documents.  Documents of one component need no comparison."""
+    blocks = F.ceil(F.col("main.members") / SMALL_NODE).cast("int")
+    own = F.array(F.pmod(F.xxhash64("doc"), blocks).cast("int"))
+    every = F.sequence(F.lit(0), blocks - 1)
+    block = F.explode(F.when(F.col("component") == F.col("main.component"), own).otherwise(every))
+    return nodes.withColumn("block", block).select(F.xxhash64("node", "block").alias("node"), "doc", "component")
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that links lead to.
 
@@ -142,35 +186,35 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
         F.min("doc_id").alias("doc"), F.first("n_shingles").alias("n"), F.first("minima").alias("minima")))
 
     trees = F.explode(F.array(*[F.lit(t).cast("long") for t in range(TREES)])).alias("node")
-    nodes = cut_lineage(_shared(_branch(classes.select(trees, "doc", "n", "minima"))))
+    nodes = cut_lineage(_shared(_branch(classes.select(trees, "doc", "n", "minima"), DEPTH, _sketched_minimum)))
     texts = nodes.select(F.col("doc").alias("doc_id")).distinct()
     sets = cut_lineage(full_sets(docs.join(texts, "doc_id", "left_semi"), size).dropDuplicates(["doc_id"]))
-
-    sizes = classes.select(F.col("doc").alias("lead"), F.col("n").alias("m"))
+    sizes = classes.select(F.col("doc").alias("a"), F.col("n").alias("m"))
     links = None
     while True:
-        # Every document against the smallest one of its node.
-        pairs = nodes.where(F.col("doc") != F.col("lead")).select(F.col("lead").alias("a"), F.col("doc").alias("b"), "n").distinct()
-        pairs = pairs.join(sizes.withColumnRenamed("lead", "a"), "a").where(_close("n", "m", percent)).select("a", "b")
+        # Every document against the lead of its node: large groups join in few comparisons.
+        pairs = nodes.where(F.col("doc") != F.col("lead")).join(sizes, F.col("lead") == F.col("a")).where(
+            _close("n", "m", percent)).select(F.least("a", "doc").alias("a"), F.greatest("a", "doc").alias("b")).distinct()
         found = similar_pairs(pairs, sets, percent)
         links = cut_lineage(found if links is None else links.unionByName(found))
         groups = cut_lineage(connected_components(links))
 
-        # What the nodes still hold apart.
-        named = nodes.join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn(
+        # What the nodes still hold apart.  Of two documents, one was the lead.
+        named = nodes.where("size > 2").join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn(
             "component", F.coalesce("component", "doc"))
-        apart = named.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        named = cut_lineage(named.join(apart.select("node"), "node", "left_semi"))
-        small = named.where(F.col("size") <= SMALL_NODE).select("node", "doc", "n", "component", "lead")
-        other = small.select("node", F.col("doc").alias("b"), F.col("n").alias("m"), F.col("component").alias("component_b"))
-        rest = small.join(other, "node").where(
-            (F.col("doc") < F.col("b")) & (F.col("component") != F.col("component_b")) & (F.col("doc") != F.col("lead"))
-            & _close("n", "m", percent)).select(F.col("doc").alias("a"), "b").distinct()
-        links = cut_lineage(links.unionByName(similar_pairs(rest, sets, percent)))
-        large = named.where(F.col("size") > SMALL_NODE)
+        counts = named.groupBy("node", "component").agg(F.count(F.lit(1)).alias("members"))
+        main = counts.groupBy("node").agg(
+            F.max(F.struct("members", "component")).alias("main"), F.sum("members").alias("held")).where(
+            F.col("held") > F.col("main.members"))
+        named = cut_lineage(named.drop("size", "lead").join(main, "node"))
+        others = F.col("held") - F.col("main.members")
+        new = _compare_all(_blocks(named.where(others <= SMALL_NODE)), sets, percent)
+        links = cut_lineage(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(new))
+        large = named.where(others > SMALL_NODE).select("node", "doc", "n")
         if large.isEmpty():
             break
-        nodes = cut_lineage(_shared(_branch(large.select("node", "doc", "n").join(classes.select("doc", "minima"), "doc"))))
+        held = large.join(sets.withColumnRenamed("doc_id", "doc"), "doc")
+        nodes = cut_lineage(_shared(_branch(held, DEPTH, _fresh_minimum)))
 
     groups = connected_components(links)
     named = classes.join(groups.withColumnRenamed("node", "doc"), "doc", "left").select(

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.expressions import whole_text
 from orderlens.llm.tagger import Tagger
+from orderlens.runtime import map_arrow
 
 KINDS = ("email", "ip", "card", "phone")
 # Documents that a tagger is trained on at most, windows drawn from them, and training turns.
@@ -174,4 +175,4 @@ def find_personal_data(docs: DataFrame, training_documents: int = TRAINING_DOCUM
 
     names = ["doc_id", *(f"n_{k}" for k in KINDS), "base_sha256", "spans"]
     schema = "doc_id long, " + "".join(f"n_{k} long, " for k in KINDS) + "base_sha256 string, spans string"
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    return docs.select("doc_id", "text").transform(map_arrow, run, schema)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.bpe import FragmentCache, byte_symbols, load
 from orderlens.llm.wavelet import WaveletMatrix
-from orderlens.runtime import cut_lineage
+from orderlens.runtime import cut_lineage, map_arrow
 
 SHARD_TOKENS = 4_000_000
 
@@ -130,7 +130,7 @@ def write_tokens(docs: DataFrame, path: str, folder: str, end_id: int, shard_tok
     system, root = _store(folder)
     system.create_dir(root, recursive=True)
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    files = cut_lineage(ordered.mapInArrow(run, "file string, n_tokens long"))
+    files = cut_lineage(ordered.transform(map_arrow, run, "file string, n_tokens long"))
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     return files.withColumn("start", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
 
@@ -154,4 +154,4 @@ def read_tokens(files: DataFrame, folder: str, texts: bool = False) -> DataFrame
 
     tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long" + (", ids array<long>" if texts else "")
-    return files.repartition(tasks, "file").mapInArrow(run, schema)
+    return files.repartition(tasks, "file").transform(map_arrow, run, schema)

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from orderlens.llm.bpe import encode_texts
+from orderlens.runtime import map_arrow
 
 
 def encode_documents(docs: DataFrame, path: str, texts: bool = False) -> DataFrame:
@@ -30,4 +31,4 @@ def encode_documents(docs: DataFrame, path: str, texts: bool = False) -> DataFra
     names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256", *(["ids", "decoded"] if texts else [])]
     kinds = [pa.int64(), *[pa.string()] * (len(names) - 2)]
     schema = "doc_id long, n_tokens long" + "".join(f", {c} string" for c in names[2:])
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    return docs.select("doc_id", "text").transform(map_arrow, run, schema)
