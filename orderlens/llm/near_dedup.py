@@ -11,6 +11,7 @@ they are few, and the node branches further if they are many.  Full shingle sets
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -28,7 +29,9 @@ TREES = 8
 # Branchings before nodes are first compared, and in each further turn.
 DEPTH = 3
 # Documents apart from the rest of their node that are compared with all of it.
-SMALL_NODE = 40
+FEW_APART = 500
+# Documents of the node's largest component that one task compares them with at a time.
+BLOCK = 200
 
 _draw = np.random.default_rng(2)
 _FACTORS = _draw.integers(0, 1 << 63, MINIMA, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -149,10 +152,13 @@ def _compare_all(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         order = np.argsort(values := np.concatenate(shingles), kind="stable")
         values, owner = values[order], owner[order]
         found = []
+        largest = Counter(component).most_common(1)[0][0]
         for i, mine in enumerate(shingles):
+            if component[i] == largest:
+                continue  # every pair to compare has a document of another component
             held = mine[np.minimum(np.searchsorted(mine, values), len(mine) - 1)] == values
             common = np.bincount(owner[held], minlength=len(docs))
-            found += [(docs[i], docs[j]) for j in range(i) if component[i] != component[j]
+            found += [(docs[i], docs[j]) for j in range(len(docs)) if component[i] != component[j]
                       and 100 * common[j] >= percent * (len(mine) + len(shingles[j]) - common[j])]
         a, b = zip(*found) if found else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
@@ -163,9 +169,9 @@ def _compare_all(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _blocks(nodes: DataFrame) -> DataFrame:
-    """Split nodes into blocks of about ``SMALL_NODE`` documents of the node's largest component, each
+    """Split nodes into blocks of about ``BLOCK`` documents of the node's largest component, each
     with all the node's other documents.  Documents of one component need no comparison."""
-    blocks = F.ceil(F.col("main.members") / SMALL_NODE).cast("int")
+    blocks = F.ceil(F.col("main.members") / BLOCK).cast("int")
     own = F.array(F.pmod(F.xxhash64("doc"), blocks).cast("int"))
     every = F.sequence(F.lit(0), blocks - 1)
     block = F.explode(F.when(F.col("component") == F.col("main.component"), own).otherwise(every))
@@ -208,9 +214,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
             F.col("held") > F.col("main.members"))
         named = cut_lineage(named.drop("size", "lead").join(main, "node"))
         others = F.col("held") - F.col("main.members")
-        new = _compare_all(_blocks(named.where(others <= SMALL_NODE)), sets, percent)
+        new = _compare_all(_blocks(named.where(others <= FEW_APART)), sets, percent)
         links = cut_lineage(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(new))
-        large = named.where(others > SMALL_NODE).select("node", "doc", "n")
+        large = named.where(others > FEW_APART).select("node", "doc", "n")
         if large.isEmpty():
             break
         held = large.join(sets.withColumnRenamed("doc_id", "doc"), "doc")
