@@ -20,7 +20,7 @@ from orderlens.plans import cleaning, mock
 from orderlens.runtime import cut_lineage, output_dir
 from orderlens.schema import ALLOWED_COUNTRIES, ORDER_COLUMNS, ORDER_SCHEMA
 from orderlens.sources.csv import export_csv, read_export_csv, write_csv
-from orderlens.sources.tables import is_large, read_order_lines, read_table, spread
+from orderlens.sources.tables import read_order_lines, read_table
 
 # The tables a full audit counts first.
 AUDITED_TABLES = ["order_lines", "mock_orders", "mock_places", "mock_payments",
@@ -40,19 +40,8 @@ def _raw(spark: SparkSession, folder: str) -> DataFrame:
     return read_order_lines(spark, folder)
 
 
-def _spread_raw(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw export spread over the cores, for plans that read it in several branches."""
-    return spread(read_order_lines(spark, folder))
-
-
-def _large(spark: SparkSession, folder: str) -> bool:
-    """Whether the export is large enough to materialise the clean's conflict sets (decided on
-    the scan itself, before any spreading)."""
-    return is_large(read_order_lines(spark, folder))
-
-
 def _clean(spark: SparkSession, folder: str, **options) -> DataFrame:
-    return cleaning.clean_orders(_spread_raw(spark, folder), materialize=_large(spark, folder), **options)
+    return cleaning.clean_orders(_raw(spark, folder), **options)
 
 
 def _clean_for_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,7 +65,7 @@ def clean_orders(spark: SparkSession, folder: str, out: str | None = None,
 
 def clean_orders_known_countries(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The full clean with the country list on; writes a headered CSV folder."""
-    clean = cut_lineage(cleaning.clean_orders_known_countries(_spread_raw(spark, folder), _large(spark, folder)))
+    clean = cut_lineage(cleaning.clean_orders_known_countries(_raw(spark, folder)))
     write_csv(clean, out or output_dir(spark, "clean_orders_known_countries", folder))
     return clean
 
@@ -93,7 +82,7 @@ def top_categories_by_country(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_country_report(spark: SparkSession, folder: str) -> DataFrame:
     """Which categories sell best in each country, from the raw export with the country list on."""
-    clean = cleaning.clean_orders_known_countries(_spread_raw(spark, folder), _large(spark, folder))
+    clean = cleaning.clean_orders_known_countries(_raw(spark, folder))
     return analytics.top_categories_by_country(clean)
 
 
@@ -150,7 +139,7 @@ def repeat_customers_by_country(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_until_stable(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.clean_until_stable(_spread_raw(spark, folder))
+    return cleaning.clean_until_stable(_raw(spark, folder))
 
 
 def clean_locations(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,12 +152,12 @@ def clean_basic(spark: SparkSession, folder: str) -> DataFrame:
 
 def stage_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Rows removed and remaining after each removing stage of the full clean, in one pass."""
-    return cleaning.full_clean_funnel(_spread_raw(spark, folder), _large(spark, folder))
+    return cleaning.full_clean_funnel(_raw(spark, folder))
 
 
 def stage_funnel_known_countries(spark: SparkSession, folder: str) -> DataFrame:
     """Rows removed and remaining per stage of the clean with the country list on, in one pass."""
-    return cleaning.known_countries_funnel(_spread_raw(spark, folder), _large(spark, folder))
+    return cleaning.known_countries_funnel(_raw(spark, folder))
 
 
 def audit_clean_orders(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
@@ -178,9 +167,9 @@ def audit_clean_orders(spark: SparkSession, folder: str, out: str | None = None)
     ``name_variants_raw`` and ``name_variants_normalised``, ``value_counts`` (Parquet tables) and
     ``clean`` (the surviving rows as headered CSV).  Returns the surviving rows."""
     out = out or output_dir(spark, "audit_clean_orders", folder)
-    raw = _spread_raw(spark, folder)
+    raw = _raw(spark, folder)
     steps = cleaning.integrity_steps()
-    cleaning.stage_funnel(raw, steps, _large(spark, folder)).write.parquet(f"{out}/funnel")
+    cleaning.stage_funnel(raw, steps).write.parquet(f"{out}/funnel")
     integrity.order_conflicts(raw).write.parquet(f"{out}/order_conflicts")
     after_orders = integrity.drop_order_conflicts(raw)
     integrity.conflict_variants(after_orders, "product_id", "product_name") \
@@ -191,7 +180,7 @@ def audit_clean_orders(spark: SparkSession, folder: str, out: str | None = None)
     before_gate = cleaning.apply_steps(raw, steps[:-1])
     profiling.value_counts_lowest(before_gate, PROFILED_COLUMNS) \
         .write.parquet(f"{out}/value_counts")
-    clean = cut_lineage(cleaning.clean_integrity(raw, _large(spark, folder)))
+    clean = cut_lineage(cleaning.clean_integrity(raw))
     export_csv(clean, f"{out}/clean")
     return clean
 
@@ -446,7 +435,7 @@ def _run_stream(spark: SparkSession, folder: str, job: str, build, complete: boo
     base = f"{job_dir(spark, job, folder)}/{STREAM_LAYOUT}"
     if stateful:
         streams.use_rocksdb_state(spark)
-    df = build(streams.order_stream(spark, folder, pattern="order_lines*.parquet"))
+    df = build(streams.order_stream(spark, f"{folder}/order_lines*.parquet"))
     if complete:
         streams.run_complete(df, f"{base}/data", f"{base}/checkpoint").awaitTermination()
         return spark.read.schema(schema).parquet(streams.latest_result(spark, f"{base}/data"))
@@ -485,5 +474,4 @@ def refresh_sales_reports(spark: SparkSession, folder: str, out: str | None = No
     """Clean the export once and write the twelve sales report tables; returns one row per table."""
     from orderlens.plans.reports import refresh_sales_reports as refresh
 
-    return refresh(spark, _spread_raw(spark, folder), out or output_dir(spark, "refresh_sales_reports", folder),
-                   materialize=_large(spark, folder))
+    return refresh(spark, _raw(spark, folder), out or output_dir(spark, "refresh_sales_reports", folder))

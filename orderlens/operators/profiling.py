@@ -51,34 +51,18 @@ def value_counts_lowest(df: DataFrame, cols: Sequence[str], top: int = 10) -> Da
     the column's own order with null first.  Output: ``column_name``, ``position`` (1..top),
     ``value`` (as text), ``count``.
 
-    One scan and one shuffle: every column is grouped in one ``groupingSets`` aggregate, and each
-    column's lowest values are a distributed top-k (``TakeOrderedAndProject``) over it."""
+    One scan: every column is grouped in one ``groupingSets`` aggregate, whose groups are then
+    numbered per column.  Spark keeps only the lowest ones of each task before that shuffle."""
     cols = list(cols)
-    n = len(cols)
-    counts = (
-        df.groupingSets([[c] for c in cols], *cols)
-        .agg(F.count(F.lit(1)).alias("count"), F.grouping_id().alias("_gid"))
-    )
-    parts = []
-    for k, c in enumerate(cols):
-        gid = (1 << n) - 1 - (1 << (n - 1 - k))
-        lowest = (
-            counts.where(F.col("_gid") == gid)
-            .select(c, "count")
-            .orderBy(F.col(c).asc_nulls_first())
-            .limit(top)
-        )
-        w = Window.orderBy(F.col(c).asc_nulls_first())
-        parts.append(lowest.select(
-            F.lit(c).alias("column_name"),
-            F.row_number().over(w).cast("int").alias("position"),
-            as_text(df, c).alias("value"),
-            F.col("count").cast("long").alias("count"),
-        ))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    groups = {(1 << len(cols)) - 1 - (1 << (len(cols) - 1 - k)): c for k, c in enumerate(cols)}
+    counts = df.groupingSets([[c] for c in cols], *cols).agg(
+        F.count(F.lit(1)).alias("count"), F.grouping_id().alias("_gid"))
+    # All columns but the group's own are null, so ordering by all of them orders by that one.
+    in_order = Window.partitionBy("_gid").orderBy(*[F.col(c).asc_nulls_first() for c in cols])
+    lowest = counts.withColumn("position", F.row_number().over(in_order)).where(F.col("position") <= top)
+    name = F.coalesce(*[F.when(F.col("_gid") == g, F.lit(c)) for g, c in groups.items()])
+    value = F.coalesce(*[F.when(F.col("_gid") == g, as_text(df, c)) for g, c in groups.items()])
+    return lowest.select(name.alias("column_name"), "position", value.alias("value"), F.col("count").cast("long").alias("count"))
 
 
 def rare_values(df: DataFrame, cols: Sequence[str] = ("qty", "product_id")) -> DataFrame:

@@ -4,7 +4,7 @@ dimensions (catalogue, geography, website pool) and against the rules the data s
 genuine quantity).
 
 Lines are aggregated to one row per checked key before they meet a dimension, and dimensions
-are broadcast only after their size is counted (``broadcast_if_small``).
+are joined as Spark's size figures suggest: broadcast if small, shuffled if not.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from orderlens.functions.text import normalize_name
 from orderlens.functions.values import format_id
 from orderlens.operators.integrity import conflicts
-from orderlens.runtime import broadcast_if_small
 from orderlens.schema import MAX_GENUINE_QTY, SALES_PERIOD_END
 
 
@@ -32,7 +31,7 @@ def catalogue_keys(catalog: DataFrame) -> DataFrame:
 def orphan_product_ids(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """Product IDs naming no catalogue product (compared exactly), with their line counts."""
     counts = _lines_per(lines.where(F.col("product_id").isNotNull()), "product_id")
-    keys = broadcast_if_small(catalogue_keys(catalog).select("product_id"))
+    keys = catalogue_keys(catalog).select("product_id")
     return counts.join(keys, on="product_id", how="left_anti")
 
 
@@ -44,7 +43,7 @@ def price_catalog_mismatch(lines: DataFrame, catalog: DataFrame) -> DataFrame:
         .groupBy("product_id", F.round(F.col("price"), 2).alias("_price"))
         .agg(F.count(F.lit(1)).alias("_n"))
     )
-    joined = priced.join(broadcast_if_small(catalogue_keys(catalog)), on="product_id", how="inner")
+    joined = priced.join(catalogue_keys(catalog), on="product_id", how="inner")
     return (
         joined.groupBy("product_id")
         .agg(F.sum(F.when(F.col("_price") != F.col("_catalog_price"), F.col("_n")).otherwise(0))
@@ -68,9 +67,8 @@ def city_country_mismatch(places: DataFrame, cities: DataFrame, countries: DataF
     """Distinct (country, city) pairs whose city is not a known city of the country, with line
     counts.  Countries that map to no code are ignored; an empty city never matches."""
     pairs = _lines_per(places, "country", "city")
-    codes = broadcast_if_small(country_codes(countries))
-    known = broadcast_if_small(
-        cities.select("country_code", F.upper(F.col("city_name")).alias("city"))
+    codes = country_codes(countries)
+    known = (cities.select("country_code", F.upper(F.col("city_name")).alias("city"))
         .where(F.col("city") != "").distinct())
     mapped = pairs.join(codes, on="country", how="inner")
     matched = mapped.join(known, on=["country_code", "city"], how="left_semi").select("country", "city")
@@ -83,7 +81,7 @@ def city_country_mismatch(places: DataFrame, cities: DataFrame, countries: DataF
 def unknown_websites(places: DataFrame, websites: DataFrame) -> DataFrame:
     """Website values not in the known pool (exact comparison), with line counts."""
     counts = _lines_per(places, "ecommerce_website_name")
-    pool = broadcast_if_small(websites.select(F.col("site_name").alias("ecommerce_website_name")).distinct())
+    pool = websites.select(F.col("site_name").alias("ecommerce_website_name")).distinct()
     return counts.join(pool, on="ecommerce_website_name", how="left_anti")
 
 

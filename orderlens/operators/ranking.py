@@ -15,12 +15,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.runtime import cut_lineage
+
 
 def rank_desc(df: DataFrame, value: str, partition_by: Sequence[str] = (), name: str = "rank") -> DataFrame:
     """Add ``name``: 1 + the number of rows (in the same partition) with a greater ``value``."""
     if partition_by:
         w = Window.partitionBy(*partition_by).orderBy(F.col(value).desc())
         return df.withColumn(name, F.rank().over(w).cast("int"))
+    df = cut_lineage(df)  # read twice below
     hist = df.groupBy(value).agg(F.count(F.lit(1)).alias("_rows"))
     above = Window.orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
     ranks = hist.select(

@@ -8,6 +8,7 @@ drawn uniformly by an equi-join of ``pmod(hash, n)`` to a dense index on the dim
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.draws import draw_index, draw_uniform
 from orderlens.functions.values import format_timestamp
-from orderlens.runtime import broadcast_if_small, with_dense_index
+from orderlens.runtime import with_dense_index
 from orderlens.schema import FAILURE_REASONS, MOCK_COUNTRIES, PAYMENT_TYPES, SALES_PERIOD_END
 
 # Small word lists for invented people; any names would do.
@@ -30,10 +31,8 @@ LAST_NAMES = [
     "Ueda", "Varga", "Weber", "Xu", "Yilmaz", "Zimmer", "Adeyemi", "Brandt", "Costa", "Duval",
 ]
 
-# Multiplier of the row-number permutation behind unique transaction IDs; coprime to 9,000,000.
+# Multiplier of the row-number permutation behind unique transaction IDs; coprime to 9 and 10.
 TXN_MULTIPLIER = 7368787
-TXN_RANGE = 9_000_000
-TXN_BASE = 1_000_000
 
 
 def pick(values: Sequence, index: Column) -> Column:
@@ -49,16 +48,23 @@ def person_name(seed: int, key: Column | str) -> Column:
 
 
 def sample_dimension(df: DataFrame, dim: DataFrame, seed: int, key: str, order_by: Sequence[str],
-                     tag: str = "dimension") -> DataFrame:
+                     tag: str = "dimension", even: bool = False) -> DataFrame:
     """Give each row of ``df`` one row of ``dim``, each equally likely and chosen by a hash of
-    (seed, tag, key).  The dimension is numbered in ``order_by`` order (its size is checked) and
-    joined on ``pmod(hash, n)``."""
+    (seed, tag, key).  The dimension is numbered in ``order_by`` order and joined on that number.
+
+    With ``even``, ``key`` must count the rows: every run of as many rows as ``dim`` has then takes
+    each of its rows once, from a start drawn for the run, so shares differ by one row at most."""
     indexed, n = with_dense_index(dim, list(order_by), "_dim_idx")
     if n == 0:
         raise ValueError("cannot sample from an empty dimension")
+    drawn = draw_index(seed, tag, n, key)
+    if even:
+        run = F.call_function("div", F.col(key), F.lit(n))
+        step = next(s for s in range(n * 5 // 8 + 1, 2 * n + 2) if math.gcd(s, n) == 1)
+        drawn = (F.col(key) % n * step + F.pmod(F.xxhash64(F.lit(seed), F.lit(tag), run), F.lit(n))) % n
     return (
-        df.withColumn("_dim_idx", draw_index(seed, tag, n, key))
-        .join(broadcast_if_small(indexed), on="_dim_idx", how="inner")
+        df.withColumn("_dim_idx", drawn)
+        .join(indexed, on="_dim_idx", how="inner")
         .drop("_dim_idx")
     )
 
@@ -67,7 +73,7 @@ def restrict_geography(cities: DataFrame, countries: DataFrame,
                        allowed: Sequence[str] = MOCK_COUNTRIES) -> DataFrame:
     """Cities of the allowed countries (names compared exactly), with their country name."""
     kept = countries.where(F.col("country_name").isin(list(allowed))).select("country_code", "country_name")
-    return cities.join(broadcast_if_small(kept), on="country_code", how="inner").select(
+    return cities.join(kept, on="country_code", how="inner").select(
         "city_id", "city_name", "country_code", "population", "country_name")
 
 
@@ -101,7 +107,7 @@ def synth_orders(spark: SparkSession, n: int, products: DataFrame, seed: int) ->
     ).withColumn("customer_name", person_name(seed, "customer_id"))
     catalogue = products.select(F.col("product_id").cast("string").alias("product_id"),
                                 "product_name", "product_category", F.col("price").cast("double"))
-    out = sample_dimension(rows, catalogue, seed, "order_id", ["product_id"], tag="product")
+    out = sample_dimension(rows, catalogue, seed, "order_id", ["product_id"], tag="product", even=True)
     return out.select("order_id", "customer_id", "customer_name", "product_id", "product_name",
                       "product_category", "payment_type", "qty", "price")
 
@@ -121,14 +127,16 @@ def synth_places(spark: SparkSession, n: int, geography: DataFrame, seed: int,
 
 
 def synth_payments(spark: SparkSession, n: int, websites: DataFrame, seed: int,
-                   success_rate: float = 0.9) -> DataFrame:
-    """The payment fragment: a website from the pool, a unique transaction ID (``TXN`` and a
-    number in 1,000,000..9,999,999 from a permutation of the row number), 'Y' with probability
-    ``success_rate`` else 'N', and a failure reason only on 'N'."""
-    if n > TXN_RANGE:
-        raise ValueError(f"at most {TXN_RANGE} unique transaction IDs exist")
-    offset = (seed * 7919 + 12345) % TXN_RANGE
-    number = F.lit(TXN_BASE) + F.pmod(F.lit(TXN_MULTIPLIER) * (F.col("line_no") - 1) + F.lit(offset), F.lit(TXN_RANGE))
+                   success_rate: float = 0.9, txn_digits: int = 7) -> DataFrame:
+    """The payment fragment: a website from the pool, a transaction ID (``TXN`` and a number of
+    ``txn_digits`` digits from a permutation of the row number), 'Y' with probability
+    ``success_rate`` else 'N', and a failure reason only on 'N'.
+
+    IDs are unique as long as that many digits allow: 9,000,000 of them with 7, and 9 * 10^12
+    with 13."""
+    lowest = 10 ** (txn_digits - 1)
+    offset = (seed * 7919 + 12345) % (9 * lowest)
+    number = F.lit(lowest) + F.pmod(F.lit(TXN_MULTIPLIER) * (F.col("line_no") - 1) + F.lit(offset), F.lit(9 * lowest))
     ok = draw_uniform(seed, "success", "line_no") < F.lit(success_rate)
     rows = _rows(spark, n, "line_no").select(
         "line_no",

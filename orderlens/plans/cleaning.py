@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.text import collapse_whitespace, normalize_name, recode, strip_tabs, upper_trim
 from orderlens.operators.rules import PLACE_COLUMNS, all_present, allowed, complete_line, gate_rules, holds, passes
-from orderlens.runtime import broadcast_if_small, cut_lineage
+from orderlens.runtime import cut_lineage
 from orderlens.schema import ALLOWED_COUNTRIES, ORDER_COLUMNS
 
 
@@ -108,14 +108,13 @@ def row_wise_steps() -> list[Step]:
 
 # --- interpreters ------------------------------------------------------------------------------
 
-def apply_steps(df: DataFrame, steps: Sequence[Step], materialize: bool = False) -> DataFrame:
+def apply_steps(df: DataFrame, steps: Sequence[Step], materialize: bool = True) -> DataFrame:
     """Run a pipeline with ordinary DataFrame operations; columns keep their order.
 
     With ``materialize``, each conflict set (one row per conflicting key) is written once to the
     checkpoint folder before it is used.  A later conflict step then reads the earlier set instead
-    of deriving it again, and the set is broadcast only when its counted size is under the
-    broadcast limit; a larger set is joined with a shuffle, where adaptive execution splits
-    skewed keys.  Without it the pipeline stays lazy and adaptive execution decides alone.
+    of deriving it again.  Adaptive execution broadcasts a set that turns out small and splits the
+    skewed keys of a larger one.
     """
     columns = df.columns
     for step in steps:
@@ -134,7 +133,7 @@ def apply_steps(df: DataFrame, steps: Sequence[Step], materialize: bool = False)
                 .select(step.key)
             )
             if materialize:
-                bad = broadcast_if_small(cut_lineage(bad))
+                bad = cut_lineage(bad)
             df = df.join(bad, on=step.key, how="left_anti").select(*columns)
         else:
             raise ValueError(f"unknown step kind {step.kind!r}")
@@ -145,7 +144,7 @@ def removing_steps(steps: Sequence[Step]) -> list[Step]:
     return [s for s in steps if s.kind != "map"]
 
 
-def tag_stages(df: DataFrame, steps: Sequence[Step], materialize: bool = False) -> DataFrame:
+def tag_stages(df: DataFrame, steps: Sequence[Step], materialize: bool = True) -> DataFrame:
     """Run a pipeline without removing rows.
 
     Output: the data columns (with every ``map`` applied) plus ``_stage`` (the 1-based number of
@@ -190,7 +189,7 @@ def tag_stages(df: DataFrame, steps: Sequence[Step], materialize: bool = False)
                 .select(step.key, F.lit(True).alias("_bad"))
             )
             if materialize:
-                bad = broadcast_if_small(cut_lineage(bad))
+                bad = cut_lineage(bad)
             x = (
                 x.join(bad, on=step.key, how="left")
                 .withColumn("_stage", F.when(live & F.coalesce(F.col("_bad"), F.lit(False)), F.lit(stage))
@@ -202,14 +201,14 @@ def tag_stages(df: DataFrame, steps: Sequence[Step], materialize: bool = False)
     return x.select(*columns, "_stage", "_n", "_dups")
 
 
-def stage_funnel(df: DataFrame, steps: Sequence[Step], materialize: bool | None = None) -> DataFrame:
+def stage_funnel(df: DataFrame, steps: Sequence[Step], materialize: bool = True) -> DataFrame:
     """Rows removed and remaining after each removing step, computed in one pass over the input.
 
     Output: ``stage`` (0 = input), ``stage_name``, ``removed``, ``remaining``.  Each stage sees
     only rows that survived the stages before it.  ``materialize`` as in ``clean_orders``.
     """
     stages = removing_steps(steps)
-    tagged = tag_stages(df, steps, auto_materialize(df, materialize))
+    tagged = tag_stages(df, steps, materialize)
     sums = [F.sum(F.when(F.col("_stage") == i, F.col("_n")).otherwise(F.lit(0))).alias(f"r{i}")
             for i in range(1, len(stages) + 1)]
     totals = tagged.agg(*sums, F.sum("_n").alias("kept_or_tagged"), F.sum("_dups").alias("dups"))
@@ -233,50 +232,29 @@ def stage_funnel(df: DataFrame, steps: Sequence[Step], materialize: bool | None
 
 # --- the named pipelines -----------------------------------------------------------------------
 
-def auto_materialize(df: DataFrame, materialize: bool | None) -> bool:
-    """``materialize`` when given; otherwise true for large inputs (see ``clean_orders``)."""
-    if materialize is not None:
-        return materialize
-    if df.isStreaming:
-        return False
-    from orderlens.sources.tables import is_large
-
-    return is_large(df)
-
-
-def clean_orders(df: DataFrame, countries: Sequence[str] | None = None, materialize: bool | None = None,
+def clean_orders(df: DataFrame, countries: Sequence[str] | None = None, materialize: bool = True,
                  drop_repeats: bool = True) -> DataFrame:
     """Full clean of the order export (steps 1-11); with ``countries`` the country list is on.
     Repeated rows can remain, because names and flags are normalised after deduplication.
 
-    With ``materialize`` each conflict set is written once and counted before it is used (see
-    ``apply_steps``): the product-conflict step then reads the order conflicts instead of
-    deriving them again, and the main plan reads both, so the line table is not re-scanned and
-    re-normalised for every branch.  On 6 million lines this made a report 2.5 times faster.  On
-    a small input the extra small jobs cost more than they save, so by default (``None``) only
-    inputs that span at least as many partitions as the cluster has cores are materialised.  A
-    lazy conflict set is broadcast only when Spark's size estimate (bounded by the input files)
-    or, under adaptive execution, its measured size is under the broadcast threshold.
-
-    ``drop_repeats=False`` skips step 6, the shuffle of every full line.  Exact repeats never
-    change a distinct count, every conflict test is a distinct count, and every later filter
-    judges a row alone, so the result holds the same distinct rows, each possibly repeated.
-    Reports made only of distinct counts (orders, customers) are therefore unchanged, and
-    columns they do not use are pruned from the scan."""
+    Each conflict set is written once before it is used (see ``apply_steps``), so later steps and
+    the main plan read it instead of scanning and normalising the line table again.
+    ``materialize=False`` keeps the plan lazy.
+    """
     steps = full_clean_steps(countries, drop_repeats)
-    return apply_steps(df, steps, auto_materialize(df, materialize)).select(*ORDER_COLUMNS)
+    return apply_steps(df, steps, materialize).select(*ORDER_COLUMNS)
 
 
-def clean_orders_known_countries(df: DataFrame, materialize: bool | None = None) -> DataFrame:
+def clean_orders_known_countries(df: DataFrame, materialize: bool = True) -> DataFrame:
     """The full clean with the country list on: misspelt or unlisted countries are removed
     before the conflict checks, so they no longer take part in them."""
     return clean_orders(df, countries=ALLOWED_COUNTRIES, materialize=materialize)
 
 
-def clean_integrity(df: DataFrame, materialize: bool | None = None) -> DataFrame:
+def clean_integrity(df: DataFrame, materialize: bool = True) -> DataFrame:
     """Integrity clean of raw rows (steps 7-11): no place cleaning, completeness filter or
     deduplication."""
-    return apply_steps(df, integrity_steps(), auto_materialize(df, materialize)).select(*ORDER_COLUMNS)
+    return apply_steps(df, integrity_steps(), materialize).select(*ORDER_COLUMNS)
 
 
 def clean_locations(df: DataFrame) -> DataFrame:
@@ -291,36 +269,36 @@ def clean_basic(df: DataFrame) -> DataFrame:
 
 def clean_row_wise(df: DataFrame) -> DataFrame:
     """The per-row part of the full clean (steps 1-5, 8, 10, 11)."""
-    return apply_steps(df, row_wise_steps()).select(*ORDER_COLUMNS)
+    return apply_steps(df, row_wise_steps(), materialize=False).select(*ORDER_COLUMNS)
 
 
-def full_clean_funnel(df: DataFrame, materialize: bool | None = None) -> DataFrame:
+def full_clean_funnel(df: DataFrame, materialize: bool = True) -> DataFrame:
     """Stage funnel of the full clean: input, missing_place, incomplete_line, duplicate,
     order_conflict, blank_product_name, product_conflict, invalid."""
     return stage_funnel(df, full_clean_steps(), materialize)
 
 
-def known_countries_funnel(df: DataFrame, materialize: bool | None = None) -> DataFrame:
+def known_countries_funnel(df: DataFrame, materialize: bool = True) -> DataFrame:
     """Stage funnel of the full clean with the country list on; ``unknown_country`` is stage 2."""
     return stage_funnel(df, full_clean_steps(ALLOWED_COUNTRIES), materialize)
 
 
-def clean_until_stable(df: DataFrame, max_passes: int = 20) -> DataFrame:
+def clean_until_stable(df: DataFrame) -> DataFrame:
     """Repeat the full clean on its own output until a pass returns exactly its input rows.
 
     One pass can leave repeated rows, because product names and flags are normalised after
     deduplication.  Each pass is checkpointed, so lineage stays short however many passes run.
-    A pass that keeps the row count is compared with its input as a multiset before stopping.
+    A pass never adds rows, so the passes end.
+    One that keeps the row count is compared with its input as a multiset before stopping.
     """
     current = cut_lineage(clean_orders(df))
     size = current.count()
-    for _ in range(max_passes):
+    while True:
         nxt = cut_lineage(clean_orders(current))
         nxt_size = nxt.count()
         if nxt_size == size and nxt.exceptAll(current).isEmpty():
             return nxt
         current, size = nxt, nxt_size
-    raise RuntimeError(f"the clean did not settle within {max_passes} passes")
 
 
 # --- reference SQL (DuckDB) over a view named order_lines ---------------------------------------

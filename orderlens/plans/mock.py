@@ -30,7 +30,7 @@ def synth_dataset(spark: SparkSession, n: int, products: DataFrame, cities: Data
     orders = faults.corrupt_order_cells(orders, order_rate, seed)
     places = faults.corrupt_places(synth.synth_places(spark, n, geography, seed + 1), countries,
                                    place_rate, seed + 1)
-    payments = faults.corrupt_payment_cells(synth.synth_payments(spark, n, websites, seed + 2),
+    payments = faults.corrupt_payment_cells(synth.synth_payments(spark, n, websites, seed + 2, txn_digits=13),
                                             payment_rate, seed + 2)
     merged = zip_columns([orders.select("line_no", "order_id", "customer_id", "customer_name", "product_id",
                                         "product_name", "product_category", "payment_type", "qty", "price"),

@@ -1,4 +1,4 @@
-"""Session-level helpers: where jobs keep checkpoints and outputs, and size-checked broadcasts.
+"""Session-level helpers: where jobs keep checkpoints and outputs, and how Python functions reach the executors.
 
 Checkpoints go to the shared folder named by ``spark.checkpoint.dir``.  When the setting is
 absent and Spark runs in local mode (tests, a laptop), a fresh temporary folder is used; on a
@@ -21,9 +21,6 @@ from pyspark.sql import functions as F
 # Output root for job sinks; defaults to a folder beside the checkpoints.
 OUTPUT_DIR_CONF = "spark.orderlens.output.dir"
 
-# Largest dimension (in rows) that jobs broadcast to every task.
-BROADCAST_ROW_LIMIT = 1_000_000
-
 
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
@@ -95,29 +92,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it: a dimension above ``limit`` rows is
-    joined with a shuffle instead."""
-    return F.broadcast(df) if df.count() <= limit else df
-
-
 def with_dense_index(df: DataFrame, order_by: list[str], name: str = "idx") -> tuple[DataFrame, int]:
     """Number the rows of a dimension 0..n-1 in ``order_by`` order and return (df, n).
 
-    Used to draw a uniformly random dimension row by an equi-join on ``pmod(hash, n)``.  The
-    row count is checked first: up to the broadcast limit one ordered window numbers the rows;
-    a larger dimension is numbered by a distributed sort with per-partition offsets, so no task
-    holds the whole table."""
-    from pyspark.sql import Window
-
-    n = df.count()
-    if n > BROADCAST_ROW_LIMIT:
-        from orderlens.operators.combine import positions
+    Used to draw a uniformly random dimension row by an equi-join on ``pmod(hash, n)``.  A
+    distributed sort with per-partition offsets numbers the rows, so no task holds the table."""
+    from orderlens.operators.combine import positions
 
-        numbered = positions(df, [F.col(c) for c in order_by], "_position")
-        return numbered.withColumn(name, F.col("_position") - 1).drop("_position"), n
-    w = Window.orderBy(*order_by)
-    return df.withColumn(name, (F.row_number().over(w) - 1).cast("long")), n
+    numbered = positions(df, [F.col(c) for c in order_by], "_position")
+    indexed = numbered.withColumn(name, F.col("_position") - 1).drop("_position")
+    return indexed, indexed.count()
 
 
 _shipped: set[str] = set()

@@ -30,8 +30,9 @@ _LOSSLESS = {
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
-    """Read a headered CSV; with ``schema`` no inference scan is made."""
-    reader = spark.read.option("header", "true")
+    """Read a headered CSV as ``write_csv`` writes it, with quotes, commas and line breaks inside
+    values; with ``schema`` no inference scan is made."""
+    reader = spark.read.options(**_LOSSLESS).option("multiLine", "true")
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     return reader.csv(path)
 

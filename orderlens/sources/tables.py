@@ -17,21 +17,6 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def is_large(df: DataFrame) -> bool:
-    """True when a scan already yields at least as many partitions as the cluster has cores."""
-    return df.rdd.getNumPartitions() >= df.sparkSession.sparkContext.defaultParallelism
-
-
-def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores (a small file with
-    one row group is read by one task) over ``partitions`` tasks, default the session's
-    parallelism.  Worth it before plans that read the table in several branches, such as the
-    full clean.  A large input already scans as many splits and is returned unchanged, so no
-    shuffle is added at scale."""
-    target = partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
-
-
 def conform_order_schema(df: DataFrame) -> DataFrame:
     """Select the 16 order columns in canonical order, cast to the fixed schema."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ORDER_SCHEMA.fields])

@@ -1,7 +1,7 @@
 """Streaming versions of the per-row clean, exact deduplication and two running reports.
 
-Sources are folders into which order files arrive (Parquet by default); a file name pattern
-selects the order files of a folder that holds other tables too.  Every query records its
+Sources are folders into which order files arrive (Parquet by default); a path pattern selects
+the order files of a folder that holds other tables too.  Every query records its
 progress in a checkpoint folder, so a restart resumes where the last committed micro-batch
 ended: the Parquet sink is exactly-once through its commit log, and report sinks write their
 whole (small) result to a new folder per batch, so a replayed batch only adds a newer folder.
@@ -34,13 +34,11 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     spark.conf.set(STATE_STORE_CONF, ROCKSDB_PROVIDER)
 
 
-def order_stream(spark: SparkSession, source: str, pattern: str | None = None,
+def order_stream(spark: SparkSession, source: str,
                  file_format: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Order lines arriving as files in the folder ``source`` (optionally only files whose
-    names match ``pattern``), with the fixed 16-column schema."""
+    """Order lines arriving as files, with the fixed 16-column schema.  ``source`` is a folder or a
+    pattern of files and folders; part files of a table written as a folder are found too."""
     reader = spark.readStream.schema(ORDER_SCHEMA).format(file_format)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.load(source)

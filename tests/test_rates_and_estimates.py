@@ -44,7 +44,7 @@ def test_synth_shares(spark, small):
     orders = _orders(spark, small)
     fair = N / read_table(spark, small, "product_catalog").count()
     per = orders.groupBy("product_id").count()
-    assert per.where(F.abs(F.col("count") - fair) > 0.25 * fair).count() == 0 or fair < 100
+    assert per.where(F.abs(F.col("count") - fair) > 0.25 * fair).count() == 0
 
 
 def test_inject_rates(spark, small):

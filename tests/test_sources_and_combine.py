@@ -100,12 +100,8 @@ def test_time_text_does_not_depend_on_the_session_zone(spark):
                    ("2016-01-01 00:00:05", "2016-01-02 00:00:05"), (None, None)]
 
 
-def test_spread_and_large_input_decisions(spark):
-    from orderlens.sources.tables import is_large, spread
-
-    cores = spark.sparkContext.defaultParallelism
-    small = spark.range(100).coalesce(1)
-    wide = spark.range(100).repartition(cores * 2)
-    assert not is_large(small) and is_large(wide)
-    assert spread(small).rdd.getNumPartitions() == cores
-    assert spread(wide) is wide
+def test_csv_keeps_quotes_commas_and_line_breaks(spark, scratch):
+    rows = [('say "hi", ok', 1), ("two\nlines", 2), (" padded ", 3)]  # made up for the test
+    df = spark.createDataFrame(rows, "note string, n int")
+    write_csv(df, f"{scratch}/notes")
+    assert sorted(map(tuple, read_csv(spark, f"{scratch}/notes", df.schema).collect())) == sorted(rows)

@@ -7,6 +7,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from orderlens import jobs
 from orderlens.plans.cleaning import clean_row_wise
 from orderlens.sources.tables import read_order_lines
 from orderlens.streaming import orders as streams
@@ -50,3 +51,13 @@ def test_dedup_and_hourly_streams_match_batch(spark, odd, scratch):
             .groupBy(streams.hour_start().alias("hour_start"))
             .agg(F.count_distinct("order_id").alias("orders")))
     assert hourly.exceptAll(want).isEmpty() and want.exceptAll(hourly).isEmpty()
+
+
+def test_stream_job_reads_a_table_of_part_files_and_later_parts(spark, odd, scratch):
+    raw = read_order_lines(spark, odd)
+    for part in (0, 1):
+        _arrive(raw, f"{scratch}/order_lines.parquet", part)
+    jobs.stream_clean_rows(spark, scratch)
+    _arrive(raw, f"{scratch}/order_lines.parquet", 2)
+    got, want = jobs.stream_clean_rows(spark, scratch), clean_row_wise(raw)
+    assert got.count() == want.count() and got.exceptAll(want).isEmpty()
