@@ -90,25 +90,29 @@ class Lattice:
                        if not (vocabulary.is_control(i) or vocabulary.is_unknown(i) or vocabulary.is_byte(i))}
         self.bytes = {int(vocabulary.id_to_piece(i)[1:-1], 16): share[i] for i in range(size) if vocabulary.is_byte(i)}
         self.longest = max(map(len, self.pieces))
+        # Every beginning of a piece, with the piece's probability or 0.
+        self.starts = {p[:n]: 0.0 for p in self.pieces for n in range(1, len(p))} | self.pieces
+        self.spelled: FragmentCache | None = None
         self.end = math.log10((documents + SMOOTHING) / total)
 
     def word(self, word: str) -> float:
         """The log10 probability of a word.  Long words keep their recursion in range by a scale."""
-        text, get = "▁" + word, self.pieces.get
-        reached, scale = [1.0], 0.0
-        for end in range(1, len(text) + 1):
-            total = 0.0
-            for start in range(max(0, end - self.longest), end):
+        text, get = "▁" + word, self.starts.get
+        reached, scale = [1.0] + [0.0] * len(text), 0.0
+        for start, before in enumerate(reached):
+            if start == len(text):
+                break
+            if 0.0 < before < _TINY:
+                last = min(len(text), start + self.longest) + 1
+                reached[start:last] = [x / _TINY for x in reached[start:last]]
+                before, scale = before / _TINY, scale + _LOG_TINY
+            for end in range(start + 1, len(text) + 1):
                 p = get(text[start:end])
-                if p is not None:
-                    total += reached[start] * p
-            if text[end - 1] not in self.pieces:  # spelled by its bytes
-                total += reached[end - 1] * math.prod(self.bytes[b] for b in text[end - 1].encode("utf-8", "replace"))
-            reached.append(total)
-            if total < _TINY:
-                first = max(0, end + 1 - self.longest)
-                reached[first:] = [x / _TINY for x in reached[first:]]
-                scale += _LOG_TINY
+                if p is None:  # no piece begins like this
+                    break
+                reached[end] += before * p
+            if text[start] not in self.pieces:  # spelled by its bytes
+                reached[start + 1] += before * math.prod(self.bytes[b] for b in text[start].encode("utf-8", "replace"))
         return math.log10(reached[-1]) + scale
 
 
@@ -132,7 +136,8 @@ def score_texts(docs: DataFrame, training: Column, path: str, common: int = COMM
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, lattice = shared.value
-        spelled = FragmentCache(lambda words: [lattice.word(w.decode("utf-8", "replace")) for w in words])
+        spelled = lattice.spelled = lattice.spelled or FragmentCache(  # kept for the worker's later tasks
+            lambda words: [lattice.word(w.decode("utf-8", "replace")) for w in words])
         for batch in batches:
             rows = []
             for text in batch.column("text"):

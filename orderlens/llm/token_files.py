@@ -53,8 +53,11 @@ def _encoder(path: str):
         for m in plain:
             if m and m[2] not in marks and len(marks) < 10_000:
                 marks[m[2]] = pack([m[2]])[0]
-            made.append(array("I", [t.id for t in model.tokenize(space + m[1])]).tobytes()
-                        + (marks[m[2]] if m[2] in marks else pack([m[2]])[0]) if m else next(others))
+            if m:
+                word = later.known.get(m[1]) or array("I", [t.id for t in model.tokenize(space + m[1])]).tobytes()
+                made.append(word + (marks[m[2]] if m[2] in marks else pack([m[2]])[0]))
+            else:
+                made.append(next(others))
         return made
 
     first, later = FragmentCache(pack), FragmentCache(after_space)
