@@ -11,7 +11,6 @@ they are few, and the node branches further if they are many.  Full shingle sets
 from __future__ import annotations
 
 import hashlib
-from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -143,23 +142,28 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _compare_all(nodes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The similar pairs of different components in each of some small nodes.  Python reads one node
-    at a time and returns only the links it finds."""
+    """Compare the documents of different components in each of some small nodes.  Python reads one
+    node at a time and returns a link only where it joins groups that no earlier link of the node
+    has joined, so a node gives fewer links than it has documents."""
     def run(rows: pa.Table) -> pa.Table:
-        docs, component = rows["doc"].to_pylist(), rows["component"].to_pylist()
+        docs = rows["doc"].to_pylist()
         shingles = [np.asarray(x.values) for x in rows["shingles"]]
-        owner = np.repeat(np.arange(len(docs)), [len(x) for x in shingles])
+        component = np.unique(rows["component"].to_numpy(), return_inverse=True)[1]
+        sizes = np.array([len(x) for x in shingles])
+        owner = np.repeat(np.arange(len(docs)), sizes)
         order = np.argsort(values := np.concatenate(shingles), kind="stable")
         values, owner = values[order], owner[order]
-        found = []
-        largest = Counter(component).most_common(1)[0][0]
-        for i, mine in enumerate(shingles):
-            if component[i] == largest:
-                continue  # every pair to compare has a document of another component
+        found, joined = [], component.copy()
+        largest = np.bincount(component).argmax()
+        for i in np.flatnonzero(component != largest):  # one of them is in every pair to compare
+            mine = shingles[i]
             held = mine[np.minimum(np.searchsorted(mine, values), len(mine) - 1)] == values
             common = np.bincount(owner[held], minlength=len(docs))
-            found += [(docs[i], docs[j]) for j in range(len(docs)) if component[i] != component[j]
-                      and 100 * common[j] >= percent * (len(mine) + len(shingles[j]) - common[j])]
+            close = 100 * common >= percent * (len(mine) + sizes - common)
+            for group in np.unique(joined[close]):
+                if group != joined[i]:
+                    found.append((docs[i], docs[np.flatnonzero(close & (joined == group))[0]]))
+                    joined[joined == group] = joined[i]
         a, b = zip(*found) if found else ((), ())
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
