@@ -81,10 +81,10 @@ def fragment_splitter(path: str) -> Callable[[str], list[str]]:
 
 
 class FragmentCache:
-    """Encodings of fragments, made by ``encode`` for those not met before."""
+    """Encodings of fragments, made by ``encode`` for those not met before; at most ``room`` are kept."""
 
-    def __init__(self, encode: Callable[[list[str]], list]):
-        self.encode, self.known = encode, {}
+    def __init__(self, encode: Callable[[list[str]], list], room: int = REMEMBERED):
+        self.encode, self.room, self.known = encode, room, {}
 
     def look_up(self, fragments: list[str]) -> list:
         """The encoding of every fragment, in order."""
@@ -94,7 +94,7 @@ class FragmentCache:
             missing = list({f for f, x in zip(fragments, found) if x is None})
             new = dict(zip(missing, self.encode(missing)))
             found = [new[f] if x is None else x for f, x in zip(fragments, found)]
-            if len(self.known) + len(new) > REMEMBERED:
+            if len(self.known) + len(new) > self.room:
                 self.known.clear()
             self.known.update((f, x) for f, x in new.items() if len(f) <= LONGEST_REMEMBERED)
         return found

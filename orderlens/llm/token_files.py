@@ -14,6 +14,7 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,8 @@ from orderlens.llm.wavelet import WaveletMatrix
 from orderlens.runtime import cut_lineage, map_arrow
 
 SHARD_TOKENS = 4_000_000
+# Encoded words kept per Python worker, about 200 bytes each.
+REMEMBERED = 1_000_000
 
 
 @lru_cache(maxsize=2)
@@ -35,32 +38,25 @@ def _encoder(path: str):
 
     A byte-level tokenizer joins a space only to what follows it, so a text can be cut before every
     single space.  A space after other white space may belong to it; such texts are encoded whole.
-    A word of plain letters is a unit to the tokenizer as it stands, so it goes straight to the
-    tokenizer's model, without the search for units."""
+    Parts not met before are encoded in one go and told apart by the spaces that begin them."""
     tokenizer = load(path)
-    model, space = tokenizer.model, next(c for c, b in byte_symbols().items() if b == 32)
+    space = next(c for c, b in byte_symbols().items() if b == 32)
+    vocabulary = tokenizer.get_vocab()
+    opens = np.zeros(max(vocabulary.values()) + 1, bool)
+    opens[[i for token, i in vocabulary.items() if token.startswith(space)]] = True
     in_run = re.compile(r"\s ").search
-    letters_first = re.compile(r"([A-Za-z]+)([.,:;!?*#%&$|]*)").fullmatch
-    marks: dict[str, bytes] = {"": b""}
 
     def pack(texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def after_space(parts: list[str]) -> list[bytes]:
-        plain = [letters_first(p) for p in parts]
-        others = iter(pack([" " + p for p, m in zip(parts, plain) if not m]))
-        made = []
-        for m in plain:
-            if m and m[2] not in marks and len(marks) < 10_000:
-                marks[m[2]] = pack([m[2]])[0]
-            if m:
-                word = later.known.get(m[1]) or array("I", [t.id for t in model.tokenize(space + m[1])]).tobytes()
-                made.append(word + (marks[m[2]] if m[2] in marks else pack([m[2]])[0]))
-            else:
-                made.append(next(others))
-        return made
-
-    first, later = FragmentCache(pack), FragmentCache(after_space)
+        raw = pack(["".join([" " + p for p in parts])])[0]
+        at = (np.flatnonzero(opens[np.frombuffer(raw, np.uint32)]) * 4).tolist()
+        if len(at) != len(parts):  # such as a part of white space only
+            return pack([" " + p for p in parts])
+        return [raw[a:b] for a, b in pairwise([*at, len(raw)])]
+
+    first, later = FragmentCache(pack), FragmentCache(after_space, REMEMBERED)
 
     def encode(text: str) -> bytes:
         if in_run(text):
