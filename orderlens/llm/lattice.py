@@ -26,6 +26,8 @@ from orderlens.runtime import cut_lineage, map_arrow
 COMMON_WORDS = 100_000
 # Distinct words a task counts before it hands them on.
 COUNTED_AT_ONCE = 300_000
+# Words whose lattice score a Python worker keeps, about 200 bytes each.
+REMEMBERED = 1_000_000
 SMOOTHING = 0.1
 _TINY, _LOG_TINY = 1e-200, -200.0
 
@@ -90,29 +92,39 @@ class Lattice:
                        if not (vocabulary.is_control(i) or vocabulary.is_unknown(i) or vocabulary.is_byte(i))}
         self.bytes = {int(vocabulary.id_to_piece(i)[1:-1], 16): share[i] for i in range(size) if vocabulary.is_byte(i)}
         self.longest = max(map(len, self.pieces))
-        # Every beginning of a piece, with the piece's probability or 0.
-        self.starts = {p[:n]: 0.0 for p in self.pieces for n in range(1, len(p))} | self.pieces
+        # The pieces letter by letter: each letter leads to the probability of the piece that ends
+        # there (or 0) and to the letters that may follow.
+        self.letters: dict[str, list] = {}
+        for piece, p in self.pieces.items():
+            node = self.letters
+            for letter in piece[:-1]:
+                node = node.setdefault(letter, [0.0, {}])[1]
+            node.setdefault(piece[-1], [0.0, {}])[0] = p
         self.spelled: FragmentCache | None = None
         self.end = math.log10((documents + SMOOTHING) / total)
 
     def word(self, word: str) -> float:
         """The log10 probability of a word.  Long words keep their recursion in range by a scale."""
-        text, get = "▁" + word, self.starts.get
-        reached, scale = [1.0] + [0.0] * len(text), 0.0
-        for start, before in enumerate(reached):
-            if start == len(text):
-                break
+        text, letters = "▁" + word, self.letters
+        size = len(text)
+        reached, scale = [1.0] + [0.0] * size, 0.0
+        for start, letter in enumerate(text):
+            before = reached[start]
             if 0.0 < before < _TINY:
-                last = min(len(text), start + self.longest) + 1
+                last = min(size, start + self.longest) + 1
                 reached[start:last] = [x / _TINY for x in reached[start:last]]
                 before, scale = before / _TINY, scale + _LOG_TINY
-            for end in range(start + 1, len(text) + 1):
-                p = get(text[start:end])
-                if p is None:  # no piece begins like this
+            found, end = letters.get(letter), start + 1
+            if not found or not found[0]:  # spelled by its bytes
+                reached[end] += before * math.prod([self.bytes[b] for b in letter.encode("utf-8", "replace")])
+            while found:
+                p, following = found
+                if p:
+                    reached[end] += before * p
+                if end == size:
                     break
-                reached[end] += before * p
-            if text[start] not in self.pieces:  # spelled by its bytes
-                reached[start + 1] += before * math.prod(self.bytes[b] for b in text[start].encode("utf-8", "replace"))
+                found = following.get(text[end])
+                end += 1
         return math.log10(reached[-1]) + scale
 
 
@@ -137,7 +149,7 @@ def score_texts(docs: DataFrame, training: Column, path: str, common: int = COMM
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, lattice = shared.value
         spelled = lattice.spelled = lattice.spelled or FragmentCache(  # kept for the worker's later tasks
-            lambda words: [lattice.word(w.decode("utf-8", "replace")) for w in words])
+            lambda words: [lattice.word(w.decode("utf-8", "replace")) for w in words], REMEMBERED)
         for batch in batches:
             rows = []
             for text in batch.column("text"):
