@@ -7,7 +7,6 @@ from orderlens.functions.text import (
     nullify_tokens,
     recode,
     strip_tabs,
-    trim_spaces,
     upper_trim,
     unwrap_list_text,
 )
@@ -16,7 +15,6 @@ from orderlens.functions.values import (
     format_price,
     format_timestamp,
     parse_timestamp,
-    round_price,
     shift_days,
     site_name,
 )
@@ -29,14 +27,12 @@ __all__ = [
     "nullify_tokens",
     "recode",
     "strip_tabs",
-    "trim_spaces",
     "upper_trim",
     "unwrap_list_text",
     "format_id",
     "format_price",
     "format_timestamp",
     "parse_timestamp",
-    "round_price",
     "shift_days",
     "site_name",
     "draw_index",

@@ -20,11 +20,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def trim_spaces(c: Column | str) -> Column:
-    """Strip U+0020 spaces from both ends; other whitespace is kept."""
-    return F.trim(_col(c))
-
-
 def upper_trim(c: Column | str) -> Column:
     """Strip spaces from both ends and upper-case (country and city)."""
     return F.upper(F.trim(_col(c)))

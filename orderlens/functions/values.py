@@ -40,11 +40,6 @@ def shift_days(c: Column | str, days: int = 10950) -> Column:
     return F.timestamp_add("DAY", F.lit(days), _col(c))
 
 
-def round_price(c: Column | str) -> Column:
-    """Round a price to cents."""
-    return F.round(_col(c), 2)
-
-
 def format_price(c: Column | str) -> Column:
     """A price as text with exactly two decimals and no grouping, e.g. ``1898.81``."""
     c = _col(c)

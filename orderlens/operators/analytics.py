@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.operators.ranking import rank_desc
+from orderlens.runtime import cut_lineage
 
 MONEY = "decimal(24,4)"
 
@@ -78,9 +79,8 @@ def product_trend(df: DataFrame, by: Sequence[str] = (), paid_only: bool = True)
     to its last month with sales; months without sales count as 0.  ``units_change`` and
     ``revenue_change`` are the differences from the month before (null in the first month).
 
-    The month grid is generated per product with ``sequence`` and ``explode`` (bounded by the
-    product's span of months), so no product's lines meet in one task; the change is a ``lag``
-    over that grid, whose partitions are months of one product.
+    Each monthly row also fills the empty months up to the product's next one, so the lines are read
+    once and no product's lines meet in one task.
     """
     keys = [*by, "product_id"]
     monthly = (
@@ -89,17 +89,16 @@ def product_trend(df: DataFrame, by: Sequence[str] = (), paid_only: bool = True)
         .groupBy(*keys, "month")
         .agg(F.sum(line_revenue()).alias("revenue"), F.sum("qty").cast("long").alias("units"))
     )
-    grid = (
-        monthly.groupBy(*keys)
-        .agg(F.min("month").alias("_first"), F.max("month").alias("_last"))
-        .select(*keys, F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH"))).alias("month"))
-    )
-    filled = grid.join(monthly, on=[*keys, "month"], how="left").select(
-        *keys, "month",
-        F.coalesce("units", F.lit(0).cast("long")).alias("units"),
-        F.coalesce("revenue", F.lit(0).cast(MONEY)).alias("revenue"),
-    )
     w = Window.partitionBy(*keys).orderBy("month")
+    last_empty = F.lead("month").over(w) - F.expr("INTERVAL 1 MONTH")
+    months = F.sequence("month", F.coalesce(last_empty, "month"), F.expr("INTERVAL 1 MONTH"))
+    sold = F.col("_gap") == 0
+    filled = monthly.withColumn("_months", months).select(
+        *keys, "units", "revenue", F.posexplode("_months").alias("_gap", "_month")).select(
+        *keys, F.col("_month").alias("month"),
+        F.when(sold, F.col("units")).otherwise(0).alias("units"),
+        F.when(sold, F.col("revenue")).otherwise(F.lit(0).cast(MONEY)).alias("revenue"),
+    )
     return filled.select(
         *keys, "month", "units",
         F.col("revenue").cast("double").alias("revenue"),
@@ -207,11 +206,11 @@ def peak_weekdays_by_country(df: DataFrame) -> DataFrame:
 def active_customers_by_country_month(df: DataFrame) -> DataFrame:
     """Distinct customers, orders and first-time customers per country and calendar month.
 
-    A customer is new in the month of their earliest row anywhere (any country).  Rows are first
-    reduced to distinct (customer, country, month) triples, so the per-customer minimum runs over
-    at most countries x months rows for even the largest account.
+    A customer is new in the month of their earliest row anywhere (any country).  The lines are
+    reduced once to distinct (country, month, customer, order) rows, which both counts read; the
+    per-customer minimum runs over at most countries x months rows for even the largest account.
     """
-    rows = df.withColumn("month", month_start())
+    rows = cut_lineage(df.select("country", month_start().alias("month"), "customer_id", "order_id").distinct())
     orders = rows.groupBy("country", "month").agg(F.count_distinct("order_id").alias("transactions"))
     seen = rows.where(F.col("customer_id").isNotNull()).select("customer_id", "country", "month").distinct()
     first = Window.partitionBy("customer_id")

@@ -50,11 +50,6 @@ def number_rows_in_file_order(df: DataFrame, name: str = "line_no") -> DataFrame
     return numbered.select(name, *df.columns)
 
 
-def append_rows(valid: DataFrame, rogue: DataFrame) -> DataFrame:
-    """All rows of both tables, duplicates kept; columns matched by name."""
-    return valid.unionByName(rogue)
-
-
 def positions(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
     """Number rows 1..N in ``order`` without a global window.
 

@@ -12,10 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def drop_duplicates(df: DataFrame) -> DataFrame:
-    """Keep one copy of rows equal in every column (nulls compare equal)."""
-    return df.dropDuplicates()
+from orderlens.runtime import cut_lineage
 
 
 def conflicts(df: DataFrame, key: str, value: str, name: str = "values") -> DataFrame:
@@ -49,22 +46,15 @@ def drop_order_conflicts(df: DataFrame) -> DataFrame:
     return drop_conflicts(df, "order_id", "payment_txn_id")
 
 
-def drop_product_conflicts(df: DataFrame) -> DataFrame:
-    return drop_conflicts(df, "product_id", "product_name")
-
-
 def conflict_variants(df: DataFrame, key: str, value: str, name: str = "lines") -> DataFrame:
     """For each non-null key with several non-null values: every value (null included) and the
     number of rows holding it.
 
-    Rows are first counted per (key, value) with map-side combining; the conflict test then runs
-    on that much smaller table and is applied by a semi join.
+    Rows are counted once per (key, value) with map-side combining and written; the conflict test and
+    the semi join that applies it both read that much smaller table.
     """
-    counts = (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key, value)
-        .agg(F.count(F.lit(1)).alias(name))
-    )
+    counts = cut_lineage(
+        df.where(F.col(key).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias(name)))
     bad = (
         counts.where(F.col(value).isNotNull())
         .groupBy(key)

@@ -19,10 +19,6 @@ from orderlens.functions.values import format_price, format_timestamp
 from orderlens.schema import PLACEHOLDERS
 
 
-def row_count(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("rows"))
-
-
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table: ``table_name`` and ``rows``.  Parquet row counts come from file
     footers, so this does not read the data."""
@@ -79,20 +75,6 @@ def rare_values(df: DataFrame, cols: Sequence[str] = ("qty", "product_id")) -> D
     return out
 
 
-def sort_by_rarity(df: DataFrame, value: str = "value", count: str = "count") -> DataFrame:
-    """Rarest values first; ties by value."""
-    return df.orderBy(F.col(count).asc(), F.col(value).asc_nulls_first())
-
-
-def sort_by_value(df: DataFrame, col: str) -> DataFrame:
-    return df.orderBy(F.col(col).asc_nulls_first())
-
-
-def top_n(df: DataFrame, order: Sequence[Column], n: int) -> DataFrame:
-    """The first ``n`` rows in ``order``; planned as a distributed top-k."""
-    return df.orderBy(*order).limit(n)
-
-
 def distinct_values(df: DataFrame, col: str) -> DataFrame:
     return df.select(col).distinct()
 

@@ -69,12 +69,13 @@ def city_country_mismatch(places: DataFrame, cities: DataFrame, countries: DataF
     pairs = _lines_per(places, "country", "city")
     codes = country_codes(countries)
     known = (cities.select("country_code", F.upper(F.col("city_name")).alias("city"))
-        .where(F.col("city") != "").distinct())
-    mapped = pairs.join(codes, on="country", how="inner")
-    matched = mapped.join(known, on=["country_code", "city"], how="left_semi").select("country", "city")
+        .where(F.col("city") != "").distinct().withColumn("_known", F.lit(1)))
+    # A country may have several codes; the city must be unknown under all of them.
     return (
-        mapped.select("country", "city", "lines").distinct()
-        .join(matched.distinct(), on=["country", "city"], how="left_anti")
+        pairs.join(codes, on="country", how="inner")
+        .join(known, on=["country_code", "city"], how="left")
+        .groupBy("country", "city", "lines").agg(F.count("_known").alias("_matches"))
+        .where("_matches = 0").drop("_matches")
     )
 
 

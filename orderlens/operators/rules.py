@@ -38,55 +38,19 @@ def _and(preds: Sequence[Column]) -> Column:
     return out
 
 
-def drop_missing(df: DataFrame, cols: Sequence[str] = PLACE_COLUMNS) -> DataFrame:
-    """Drop a row when any of ``cols`` is null."""
-    return df.na.drop("any", subset=list(cols))
-
-
 def complete_line() -> Column:
     """An order time, a product ID and a positive quantity."""
     return F.col("datetime").isNotNull() & F.col("product_id").isNotNull() & (F.col("qty") > 0)
 
 
-def keep_complete_lines(df: DataFrame) -> DataFrame:
-    return df.where(holds(complete_line()))
-
-
 def allowed(col: str = "country", values: Sequence[str] = ALLOWED_COUNTRIES) -> Column:
     return F.col(col).isin(list(values))
 
 
-def keep_allowed(df: DataFrame, col: str = "country", values: Sequence[str] = ALLOWED_COUNTRIES) -> DataFrame:
-    """Keep rows whose ``col`` is exactly one of ``values``."""
-    return df.where(holds(allowed(col, values)))
-
-
 def not_blank(col: str = "product_name") -> Column:
     return F.length(F.trim(F.col(col))) > 0
 
 
-def drop_blank(df: DataFrame, col: str = "product_name") -> DataFrame:
-    """Drop rows whose ``col`` is null or only spaces."""
-    return df.where(holds(not_blank(col)))
-
-
-def valid_ids() -> Column:
-    return F.col("order_id").rlike(ORDER_ID_PATTERN) & F.col("product_id").rlike(PRODUCT_ID_PATTERN)
-
-
-def keep_valid_ids(df: DataFrame) -> DataFrame:
-    """Order and product IDs must be a prefix and a positive integer with no leading zero."""
-    return df.where(holds(valid_ids()))
-
-
-def keep_positive(df: DataFrame, cols: Sequence[str] = ("qty", "price")) -> DataFrame:
-    return df.where(holds(_and([F.col(c) > 0 for c in cols])))
-
-
-def keep_valid_flag(df: DataFrame, col: str = "payment_txn_success") -> DataFrame:
-    return df.where(holds(F.col(col).isin(VALID_FLAGS)))
-
-
 def gate_rules(flags: Sequence[str] = VALID_FLAGS) -> list[tuple[str, Column]]:
     """The final validity gate as named rules, in the order a row is judged."""
     return [
@@ -104,11 +68,6 @@ def passes(rules: Sequence[tuple[str, Column]]) -> Column:
     return _and([holds(rule) for _, rule in rules])
 
 
-def validate(df: DataFrame, extra: Sequence[tuple[str, Column]] = ()) -> DataFrame:
-    """Keep rows that pass every gate rule, plus any ``extra`` named predicates."""
-    return df.where(passes(gate_rules() + list(extra)))
-
-
 def first_failed_rule(rules: Sequence[tuple[str, Column]]) -> Column:
     """Name of the first rule a row breaks, or null when it passes them all."""
     out = None
