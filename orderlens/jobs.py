@@ -72,7 +72,8 @@ def clean_orders_known_countries(spark: SparkSession, folder: str, out: str | No
 
 def clean_csv_export(spark: SparkSession, path: str) -> DataFrame:
     """The full clean of an export that arrives as a headered CSV file or folder with the columns of
-    ``order_lines``.  Quoted commas, quotes and line breaks in values are read as they were written."""
+    ``order_lines``.  Quoted commas, quotes and line breaks in values are read as they were written;
+    empty text is read as null."""
     return cleaning.clean_orders(cut_lineage(read_export_csv(spark, path, ORDER_SCHEMA)))
 
 
