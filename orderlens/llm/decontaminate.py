@@ -5,6 +5,12 @@ stays as a random function of that word and the step says.  Two windows that dif
 soon read the same words at the same steps again.  So a few sampled steps serve as a hash key.  A
 key is made at every word of every text and at every word of every item, with several walks;
 a shared key proposes the item-sized window there, and its exact edit distance decides.
+
+Short items have few walks that end inside them, so they also get a key for any four of five words in
+a row.  If at most a fifth of an item's words were changed, added or removed, some five words in a
+row have at most one of these edits, and that key is shared.
+
+In scripts written without spaces, every character counts as a word.
 """
 
 from __future__ import annotations
@@ -24,6 +30,11 @@ from orderlens.runtime import map_arrow
 WALKS = 3
 STEPS = 10
 SAMPLED = 4  # steps in a key
+# Items of fewer words also get keys of four of five words in a row; longer ones have walks enough.
+SHORT_WORDS = 20
+_PICKS = [(0, 1, 2, 3), (0, 1, 2, 4), (0, 1, 3, 4), (0, 2, 3, 4)]
+# Quotes or brackets around an item change its first and last word: of five words, these are left.
+_MIDDLE = (0, 1, 2)
 # Words an item needs at least: shorter ones occur by chance.
 MIN_WORDS = 5
 # Edits allowed, as a share of the item's characters.
@@ -51,6 +62,18 @@ def walk_keys(words: np.ndarray, walk: int) -> tuple[np.ndarray, np.ndarray, np.
     return mix(key), last, held
 
 
+def picked_keys(words: np.ndarray, picks: tuple[int, ...]) -> np.ndarray:
+    """For every word, a key of the words that many places after it."""
+    at, key = np.arange(len(words)), np.zeros(len(words), np.uint64)
+    for step in picks:
+        key = (key ^ words.take(at + step, mode="clip")) * np.uint64(0x9E3779B97F4A7C15)
+    return mix(key)
+
+
+def count_words(text: str) -> int:
+    return sum(len(p.hashes) for p in word_pieces(pa.array([text], pa.string()), split_unspaced=True))
+
+
 def normal_form(text: str) -> str:
     return b" ".join(text.encode("utf-8", "replace").lower().split()).decode()
 
@@ -76,56 +99,76 @@ def best_match(item: str, text: str) -> tuple[int, int]:
     return best
 
 
+@dataclass
+class KeyTable:
+    """Keys, sorted, with the item and the word that each starts at."""
+
+    keys: np.ndarray
+    places: np.ndarray
+    seen: np.ndarray  # which low bits occur, to pass over most words quickly
+
+    @classmethod
+    def build(cls, keys: np.ndarray, item: np.ndarray, offset: np.ndarray) -> KeyTable:
+        order = np.argsort(keys, kind="stable")
+        seen = np.zeros(1 << _FILTER_BITS, bool)
+        seen[(keys & np.uint64(len(seen) - 1)).astype(np.int64)] = True
+        return cls(keys[order], np.stack([item, offset], 1)[order], seen)
+
+    def propose(self, made: np.ndarray) -> np.ndarray:
+        """(item, first word) for every item key among those made at each word of a text."""
+        at = np.flatnonzero(self.seen[(made & np.uint64(len(self.seen) - 1)).astype(np.int64)])
+        first, last = np.searchsorted(self.keys, made[at]), np.searchsorted(self.keys, made[at], side="right")
+        n = last - first
+        entry = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+        return np.stack([self.places[entry, 0], np.repeat(at, n) - self.places[entry, 1]], 1)
+
+
 @dataclass
 class ItemIndex:
-    """The keys of some benchmark items, sorted, with the item and the word each starts at."""
+    """The keys of some benchmark items: a table for each walk, and one for the short items."""
 
     ids: list
     texts: list[str]
     lengths: np.ndarray
-    keys: list[np.ndarray]
-    places: list[np.ndarray]
-    filters: list[np.ndarray]
+    walks: list[KeyTable]
+    short: KeyTable
 
     @classmethod
     def build(cls, items: list[tuple]) -> ItemIndex:
         """From (id, text) pairs; items of fewer than ``MIN_WORDS`` words are left out."""
-        items = [(i, normal_form(t)) for i, t in items if t and len(t.encode("utf-8", "replace").split()) >= MIN_WORDS]
-        texts = [t for _, t in items]
-        lengths = np.array([t.count(" ") + 1 for t in texts], np.int64)
-        index = cls([i for i, _ in items], texts, lengths, [], [], [])
-        words = np.concatenate([np.zeros(0, np.uint64), *(p.hashes for p in word_pieces(pa.array(texts, pa.string())))])
-        item = np.repeat(np.arange(len(texts)), lengths)
+        items = [(i, normal_form(t)) for i, t in items if t]
+        pieces = list(word_pieces(pa.array([t for _, t in items], pa.string()), split_unspaced=True))
+        lengths = np.concatenate([np.zeros(0, np.int64), *(np.diff(p.first) for p in pieces)])
+        words = np.concatenate([np.zeros(0, np.uint64), *(p.hashes for p in pieces)])
+        long_enough = lengths >= MIN_WORDS
+        words, items = words[np.repeat(long_enough, lengths)], [i for i, k in zip(items, long_enough) if k]
+        lengths = lengths[long_enough]
+        item = np.repeat(np.arange(len(items)), lengths)
         ends = np.cumsum(lengths)
         offset = np.arange(len(words)) - (ends - lengths)[item]
+        walks = []
         for walk in range(WALKS):
             keys, last, held = walk_keys(words, walk)
             # A key of fewer words is too common to tell an item by.
-            usable = np.flatnonzero((last < ends[item]) & (held >= 3))
-            usable = usable[np.argsort(keys[usable], kind="stable")]
-            index.keys.append(keys[usable])
-            index.places.append(np.stack([item[usable], offset[usable]], 1))
-            seen = np.zeros(1 << _FILTER_BITS, bool)
-            seen[(keys[usable] & np.uint64(len(seen) - 1)).astype(np.int64)] = True
-            index.filters.append(seen)
-        return index
+            usable = (last < ends[item]) & (held >= 3)
+            walks.append(KeyTable.build(keys[usable], item[usable], offset[usable]))
+        of = lengths[item]
+        usable = [(of < SHORT_WORDS) & (offset + picks[-1] < of) for picks in _PICKS] + [(of == 5) & (offset == 1)]
+        keys = [picked_keys(words, picks)[u] for picks, u in zip([*_PICKS, _MIDDLE], usable)]
+        short = KeyTable.build(np.concatenate(keys), *(np.concatenate([x[u] for u in usable]) for x in (item, offset)))
+        return cls([i for i, _ in items], [t for _, t in items], lengths, walks, short)
 
     def propose(self, words: np.ndarray) -> np.ndarray:
         """(item, first word) of every window that shares a key with an item."""
-        found = []
-        for walk, (keys, places, seen) in enumerate(zip(self.keys, self.places, self.filters)):
-            made = walk_keys(words, walk)[0]
-            at = np.flatnonzero(seen[(made & np.uint64(len(seen) - 1)).astype(np.int64)])
-            first, last = np.searchsorted(keys, made[at]), np.searchsorted(keys, made[at], side="right")
-            n = last - first
-            entry = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
-            found.append(np.stack([places[entry, 0], np.repeat(at, n) - places[entry, 1]], 1))
+        found = [table.propose(walk_keys(words, walk)[0]) for walk, table in enumerate(self.walks)]
+        if len(self.short.keys):
+            found += [self.short.propose(picked_keys(words, picks)) for picks in [*_PICKS, _MIDDLE]]
         return np.unique(np.concatenate(found), axis=0)
 
 
 def search(texts: pa.Array, index: ItemIndex) -> Iterator[tuple[int, int, int, int, int]]:
     """(row, item, edits, first word, words) of the best window for each item found in a row."""
-    for piece in word_pieces(texts):
+    for piece in word_pieces(texts, split_unspaced=True):
         best: dict[tuple[int, int], tuple] = {}
         proposed = index.propose(piece.hashes) if len(piece.hashes) else np.zeros((0, 2), np.int64)
         previous = None
@@ -144,7 +187,7 @@ def search(texts: pa.Array, index: ItemIndex) -> Iterator[tuple[int, int, int, i
             window = normal_form(piece.data[piece.starts[a]:piece.ends[b - 1]].tobytes().decode("utf-8", "replace"))
             edits, end = best_match(index.texts[item], window)
             if edits <= MAX_EDITS * len(index.texts[item]):
-                last = a + window[:end].count(" ")
+                last = a + count_words(window[:end]) - 1
                 made = (edits, max(a, last - length + 1) - int(piece.first[row]), length)
                 best[row, item] = min(best.get((row, item), made), made)
         for (row, item), found in best.items():
@@ -156,7 +199,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``doc_id``, ``item_id``, ``edits``, ``item_chars``, ``first_word`` and ``n_words``.
 
     White space and the case of A-Z don't count.  Items without a text or with fewer than
-    ``MIN_WORDS`` words, and null or empty documents, match nothing.  Items may repeat; each is
+    ``MIN_WORDS`` words (characters, in scripts written without spaces), and null or empty documents, match nothing.  Items may repeat; each is
     reported by its own ``item_id``.  Documents that hold no item have no row."""
     items = ((r["item_id"], r["text"]) for r in benchmark.select("item_id", "text").orderBy("item_id", "text").toLocalIterator())
     schema = "doc_id long, item_id long, edits int, item_chars int, first_word int, n_words int"
