@@ -10,6 +10,7 @@ from orderlens import jobs
 from orderlens.operators import faults, synth
 from orderlens.operators.rules import gate_rules, passes
 from orderlens.plans import cleaning
+from orderlens.runtime import job_dir, latest_finished
 from orderlens.schema import ORDER_COLUMNS, ORDER_SCHEMA
 from orderlens.sources.csv import export_csv, read_export_csv
 from orderlens.sources.tables import read_order_lines, read_table
@@ -39,16 +40,28 @@ def test_clean_until_stable_is_a_fixed_point(spark, odd):
     assert again.exceptAll(stable).isEmpty()
 
 
+def _blank_as_null(df):
+    return df.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) if t == "string" else F.col(c) for c, t in df.dtypes])
+
+
 def test_csv_export_round_trip(spark, odd, scratch):
     raw = read_order_lines(spark, odd)
     export_csv(raw, os.path.join(scratch, "out"))
     back = read_export_csv(spark, os.path.join(scratch, "out"), ORDER_SCHEMA)
-    blank_as_null = raw.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) if t == "string" else F.col(c)
-                                 for c, t in raw.dtypes])
+    blank_as_null = _blank_as_null(raw)
     assert back.count() == raw.count()
     assert back.exceptAll(blank_as_null).isEmpty() and blank_as_null.exceptAll(back).isEmpty()
 
 
+def test_clean_csv_export_writes_the_clean_rows(spark, small, scratch):
+    path = os.path.join(scratch, "export")
+    export_csv(read_order_lines(spark, small), path)
+    clean = jobs.clean_csv_export(spark, path)
+    written = read_export_csv(spark, latest_finished(spark, job_dir(spark, "clean_csv_export", path), "run-"), ORDER_SCHEMA)
+    assert written.count() == clean.count() > 0
+    assert written.exceptAll(_blank_as_null(clean)).isEmpty()
+
+
 def _same_for_any_partitioning(spark, build):
     spark.conf.set("spark.sql.shuffle.partitions", "3")
     a = build()
