@@ -70,11 +70,16 @@ def clean_orders_known_countries(spark: SparkSession, folder: str, out: str | No
     return clean
 
 
-def clean_csv_export(spark: SparkSession, path: str, out: str | None = None) -> DataFrame:
+def clean_csv_export(spark: SparkSession, path: str, out: str | None = None,
+                     line_breaks: bool = True) -> DataFrame:
     """The full clean of an export that arrives as a headered CSV file or folder with the columns of
     ``order_lines``.  Quoted commas, quotes and line breaks in values are read as they were written;
-    empty text is read as null.  Writes the clean rows as a headered CSV folder."""
-    clean = cut_lineage(cleaning.clean_orders(cut_lineage(read_export_csv(spark, path, ORDER_SCHEMA))))
+    empty text is read as null.  Writes the clean rows as a headered CSV folder.
+
+    With ``line_breaks=False``, for an export without line breaks in values, several tasks share a
+    large file."""
+    rows = read_export_csv(spark, path, ORDER_SCHEMA, line_breaks=line_breaks)
+    clean = cut_lineage(cleaning.clean_orders(cut_lineage(rows)))
     write_csv(clean, out or output_dir(spark, "clean_csv_export", path))
     return clean
 

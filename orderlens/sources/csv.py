@@ -57,22 +57,29 @@ def nullify_text(df: DataFrame, na_tokens: Iterable[str] = NA_TOKENS) -> DataFra
     ])
 
 
-def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists") -> None:
+def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists",
+              file_rows: int = 0) -> None:
     """Write a headered CSV folder in parallel to ``path`` (a new folder unless ``mode`` says
     otherwise).
 
     ``single_file=True`` writes one part file, which sends the whole table through one task;
-    request it only for small results."""
+    request it only for small results.  ``file_rows`` limits the rows of a part file; with 0
+    the session's setting holds."""
     if single_file:
         df = df.repartition(1)
-    df.write.mode(mode).options(**_LOSSLESS).csv(path)
+    limit = {"maxRecordsPerFile": file_rows} if file_rows else {}
+    df.write.mode(mode).options(**_LOSSLESS, **limit).csv(path)
 
 
-def export_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
+def export_csv(df: DataFrame, path: str, single_file: bool = False, file_rows: int = 0) -> None:
     """Write a lossless headered CSV folder for other tools (see the module notes)."""
-    write_csv(df, path, single_file=single_file)
+    write_csv(df, path, single_file=single_file, file_rows=file_rows)
 
 
-def read_export_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
-    """Read a folder written by ``export_csv``/``write_csv`` back with a fixed schema."""
-    return spark.read.options(**_LOSSLESS).option("multiLine", "true").schema(schema).csv(path)
+def read_export_csv(spark: SparkSession, path: str, schema: T.StructType | str,
+                    line_breaks: bool = True) -> DataFrame:
+    """Read a folder written by ``export_csv``/``write_csv`` back with a fixed schema.
+
+    Values may hold line breaks, so one task reads each file whole.  Where none do,
+    ``line_breaks=False`` lets several tasks share a large file."""
+    return spark.read.options(**_LOSSLESS).option("multiLine", line_breaks).schema(schema).csv(path)

@@ -10,7 +10,7 @@ import os
 from orderlens.operators.combine import zip_columns
 from orderlens.operators.integrity import conflict_variants, sort_variants
 from orderlens.operators.spec import ORDER_SPEC, load_spec, synth_from_spec
-from orderlens.sources.csv import read_csv, read_csv_na, write_csv
+from orderlens.sources.csv import export_csv, read_csv, read_csv_na, read_export_csv, write_csv
 
 
 def test_zip_columns_pads_unequal_fragments(spark):
@@ -38,6 +38,25 @@ def test_read_csv_with_schema_and_inference(spark, scratch):
     assert read_csv(spark, path, "i long, d double, s string").first() == (1, 2.5, "a")
 
 
+def test_large_csv_file_is_shared_by_tasks_unless_values_hold_line_breaks(spark, scratch):
+    path, rows = os.path.join(scratch, "t"), spark.range(20_000).selectExpr("id", "concat('a, \"', id, '\"') AS s")
+    export_csv(rows, path, single_file=True)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        whole, shared = (read_export_csv(spark, path, "id long, s string", line_breaks=b) for b in (True, False))
+        assert whole.rdd.getNumPartitions() == 1 < shared.rdd.getNumPartitions()
+        assert shared.count() == 20_000 and shared.exceptAll(rows).isEmpty()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_csv_part_files_have_a_row_limit(spark, scratch):
+    path = os.path.join(scratch, "t")
+    export_csv(spark.range(0, 1000, 1, 1), path, file_rows=300)
+    assert len([f for f in os.listdir(path) if f.endswith(".csv")]) == 4
+    assert read_export_csv(spark, path, "id long").count() == 1000
+
+
 def test_sort_variants_orders_key_and_count_descending(spark):
     rows = [("pid_1", "A"), ("pid_1", "B"), ("pid_1", "B"), ("pid_2", "C"), ("pid_2", None), ("pid_3", "D")]
     df = spark.createDataFrame(rows, "product_id string, product_name string")
