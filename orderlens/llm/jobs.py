@@ -5,12 +5,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.llm import (
-    decontaminate, lattice, line_dedup, near_dedup, personal_data, quality_classifier, quality_rules, sharding,
-    token_files, tokenize,
+    decontaminate, lattice, line_dedup, merkle, near_dedup, periodic_runs, personal_data, quality_classifier,
+    quality_rules, sharding, token_files, tokenize,
 )
 from orderlens.llm.expressions import hash_bucket, whole_text
 from orderlens.runtime import cut_lineage, output_dir
@@ -93,3 +93,26 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """E-mail and IP addresses, card and phone numbers in every text."""
     return personal_data.find_personal_data(read_table(spark, folder, "documents"))
+
+
+def repeated_passages(docs: DataFrame) -> DataFrame:
+    """The passages of every text that repeat with a fixed period: how many, the one repeated most
+    often for its period, and digests of all of them and of the text without the repeats."""
+    more_often = F.expr("""array_sort(runs, (a, b) -> int(CASE
+        WHEN a.length * b.period != b.length * a.period THEN sign(b.length * a.period - a.length * b.period)
+        WHEN a.start != b.start THEN sign(a.start - b.start) ELSE sign(a.period - b.period) END))""")
+    listed = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    return periodic_runs.collapse_runs(docs).withColumn("_most", F.get(more_often, F.lit(0))).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "_most.start", "_most.length", "_most.period",
+        F.expr("1000 * _most.length div _most.period").alias("exponent_milli"),
+        F.sha2(F.concat_ws("", F.transform(listed, lambda r: F.concat(r, F.lit("\n")))), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
+
+
+def rows_checked(docs: DataFrame, received: Column) -> DataFrame:
+    """A manifest of all documents by language, and the check of every row against it with the text
+    ``received`` in place of its own."""
+    columns = ["doc_id", "source", "lang", "n_chars"]
+    rows = docs.select("doc_id", F.col("lang").alias("group"), merkle.row_digest([*columns, "text"]).alias("digest"),
+                       merkle.row_digest([*columns, received]).alias("claimed"))
+    return merkle.check_rows(merkle.build_manifest(rows))
