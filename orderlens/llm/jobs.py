@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm import (
     decontaminate, lattice, line_dedup, merkle, near_dedup, periodic_runs, personal_data, quality_classifier,
-    quality_rules, sharding, token_files, tokenize,
+    quality_rules, sharding, token_counts, token_files, tokenize,
 )
 from orderlens.llm.expressions import hash_bucket, whole_text
 from orderlens.runtime import cut_lineage, output_dir
@@ -18,6 +18,7 @@ from orderlens.sources.tables import read_table
 
 SHARDS = 8
 END_OF_DOCUMENT = 2
+TRAINING_WINDOW = 2048  # tokens
 
 
 def tokenizer_file(name: str) -> str:
@@ -116,3 +117,9 @@ def rows_checked(docs: DataFrame, received: Column) -> DataFrame:
     rows = docs.select("doc_id", F.col("lang").alias("group"), merkle.row_digest([*columns, "text"]).alias("digest"),
                        merkle.row_digest([*columns, received]).alias("claimed"))
     return merkle.check_rows(merkle.build_manifest(rows))
+
+
+def counted_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text's bytes and tokens, and whether the tokens are more than a training window holds."""
+    counts = token_counts.count_tokens(read_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > TRAINING_WINDOW)
