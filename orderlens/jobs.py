@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.text import normalize_name
-from orderlens.operators import analytics, approx, faults, integrity, profiling, quality, spec, synth
+from orderlens.operators import (
+    analytics, approx, baskets, corrections, customers, faults, integrity, payments, profiling, quality, spec, synth,
+)
 from orderlens.operators.combine import conform_mock_orders
 from orderlens.operators.rules import first_failed_rule, quarantine_rules
 from orderlens.plans import cleaning, mock
@@ -152,6 +154,31 @@ def repeat_customers_by_country(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.repeat_customers_by_country(_clean(spark, folder))
 
 
+def customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Of those first seen in a month, how many customers order again in each later month."""
+    return customers.customer_retention(_clean_for_distinct_counts(spark, folder))
+
+
+def customer_value_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How recently, how often and for how much every customer bought, rated from 1 to 5."""
+    return customers.customer_value_scores(_clean(spark, folder))
+
+
+def basket_size_by_country_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, units and paid revenue per order, mean and median, per country and calendar month."""
+    return baskets.basket_sizes(_clean(spark, folder))
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products bought in the same order, and how much more often than chance."""
+    return baskets.products_bought_together(_clean_for_distinct_counts(spark, folder))
+
+
+def payment_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Failed orders, their share, the revenue lost and the main reason per website and payment type."""
+    return payments.payment_failures(_clean(spark, folder))
+
+
 def clean_until_stable(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_until_stable(_raw(spark, folder))
 
@@ -251,6 +278,19 @@ def product_attribute_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.product_attribute_conflicts(_raw(spark, folder))
 
 
+def product_name_worklist(spark: SparkSession, folder: str) -> DataFrame:
+    """Every name of each product that the full clean removes for having several, in review order."""
+    return corrections.product_name_worklist(cleaning.named_lines(_raw(spark, folder)),
+                                             read_table(spark, folder, "product_catalog"))
+
+
+def country_spelling_fixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Unknown countries of the cleaned places, rarest first, each with the known one it may mean."""
+    listed = read_table(spark, folder, "geo_countries").select(F.upper("country_name").alias("country"))
+    allowed = spark.createDataFrame([(c,) for c in ALLOWED_COUNTRIES], "country string")
+    return corrections.spelling_fixes(cleaning.clean_locations(_raw(spark, folder)), "country", listed.unionByName(allowed))
+
+
 # --- profiling ------------------------------------------------------------------------------
 
 def row_counts(spark: SparkSession, folder: str) -> DataFrame:

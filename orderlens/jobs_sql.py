@@ -10,9 +10,13 @@ from __future__ import annotations
 
 from orderlens.operators import analytics as A
 from orderlens.operators import approx as X
+from orderlens.operators import baskets as B
 from orderlens.operators import combine as M
+from orderlens.operators import corrections as F
+from orderlens.operators import customers as U
 from orderlens.operators import synth as S
 from orderlens.operators import integrity as I
+from orderlens.operators import payments as Y
 from orderlens.operators import profiling as P
 from orderlens.operators import quality as Q
 from orderlens.plans import cleaning as C
@@ -69,6 +73,14 @@ STAGE_FUNNEL_KNOWN_COUNTRIES_SQL = C.STAGE_FUNNEL_KNOWN_COUNTRIES_SQL
 REPEAT_CUSTOMERS_BY_COUNTRY_SQL = over_clean(A.REPEAT_CUSTOMERS_BY_COUNTRY_SQL)
 PRODUCT_PEAK_MONTH_SQL = over_clean(A.PRODUCT_PEAK_MONTH_SQL)
 
+CUSTOMER_RETENTION_SQL = over_clean(U.CUSTOMER_RETENTION_SQL)
+CUSTOMER_VALUE_SCORES_SQL = over_clean(U.CUSTOMER_VALUE_SCORES_SQL)
+BASKET_SIZE_BY_COUNTRY_MONTH_SQL = over_clean(B.BASKET_SIZE_BY_COUNTRY_MONTH_SQL)
+PRODUCTS_BOUGHT_TOGETHER_SQL = over_clean(B.PRODUCTS_BOUGHT_TOGETHER_SQL)
+PAYMENT_FAILURES_SQL = over_clean(Y.PAYMENT_FAILURES_SQL)
+COUNTRY_SPELLING_FIXES_SQL = _over(C.CLEAN_LOCATIONS_SQL, "clean_locations", F.COUNTRY_SPELLING_FIXES_SQL)
+PRODUCT_NAME_WORKLIST_SQL = _over(C.NAMED_LINES_SQL, "named_lines", F.PRODUCT_NAME_WORKLIST_SQL)
+
 ORDER_CONFLICTS_SQL = I.ORDER_CONFLICTS_SQL
 PRODUCT_CONFLICTS_RAW_SQL = I.PRODUCT_CONFLICTS_RAW_SQL
 PRODUCT_CONFLICTS_NORMALIZED_SQL = I.conflicts_sql(_NORMALISED, "product_id", "product_name", "names")

@@ -245,6 +245,13 @@ def clean_orders(df: DataFrame, countries: Sequence[str] | None = None, material
     return apply_steps(df, steps, materialize).select(*ORDER_COLUMNS)
 
 
+def named_lines(df: DataFrame) -> DataFrame:
+    """The lines that the full clean checks for products with several names: its steps up to there,
+    with normalised names."""
+    steps = full_clean_steps()
+    return apply_steps(df, steps[:[s.name for s in steps].index("product_conflict")]).select(*ORDER_COLUMNS)
+
+
 def clean_orders_known_countries(df: DataFrame, materialize: bool = True) -> DataFrame:
     """The full clean with the country list on: misspelt or unlisted countries are removed
     before the conflict checks, so they no longer take part in them."""
@@ -380,6 +387,7 @@ def _full_clean_ctes(country_filter: bool) -> str:
 
 CLEAN_ORDERS_SQL = _full_clean_ctes(False) + "\nSELECT * FROM s11"
 CLEAN_ORDERS_KNOWN_COUNTRIES_SQL = _full_clean_ctes(True) + "\nSELECT * FROM s11"
+NAMED_LINES_SQL = _full_clean_ctes(False) + "\nSELECT * FROM s8"
 CLEAN_LOCATIONS_SQL = "WITH " + _place_ctes(False) + f"\nSELECT {ORDER_COLUMNS_SQL} FROM s4"
 CLEAN_BASIC_SQL = f"""SELECT DISTINCT {ORDER_COLUMNS_SQL} FROM order_lines
 WHERE datetime IS NOT NULL AND product_id IS NOT NULL AND qty > 0"""
