@@ -46,9 +46,8 @@ def format_price(c: Column | str) -> Column:
     return F.when(c.isNotNull(), F.format_string("%.2f", c))
 
 
-def site_name(company: Column | str, suffix: Column | str, tld: Column | str) -> Column:
-    """Host name from a company name: ``www.`` + first word, lower-cased, letters and digits
-    only + suffix + top-level domain."""
-    first = F.lower(F.split(F.trim(_col(company)), " ").getItem(0))
-    slug = F.regexp_replace(first, "[^a-z0-9]", "")
-    return F.concat(F.lit("www."), slug, _col(suffix), _col(tld))
+def site_name(company: Column | str, suffix: Column | str, ending: Column | str) -> Column:
+    """A shop's host name: ``www.``, the company name's first word in lower case with letters a-z and
+    digits only, a suffix and an ending.  A null or blank company adds nothing."""
+    first = F.split(F.regexp_replace(F.coalesce(_col(company), F.lit("")), r"^\s+", ""), r"\s").getItem(0)
+    return F.concat(F.lit("www."), F.regexp_replace(F.lower(first), "[^a-z0-9]", ""), _col(suffix), _col(ending))

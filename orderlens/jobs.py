@@ -2,8 +2,9 @@
 (``order_lines.parquet``, ``mock_orders.parquet`` ...) and returns a lazy ``DataFrame``.
 
 Jobs whose purpose includes a sink (a clean CSV folder, report tables, quarantine folders) write
-it to a new run folder under ``orderlens.runtime.job_dir`` and return the rows they wrote; the
-newest run holds the current output, and no earlier output is deleted.
+it to a new run folder under ``out`` or else ``orderlens.runtime.job_dir``, and return the rows they
+wrote.  The newest finished run (``orderlens.runtime.latest_finished``) holds the current output; no
+earlier output is deleted.
 """
 
 from __future__ import annotations
@@ -14,13 +15,14 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.text import normalize_name
 from orderlens.operators import (
-    analytics, approx, baskets, corrections, customers, faults, integrity, payments, profiling, quality, spec, synth,
+    analytics, approx, baskets, corrections, customers, faults, forecast, integrity, payments, profiling, quality,
+    repair, spec, synth,
 )
 from orderlens.operators.combine import conform_mock_orders
 from orderlens.operators.rules import first_failed_rule, quarantine_rules
-from orderlens.plans import cleaning, mock
+from orderlens.plans import cleaning, mock, scoring
 from orderlens.runtime import cut_lineage, output_dir
-from orderlens.schema import ALLOWED_COUNTRIES, ORDER_COLUMNS, ORDER_SCHEMA
+from orderlens.schema import ALLOWED_COUNTRIES, ORDER_COLUMNS, ORDER_SCHEMA, SALES_PERIOD_END
 from orderlens.sources.csv import export_csv, read_export_csv, write_csv
 from orderlens.sources.tables import read_order_lines, read_table
 
@@ -61,17 +63,23 @@ def clean_orders(spark: SparkSession, folder: str, out: str | None = None,
     The clean rows are checkpointed once, then both written and returned, so the pipeline runs
     once however the result is used."""
     clean = cut_lineage(_clean(spark, folder))
-    write_csv(clean, out or output_dir(spark, "clean_orders", folder), single_file=single_file)
+    write_csv(clean, output_dir(spark, "clean_orders", folder, out), single_file=single_file)
     return clean
 
 
 def clean_orders_known_countries(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The full clean with the country list on; writes a headered CSV folder."""
     clean = cut_lineage(cleaning.clean_orders_known_countries(_raw(spark, folder)))
-    write_csv(clean, out or output_dir(spark, "clean_orders_known_countries", folder))
+    write_csv(clean, output_dir(spark, "clean_orders_known_countries", folder, out))
     return clean
 
 
+def repair_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The full clean after product data were repaired from the catalogue, so that one bad name no
+    longer removes every line of its product."""
+    return cleaning.clean_orders(repair.repair_products(_raw(spark, folder), read_table(spark, folder, "product_catalog")))
+
+
 def clean_csv_export(spark: SparkSession, path: str, out: str | None = None,
                      line_breaks: bool = True) -> DataFrame:
     """The full clean of an export that arrives as a headered CSV file or folder with the columns of
@@ -82,7 +90,7 @@ def clean_csv_export(spark: SparkSession, path: str, out: str | None = None,
     large file."""
     rows = read_export_csv(spark, path, ORDER_SCHEMA, line_breaks=line_breaks)
     clean = cut_lineage(cleaning.clean_orders(cut_lineage(rows)))
-    write_csv(clean, out or output_dir(spark, "clean_csv_export", path))
+    write_csv(clean, output_dir(spark, "clean_csv_export", path, out))
     return clean
 
 
@@ -179,6 +187,14 @@ def payment_failures(spark: SparkSession, folder: str) -> DataFrame:
     return payments.payment_failures(_clean(spark, folder))
 
 
+def sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Next year's monthly orders per category, and the same for the last recorded year as a test."""
+    next_year = int(SALES_PERIOD_END[:4])
+    rows = analytics.paid(_clean_for_distinct_counts(spark, folder)).where(
+        F.col("datetime") < F.lit(SALES_PERIOD_END).cast("timestamp_ntz"))
+    return forecast.forecast_orders(rows, [next_year - 1, next_year], next_year - 1)
+
+
 def clean_until_stable(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_until_stable(_raw(spark, folder))
 
@@ -204,24 +220,23 @@ def stage_funnel_known_countries(spark: SparkSession, folder: str) -> DataFrame:
 def audit_clean_orders(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Integrity clean of the raw export with its audit reports.
 
-    Writes under ``out``: ``funnel`` (rows removed and remaining per stage), ``order_conflicts``,
+    The rows are cleaned once, each tagged with the stage that removes it, and all reports read them.
+    A run holds ``funnel`` (rows removed and remaining per stage), ``order_conflicts``,
     ``name_variants_raw`` and ``name_variants_normalised``, ``value_counts`` (Parquet tables) and
     ``clean`` (the surviving rows as headered CSV).  Returns the surviving rows."""
-    out = out or output_dir(spark, "audit_clean_orders", folder)
-    raw = _raw(spark, folder)
-    steps = cleaning.integrity_steps()
-    cleaning.stage_funnel(raw, steps).write.parquet(f"{out}/funnel")
-    integrity.order_conflicts(raw).write.parquet(f"{out}/order_conflicts")
-    after_orders = integrity.drop_order_conflicts(raw)
+    out = output_dir(spark, "audit_clean_orders", folder, out)
+    raw = _raw(spark, folder).withColumn("raw_name", F.col("product_name"))
+    tagged = cut_lineage(cleaning.tag_stages(raw, cleaning.integrity_steps()))
+    stage = F.coalesce("_stage", F.lit(99))  # the first stage that removes a row
+    cleaning.integrity_funnel(tagged).write.parquet(f"{out}/funnel")
+    integrity.order_conflicts(tagged).write.parquet(f"{out}/order_conflicts")
+    after_orders = tagged.where(stage > 1)
+    integrity.conflict_variants(after_orders.select("product_id", F.col("raw_name").alias("product_name")),
+                                "product_id", "product_name").write.parquet(f"{out}/name_variants_raw")
     integrity.conflict_variants(after_orders, "product_id", "product_name") \
-        .write.parquet(f"{out}/name_variants_raw")
-    normalised = after_orders.withColumn("product_name", normalize_name("product_name"))
-    integrity.conflict_variants(normalised, "product_id", "product_name") \
         .write.parquet(f"{out}/name_variants_normalised")
-    before_gate = cleaning.apply_steps(raw, steps[:-1])
-    profiling.value_counts_lowest(before_gate, PROFILED_COLUMNS) \
-        .write.parquet(f"{out}/value_counts")
-    clean = cut_lineage(cleaning.clean_integrity(raw))
+    profiling.value_counts_lowest(tagged.where(stage > 3), PROFILED_COLUMNS).write.parquet(f"{out}/value_counts")
+    clean = tagged.where(F.col("_stage").isNull()).select(*ORDER_COLUMNS)
     export_csv(clean, f"{out}/clean")
     return clean
 
@@ -230,7 +245,7 @@ def quarantine_invalid_rows(spark: SparkSession, folder: str, out: str | None =
     """Tag each raw line with the first validity rule it breaks (null when valid) and write valid
     and quarantined lines to separate folders (``status=valid`` / ``status=quarantined``) in one
     pass.  Returns the tagged lines as written."""
-    out = out or output_dir(spark, "quarantine_invalid_rows", folder)
+    out = output_dir(spark, "quarantine_invalid_rows", folder, out)
     tagged = _raw(spark, folder).withColumn("reason", first_failed_rule(quarantine_rules()))
     status = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantined"))
     tagged.withColumn("status", status).write.partitionBy("status").parquet(out)
@@ -239,7 +254,7 @@ def quarantine_invalid_rows(spark: SparkSession, folder: str, out: str | None =
 
 def export_orders_csv(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the export as lossless headered CSV and read it back with the fixed schema."""
-    out = out or output_dir(spark, "export_orders_csv", folder)
+    out = output_dir(spark, "export_orders_csv", folder, out)
     export_csv(_raw(spark, folder), out)
     return read_export_csv(spark, out, ORDER_SCHEMA)
 
@@ -384,7 +399,7 @@ def merge_mock_fragments(spark: SparkSession, folder: str, out: str | None = Non
     merged = cut_lineage(mock.merge_fragments(*_fragments(spark, folder)))
     # Range-partitioned and sorted, so the part files taken in name order hold the lines in order.
     in_order = merged.repartitionByRange("line_no").sortWithinPartitions("line_no")
-    write_csv(in_order, out or output_dir(spark, "merge_mock_fragments", folder))
+    write_csv(in_order, output_dir(spark, "merge_mock_fragments", folder, out))
     return merged
 
 
@@ -397,10 +412,16 @@ def clean_mock_orders(spark: SparkSession, folder: str, out: str | None = None)
     """The full clean of the conformed mock rows, written as a headered CSV folder."""
     rows = conform_mock_orders(mock.merge_fragments(*_fragments(spark, folder)))
     clean = cut_lineage(cleaning.clean_orders(rows))
-    write_csv(clean, out or output_dir(spark, "clean_mock_orders", folder))
+    write_csv(clean, output_dir(spark, "clean_mock_orders", folder, out))
     return clean
 
 
+def score_mock_cleaning(spark: SparkSession, folder: str) -> DataFrame:
+    """How many mock lines carry each kind of planted fault, and how many of them the clean keeps."""
+    return scoring.score_cleaning(conform_mock_orders_job(spark, folder), read_table(spark, folder, "geo_cities"),
+                                  read_table(spark, folder, "geo_countries"))
+
+
 def nullify_na_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """The payment fragment with standard missing-value words in text cells turned into nulls."""
     from orderlens.sources.csv import nullify_text
@@ -425,6 +446,16 @@ def _mock_size(spark: SparkSession, folder: str) -> int:
     return read_table(spark, folder, "mock_orders").count()
 
 
+def synth_products(spark: SparkSession, folder: str, n: int = 100) -> DataFrame:
+    """A mock product table with the catalogue's categories."""
+    return synth.synth_products(spark, n, read_table(spark, folder, "product_catalog"), SEED)
+
+
+def synth_websites(spark: SparkSession, folder: str) -> DataFrame:
+    """A shop host name for each supplier."""
+    return synth.synth_websites(read_table(spark, folder, "supplier"), "s_suppkey", "s_name", SEED)
+
+
 def synth_orders(spark: SparkSession, folder: str) -> DataFrame:
     return synth.synth_orders(spark, _mock_size(spark, folder), read_table(spark, folder, "product_catalog"), SEED)
 
@@ -528,4 +559,4 @@ def refresh_sales_reports(spark: SparkSession, folder: str, out: str | None = No
     """Clean the export once and write the twelve sales report tables; returns one row per table."""
     from orderlens.plans.reports import refresh_sales_reports as refresh
 
-    return refresh(spark, _raw(spark, folder), out or output_dir(spark, "refresh_sales_reports", folder))
+    return refresh(spark, _raw(spark, folder), output_dir(spark, "refresh_sales_reports", folder, out))

@@ -19,8 +19,10 @@ from orderlens.operators import integrity as I
 from orderlens.operators import payments as Y
 from orderlens.operators import profiling as P
 from orderlens.operators import quality as Q
+from orderlens.operators import repair as R
 from orderlens.plans import cleaning as C
 from orderlens.plans import mock as K
+from orderlens.plans import scoring as G
 from orderlens.schema import ORDER_COLUMNS, STRING_COLUMNS
 from orderlens.streaming import orders as T
 
@@ -81,6 +83,8 @@ PAYMENT_FAILURES_SQL = over_clean(Y.PAYMENT_FAILURES_SQL)
 COUNTRY_SPELLING_FIXES_SQL = _over(C.CLEAN_LOCATIONS_SQL, "clean_locations", F.COUNTRY_SPELLING_FIXES_SQL)
 PRODUCT_NAME_WORKLIST_SQL = _over(C.NAMED_LINES_SQL, "named_lines", F.PRODUCT_NAME_WORKLIST_SQL)
 
+REPAIR_ORDER_LINES_SQL = _over(R.REPAIR_PRODUCTS_SQL, "repaired", C.CLEAN_ORDERS_SQL.replace("order_lines", "repaired"))
+
 ORDER_CONFLICTS_SQL = I.ORDER_CONFLICTS_SQL
 PRODUCT_CONFLICTS_RAW_SQL = I.PRODUCT_CONFLICTS_RAW_SQL
 PRODUCT_CONFLICTS_NORMALIZED_SQL = I.conflicts_sql(_NORMALISED, "product_id", "product_name", "names")
@@ -131,6 +135,7 @@ MERGE_MOCK_FRAGMENTS_SQL = K.MERGE_MOCK_FRAGMENTS_SQL
 NULLIFY_NA_TOKENS_SQL = K.NULLIFY_NA_TOKENS_SQL
 CONFORM_MOCK_ORDERS_SQL = _over(K.MERGE_MOCK_FRAGMENTS_SQL, "merged", M.CONFORM_MOCK_ORDERS_SQL)
 CLEAN_MOCK_ORDERS_SQL = _over(CONFORM_MOCK_ORDERS_SQL, "order_lines", C.CLEAN_ORDERS_SQL)
+SCORE_MOCK_CLEANING_SQL = _over(CONFORM_MOCK_ORDERS_SQL, "order_lines", C.CLEAN_ORDERS_CTES + G.SCORE_CLEANING_SQL)
 RESTRICT_GEOGRAPHY_SQL = S.RESTRICT_GEOGRAPHY_SQL
 
 STREAM_CLEAN_ROWS_SQL = C.ROW_WISE_CLEAN_SQL

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.draws import draw_index, draw_uniform
-from orderlens.functions.values import format_timestamp
+from orderlens.functions.values import format_timestamp, site_name
 from orderlens.runtime import with_dense_index
 from orderlens.schema import FAILURE_REASONS, MOCK_COUNTRIES, PAYMENT_TYPES, SALES_PERIOD_END
 
@@ -31,6 +31,16 @@ LAST_NAMES = [
     "Ueda", "Varga", "Weber", "Xu", "Yilmaz", "Zimmer", "Adeyemi", "Brandt", "Costa", "Duval",
 ]
 
+# Invented product names take one word of each list.
+PRODUCT_WORDS = [
+    ["Amber", "Brisk", "Calm", "Dusky", "Early", "Fern", "Grand", "Hazel", "Ivory", "Jolly", "Keen", "Lunar"],
+    ["Bamboo", "Canvas", "Ceramic", "Copper", "Cotton", "Felt", "Glass", "Linen", "Marble", "Oak", "Steel", "Wool"],
+    ["Basket", "Bench", "Clock", "Frame", "Jacket", "Kettle", "Lamp", "Mug", "Pillow", "Rug", "Shelf", "Tray"],
+]
+# What the host names of invented shops end in.
+SHOP_SUFFIXES = ["shop", "store", "mart", "market", "fashion", "tech", "deals"]
+SHOP_ENDINGS = [".com", ".net", ".co", ".io", ".in"]
+
 # Multiplier of the row-number permutation behind unique transaction IDs; coprime to 9 and 10.
 TXN_MULTIPLIER = 7368787
 
@@ -81,18 +91,22 @@ def _rows(spark: SparkSession, n: int, name: str) -> DataFrame:
     return spark.range(1, n + 1).withColumnRenamed("id", name)
 
 
-def synth_products(spark: SparkSession, n: int, seed: int, names: Sequence[str],
-                   categories: Sequence[str]) -> DataFrame:
-    """A product table of ``n`` rows: the ID decides the name, and the name decides the
-    category and price (5.00 to 2,000.00)."""
-    rows = _rows(spark, n, "product_id")
-    name = pick(names, draw_index(seed, "product_name", len(names), "product_id"))
-    rows = rows.withColumn("product_name", name)
-    return rows.select(
-        "product_id", "product_name",
-        pick(categories, draw_index(seed, "category", len(categories), "product_name")).alias("product_category"),
-        F.round(F.lit(5.0) + draw_uniform(seed, "price", "product_name") * F.lit(1995.0), 2).alias("price"),
-    )
+def synth_products(spark: SparkSession, n: int, catalog: DataFrame, seed: int) -> DataFrame:
+    """A product table of ``n`` rows: the ID decides the name, and the name decides the category (one of
+    ``catalog``) and the price (5.00 to 2,000.00).  A larger table begins with the same products."""
+    words = [pick(w, draw_index(seed, f"word_{i}", len(w), "product_id")) for i, w in enumerate(PRODUCT_WORDS)]
+    rows = _rows(spark, n, "product_id").withColumn("product_name", F.concat_ws(" ", *words)).withColumn(
+        "price", F.round(F.lit(5.0) + draw_uniform(seed, "price", "product_name") * F.lit(1995.0), 2))
+    categories = catalog.select("product_category").distinct()
+    out = sample_dimension(rows, categories, seed, "product_name", ["product_category"], tag="category")
+    return out.select(F.col("product_id").cast("string").alias("product_id"), "product_name", "product_category", "price")
+
+
+def synth_websites(companies: DataFrame, key: str, name: str, seed: int) -> DataFrame:
+    """A shop for each company: ``site_id`` (its ``key``) and a host name from its ``name``, with a
+    suffix and an ending drawn by the key."""
+    suffix, ending = (pick(w, draw_index(seed, tag, len(w), key)) for tag, w in (("suffix", SHOP_SUFFIXES), ("ending", SHOP_ENDINGS)))
+    return companies.select(F.col(key).cast("long").alias("site_id"), site_name(name, suffix, ending).alias("site_name"))
 
 
 def synth_orders(spark: SparkSession, n: int, products: DataFrame, seed: int) -> DataFrame:

@@ -144,7 +144,7 @@ def removing_steps(steps: Sequence[Step]) -> list[Step]:
     return [s for s in steps if s.kind != "map"]
 
 
-def tag_stages(df: DataFrame, steps: Sequence[Step], materialize: bool = True) -> DataFrame:
+def tag_stages(df: DataFrame, steps: Sequence[Step], materialize: bool = True, sums: Sequence[str] = ()) -> DataFrame:
     """Run a pipeline without removing rows.
 
     Output: the data columns (with every ``map`` applied) plus ``_stage`` (the 1-based number of
@@ -154,8 +154,11 @@ def tag_stages(df: DataFrame, steps: Sequence[Step], materialize: bool = True) -
     With ``materialize`` the deduplicated rows are written once and each conflict set is written
     and counted before use, so the conflict branches read those tables instead of deriving the
     deduplication again.
+
+    ``sums`` names number columns that are no part of the rows: rows merged into one add them up, so
+    each input row can be followed through the deduplication.
     """
-    columns = df.columns
+    columns = [c for c in df.columns if c not in sums]
     if sum(1 for s in steps if s.kind == "dedup") > 1:
         raise ValueError("a tagged pipeline supports one deduplication step")
     x = df.withColumns({
@@ -173,7 +176,8 @@ def tag_stages(df: DataFrame, steps: Sequence[Step], materialize: bool = True) -
         if step.kind == "filter":
             x = x.withColumn("_stage", F.when(live & ~holds(step.keep), F.lit(stage)).otherwise(F.col("_stage")))
         elif step.kind == "dedup":
-            x = x.groupBy(*columns, "_stage").agg(F.sum("_n").alias("_n"), F.sum("_dups").alias("_dups"))
+            x = x.groupBy(*columns, "_stage").agg(
+                F.sum("_n").alias("_n"), F.sum("_dups").alias("_dups"), *[F.sum(c).alias(c) for c in sums])
             x = x.withColumns({
                 "_dups": F.when(live, F.col("_dups") + F.col("_n") - 1).otherwise(F.col("_dups")),
                 "_n": F.when(live, F.lit(1).cast("long")).otherwise(F.col("_n")),
@@ -198,7 +202,7 @@ def tag_stages(df: DataFrame, steps: Sequence[Step], materialize: bool = True) -
             )
         else:
             raise ValueError(f"unknown step kind {step.kind!r}")
-    return x.select(*columns, "_stage", "_n", "_dups")
+    return x.select(*columns, *sums, "_stage", "_n", "_dups")
 
 
 def stage_funnel(df: DataFrame, steps: Sequence[Step], materialize: bool = True) -> DataFrame:
@@ -207,8 +211,12 @@ def stage_funnel(df: DataFrame, steps: Sequence[Step], materialize: bool = True)
     Output: ``stage`` (0 = input), ``stage_name``, ``removed``, ``remaining``.  Each stage sees
     only rows that survived the stages before it.  ``materialize`` as in ``clean_orders``.
     """
+    return count_stages(tag_stages(df, steps, materialize), steps)
+
+
+def count_stages(tagged: DataFrame, steps: Sequence[Step]) -> DataFrame:
+    """The stage funnel of rows that ``tag_stages`` has tagged."""
     stages = removing_steps(steps)
-    tagged = tag_stages(df, steps, materialize)
     sums = [F.sum(F.when(F.col("_stage") == i, F.col("_n")).otherwise(F.lit(0))).alias(f"r{i}")
             for i in range(1, len(stages) + 1)]
     totals = tagged.agg(*sums, F.sum("_n").alias("kept_or_tagged"), F.sum("_dups").alias("dups"))
@@ -264,6 +272,15 @@ def clean_integrity(df: DataFrame, materialize: bool = True) -> DataFrame:
     return apply_steps(df, integrity_steps(), materialize).select(*ORDER_COLUMNS)
 
 
+def integrity_funnel(tagged: DataFrame) -> DataFrame:
+    """Rows removed and remaining after each of the integrity clean's three stages.  Lines without a
+    product name go with those of products that have several."""
+    counts = count_stages(tagged, integrity_steps())
+    name = recode("stage_name", {"blank_product_name": "product_conflict"})
+    return counts.groupBy(F.when(F.col("stage") > 2, F.col("stage") - 1).otherwise(F.col("stage")).alias("stage"),
+                          name.alias("stage_name")).agg(F.sum("removed").alias("removed"), F.min("remaining").alias("remaining"))
+
+
 def clean_locations(df: DataFrame) -> DataFrame:
     """Place and website cleaning (steps 1-4); all other columns pass unchanged."""
     return apply_steps(df, place_steps()).select(*ORDER_COLUMNS)
@@ -385,7 +402,8 @@ def _full_clean_ctes(country_filter: bool) -> str:
 ),""" + _integrity_ctes("s6")
 
 
-CLEAN_ORDERS_SQL = _full_clean_ctes(False) + "\nSELECT * FROM s11"
+CLEAN_ORDERS_CTES = _full_clean_ctes(False)
+CLEAN_ORDERS_SQL = CLEAN_ORDERS_CTES + "\nSELECT * FROM s11"
 CLEAN_ORDERS_KNOWN_COUNTRIES_SQL = _full_clean_ctes(True) + "\nSELECT * FROM s11"
 NAMED_LINES_SQL = _full_clean_ctes(False) + "\nSELECT * FROM s8"
 CLEAN_LOCATIONS_SQL = "WITH " + _place_ctes(False) + f"\nSELECT {ORDER_COLUMNS_SQL} FROM s4"

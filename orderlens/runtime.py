@@ -12,8 +12,9 @@ import hashlib
 import os
 import shutil
 import tempfile
-import time
 import uuid
+from collections.abc import Iterator
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,31 +52,59 @@ def job_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
         root = os.path.join(os.path.dirname(checkpoint_dir(spark).rstrip("/")), "outputs")
     parts = [root, job]
     if source is not None:
-        parts.append(hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12])
+        parts.append(hashlib.sha1(qualified(spark, source).encode()).hexdigest()[:12])
     return "/".join(p.rstrip("/") for p in parts)
 
 
-def output_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
-    """A new folder for one run of a batch job, inside ``job_dir``.  Runs are named by start time,
-    so the newest run holds the current output; nothing is overwritten or deleted."""
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    return f"{job_dir(spark, job, source)}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+def _file_system(spark: SparkSession, folder: str):
+    """The file system of a folder as Spark sees it, and the folder's path there."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
 
 
-def latest_finished(spark: SparkSession, folder: str, prefix: str) -> str | None:
-    """The last (by name) sub-folder of ``folder`` starting with ``prefix`` whose write finished
-    (it holds a ``_SUCCESS`` marker), listed through the cluster's file system."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def qualified(spark: SparkSession, folder: str) -> str:
+    """The folder's full address, the same from any working directory."""
+    fs, path = _file_system(spark, folder)
+    return fs.makeQualified(path).toString()
+
+
+def _folders(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """Names of the sub-folders that start with ``prefix``, in order."""
+    fs, path = _file_system(spark, folder)
     if not fs.exists(path):
-        return None
-    names = sorted(st.getPath().getName() for st in fs.listStatus(path)
-                   if st.isDirectory() and st.getPath().getName().startswith(prefix))
-    for name in reversed(names):
-        if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}/_SUCCESS")):
-            return f"{folder}/{name}"
-    return None
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(path)
+                  if st.isDirectory() and st.getPath().getName().startswith(prefix))
+
+
+def _run_time(name: str) -> datetime:
+    stamp = name.removeprefix("run-").split("-")[0]
+    return datetime.strptime(stamp if "." in stamp else f"{stamp}.0", "%Y%m%dT%H%M%S.%f").replace(tzinfo=UTC)
+
+
+def output_dir(spark: SparkSession, job: str, source: str | None = None, out: str | None = None) -> str:
+    """A new folder for one run of a batch job, inside ``out`` or else ``job_dir``.
+
+    Runs are named by start time, each later than all before it.  Nothing is overwritten or deleted:
+    the newest finished run (``latest_finished``) holds the current output."""
+    base = (out or job_dir(spark, job, source)).rstrip("/")
+    now = max([datetime.now(UTC), *(_run_time(name) + timedelta(microseconds=1) for name in _folders(spark, base, "run-")[-1:])])
+    return f"{base}/run-{now:%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
+
+
+def finished(spark: SparkSession, folder: str, prefix: str = "run-", table: str = "") -> Iterator[str]:
+    """The sub-folders starting with ``prefix`` whose write finished, newest first.  Where a run writes
+    several tables, ``table`` names the last one."""
+    fs, path = _file_system(spark, folder)
+    for name in reversed(_folders(spark, folder, prefix)):
+        run = f"{folder.rstrip('/')}/{name}"
+        if fs.exists(_file_system(spark, f"{run}/{table}/_SUCCESS" if table else f"{run}/_SUCCESS")[1]):
+            yield run
+
+
+def latest_finished(spark: SparkSession, folder: str, prefix: str = "run-", table: str = "") -> str | None:
+    """The newest finished run of a folder (see ``finished``)."""
+    return next(finished(spark, folder, prefix, table), None)
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

@@ -1,14 +1,18 @@
-"""Reports about customers, baskets, payments and misspelt values over a few hand-made rows, with the
-rows they must give."""
+"""Reports, work lists and generated tables over a few hand-made rows, with the rows they must give."""
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.operators import baskets, corrections, customers, payments, quantiles
+from orderlens import jobs
+from orderlens.operators import baskets, corrections, customers, forecast, payments, quantiles, repair, synth
+from orderlens.plans import scoring
+from orderlens.schema import ORDER_SCHEMA
+from tests.test_cleaning_cases import line
 
 SCHEMA = ("order_id string, customer_id string, product_id string, country string, datetime timestamp_ntz, qty int, "
           "price double, payment_txn_success string, ecommerce_website_name string, payment_type string, failure_reason string")
@@ -95,3 +99,75 @@ def test_name_worklist(spark):
     assert [tuple(r) for r in corrections.product_name_worklist(named, catalog).orderBy("position").collect()] == [
         (1, "pid_9", "lamp", 2, False), (2, "pid_9", "Lamp", 1, True),
         (3, "pid_10", "???", 1, False), (4, "pid_10", "Cup", 1, True)]
+
+
+def monthly_orders(spark, years, wanted):
+    """One order for each that ``wanted(year, month)`` asks for, in the category Cups."""
+    rows = [("Cups", f"{y}-{m}-{i}", datetime(y, m, 1)) for y in years for m in range(1, 13) for i in range(wanted(y, m))]
+    return spark.createDataFrame(rows, "product_category string, order_id string, datetime timestamp_ntz")
+
+
+def test_forecast_follows_season_and_growth(spark):
+    sold = monthly_orders(spark, (2021, 2022, 2023), lambda y, m: (2 if m == 12 else 1) * 2 ** (y - 2021))
+    found = {r["month"]: tuple(r)[2:] for r in forecast.forecast_orders(sold, [2023, 2024], 2023).collect()}
+    assert len(found) == 24
+    # Sales double every year, and December sells twice as much as any other month.
+    assert found[date(2024, 1, 1)] == (pytest.approx(8), None, 4)
+    assert found[date(2024, 12, 1)] == (pytest.approx(16), None, 8)
+    assert found[date(2023, 12, 1)][1:] == (8, 4)
+
+
+def test_forecast_of_a_year_does_not_know_it(spark):
+    sold = monthly_orders(spark, (2021, 2022, 2023), lambda y, m: m % 3 + 1)
+    test_year = lambda df: {r["month"]: r["forecast"] for r in forecast.forecast_orders(df, [2023], 2023).collect()}
+    assert test_year(sold) == test_year(sold.where("year(datetime) < 2023"))
+
+
+def test_forecast_beats_the_year_before(spark, small):
+    folder = small.replace("sf0.001", "sf0.01")
+    rows = [r for r in jobs.sales_forecast(spark, folder).collect() if r["actual"] is not None]
+    error = lambda of: sum(abs(r[of] - r["actual"]) for r in rows)
+    assert error("forecast") <= 0.9 * error("year_before")
+
+
+def test_equal_lines_share_their_fate(spark):
+    good = dict(order_id="oid_1", payment_txn_id="T1", customer_name="Ada Berg", product_name="Lamp", city="Lyon", country="France")
+    rows = [line(**good), line(**good), line(**{**good, "order_id": "oid_-1"}), line(**{**good, "customer_name": "?"}),
+            line(**{**good, "city": "Atlantis", "price": None})]
+    cities = spark.createDataFrame([("FR", "Lyon")], "country_code string, city_name string")
+    countries = spark.createDataFrame([("FR", "France")], "country_code string, country_name string")
+    found = scoring.score_cleaning(spark.createDataFrame(rows, ORDER_SCHEMA), cities, countries).collect()
+    assert {tuple(r) for r in found} == {("none", 2, 2), ("order_id", 1, 0), ("customer_name", 1, 1), ("city", 1, 0), ("price", 1, 0)}
+
+
+def test_mock_products(spark, small):
+    few, many = (jobs.synth_products(spark, small, n).collect() for n in (100, 1000))
+    assert {tuple(r) for r in few} <= {tuple(r) for r in many}
+    assert sorted(int(r["product_id"]) for r in many) == list(range(1, 1001))
+    names = {r["product_name"]: (r["product_category"], r["price"]) for r in many}
+    assert all(names[r["product_name"]] == (r["product_category"], r["price"]) for r in many)
+    assert len(names) >= 500 and all(5 <= price <= 2000 and round(price, 2) == price for _, price in names.values())
+
+
+def test_mock_websites(spark):
+    names = {1: "Émile & Sons Ltd", 2: "  O'Neil\tTools", 3: None, 4: " ", 5: "7-Up"}
+    companies = spark.createDataFrame([(i, names.get(i, "ACME")) for i in range(1, 10_001)], "s_suppkey long, s_name string")
+    sites = {r["site_id"]: r["site_name"] for r in synth.synth_websites(companies.repartition(7), "s_suppkey", "s_name", 1).collect()}
+    starts = {1: "www.mile", 2: "www.oneil", 3: "www.", 4: "www.", 5: "www.7up"}
+    endings = Counter()
+    for i, site in sites.items():
+        rest = site.removeprefix(starts.get(i, "www.acme"))
+        endings.update(rest.partition("."))
+        assert rest.partition(".")[0] in synth.SHOP_SUFFIXES
+    assert all(abs(endings[s] * 7 / 10_000 - 1) < 0.25 for s in synth.SHOP_SUFFIXES)
+    assert all(abs(endings[e[1:]] * 5 / 10_000 - 1) < 0.25 for e in synth.SHOP_ENDINGS)
+
+
+def test_products_are_repaired_from_the_catalogue(spark):
+    lines = spark.createDataFrame(
+        [(" PID_007 ", "???", None, None), ("pid_7", "Cup", "Home", 3.0), ("7", "Cup", None, 0.0), (None, None, None, -1.0), ("pid_70", "x", "y", -1.0)],
+        "product_id string, product_name string, product_category string, price double")
+    catalog = spark.createDataFrame([(7, "Mug", "Kitchen", 9.5)], "product_id long, product_name string, product_category string, price double")
+    assert rows(repair.repair_products(lines, catalog)) == sorted([
+        ("pid_7", "Mug", "Kitchen", 9.5), ("pid_7", "Mug", "Kitchen", 3.0), ("7", "Cup", None, 0.0), (None, None, None, -1.0),
+        ("pid_70", "x", "y", -1.0)], key=str)
