@@ -138,7 +138,8 @@ def build_manifest(rows: DataFrame) -> Manifest:
 
     A tree's leaves ascend by ``doc_id``, null first; rows that share one follow by digest.  Groups
     ascend as bytes, null first.  ``claimed`` is a digest to check later in the row's place, or null."""
-    leaves = rows.select(F.coalesce(F.concat(F.lit("="), "group"), F.lit("")).alias("tree"), "doc_id", "digest", "claimed")
+    leaves = cut_lineage(rows.select(  # so that the rows themselves are read once
+        F.coalesce(F.concat(F.lit("="), "group"), F.lit("")).alias("tree"), "doc_id", "digest", "claimed"))
     below = _grow(leaves, [F.col("doc_id"), F.col("digest"), F.col("claimed")], ["doc_id", "claimed"])
     tops = below.roots.select(F.lit("").alias("tree"), F.col("tree").alias("of"), "digest")
     return Manifest(below, _grow(tops, [F.col("of")], ["of"]))
