@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # ASCII white space: what separates words and what is stripped from lines.
@@ -44,3 +44,17 @@ def hash_bucket(key: str | Column, buckets: int) -> Column:
     """CRC-32 of a key's text modulo ``buckets``: a stable split into folds."""
     column = F.col(key) if isinstance(key, str) else key
     return F.crc32(F.coalesce(column.cast("string"), F.lit(""))) % buckets
+
+
+def hash_sample(df: DataFrame, rows: int, key: str, *ties: str) -> DataFrame:
+    """At most ``rows`` rows: those with the smallest hashes of ``key``, equal ones by the ``ties`` columns.
+
+    The rows are counted first.  A bound on the hash then leaves about four times as many as are
+    wanted, so what reaches the driver does not grow with the table."""
+    total = df.count()
+    drawn = F.xxhash64(key)
+    if total > 4 * rows:
+        # Rows without a key share one hash, so they are thinned out by the other columns.
+        spread = F.when(F.col(key).isNull(), F.xxhash64(*ties)).otherwise(drawn)
+        df = df.where(spread < F.lit((4 * rows << 64) // total - (1 << 63)))
+    return df.orderBy(drawn, key, *ties).limit(rows)

@@ -15,7 +15,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
@@ -128,6 +128,18 @@ class Lattice:
         return math.log10(reached[-1]) + scale
 
 
+def most_common(counts: DataFrame, words: int) -> DataFrame:
+    """The rows of ``counts`` with the highest ``n``, at most ``words`` of them.  Equally frequent words
+    come all or not at all.
+
+    The bound on ``n`` comes from the number of words with each count.  There are few different counts,
+    at most the square root of twice all words, so one task can add them up."""
+    sizes = counts.groupBy("n").agg(F.count("*").alias("_words"))
+    so_far = F.sum("_words").over(Window.orderBy(F.desc("n")))
+    least = sizes.withColumn("_so_far", so_far).where(F.col("_so_far") <= words).agg(F.min("n")).first()[0]
+    return counts.where(F.col("n") >= least) if least is not None else counts.limit(0)
+
+
 def score_texts(docs: DataFrame, training: Column, path: str, common: int = COMMON_WORDS) -> DataFrame:
     """Score every text with counts and probabilities learned from the rows where ``training`` holds.
 
@@ -142,8 +154,7 @@ def score_texts(docs: DataFrame, training: Column, path: str, common: int = COMM
     totals = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("words")).first()
     train_tokens, distinct = totals["n"] + documents, totals["words"] + (documents > 0)
     log_total = math.log10(train_tokens + SMOOTHING * (distinct + 1))
-    known = {bytes(r["word"]): math.log10(r["n"] + SMOOTHING)
-             for r in counts.orderBy(F.desc("n"), "word").limit(common).collect()}
+    known = {bytes(r["word"]): math.log10(r["n"] + SMOOTHING) for r in most_common(counts, common).collect()}
     shared = spark.sparkContext.broadcast((known, Lattice(path, count_pieces(counts, path), documents)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

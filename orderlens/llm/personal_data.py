@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.llm.expressions import whole_text
+from orderlens.llm.expressions import hash_sample, whole_text
 from orderlens.llm.tagger import Tagger
 from orderlens.runtime import map_arrow
 
@@ -155,8 +155,8 @@ def find_personal_data(docs: DataFrame, training_documents: int = TRAINING_DOCUM
     commas.  An addition never touches a well-formed item.  Null and empty texts have no spans.
     Each row is read by itself, also when rows repeat or have no ``doc_id``."""
     text = whole_text("text")
-    sample = (docs.select("doc_id", text.alias("text")).where(F.col("text").rlike("[0-9@]"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(training_documents).collect())
+    likely = docs.select("doc_id", text.alias("text")).where(F.col("text").rlike("[0-9@]"))
+    sample = hash_sample(likely, training_documents, "doc_id", "text").collect()
     shared = docs.sparkSession.sparkContext.broadcast(train([(r["text"], pattern_spans(r["text"])) for r in sample]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
