@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from orderlens.functions.text import normalize_name
+from orderlens.functions.text import normalize_name, recode
 from orderlens.operators import (
-    analytics, approx, baskets, corrections, customers, faults, forecast, integrity, payments, profiling, quality,
+    analytics, approx, baskets, columns, corrections, customers, faults, forecast, integrity, payments, profiling, quality,
     repair, spec, synth,
 )
 from orderlens.operators.combine import conform_mock_orders
 from orderlens.operators.rules import first_failed_rule, quarantine_rules
-from orderlens.plans import cleaning, mock, scoring
+from orderlens.plans import cleaning, mock, scoring, star_schema
 from orderlens.runtime import cut_lineage, output_dir
 from orderlens.schema import ALLOWED_COUNTRIES, ORDER_COLUMNS, ORDER_SCHEMA, SALES_PERIOD_END
 from orderlens.sources.csv import export_csv, read_export_csv, write_csv
@@ -80,6 +80,38 @@ def repair_order_lines(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.clean_orders(repair.repair_products(_raw(spark, folder), read_table(spark, folder, "product_catalog")))
 
 
+def repair_order_details(spark: SparkSession, folder: str) -> DataFrame:
+    """The full clean after each order's customer, time, place and payment were repaired from its other
+    lines, so that one bad cell no longer removes the line or the order."""
+    repaired = repair.repair_orders(cleaning.normalise_values(_raw(spark, folder)))
+    return cleaning.clean_orders(cut_lineage(repaired))
+
+
+def trusted_orders(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Order lines fit for analysis: products, orders and countries are repaired, the lines cleaned, and
+    those that are still irregular set aside with the ``reason``.
+
+    Writes the lines to the folders ``lines=trusted`` and ``lines=set_aside`` in one pass and returns all
+    of them; ``reason`` is null for trusted ones."""
+    out = output_dir(spark, "trusted_orders", folder, out)
+    table = lambda name: read_table(spark, folder, name)
+    catalog = table("product_catalog")
+    repaired = repair.repair_orders(cleaning.normalise_values(repair.repair_products(_raw(spark, folder), catalog)))
+    named = corrections.correct_spelling(repaired, "country", _known_countries(spark, folder)).withColumn(
+        "country", recode("country", {"UNITED KINGDOM": "GREAT BRITAIN"}))
+    clean = cleaning.clean_orders(cut_lineage(named)).distinct()
+    checked = quality.first_irregularity(clean, catalog, table("geo_cities"), table("geo_countries"), table("websites"))
+    lines = F.when(F.col("reason").isNull(), "trusted").otherwise("set_aside")
+    checked.withColumn("lines", lines).write.partitionBy("lines").parquet(out)
+    return spark.read.parquet(out).select(*ORDER_COLUMNS, "reason")
+
+
+def publish_star_schema(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The clean orders as the data model behind the dashboards: the tables ``customers``, ``products``,
+    ``places`` and ``websites``, and ``orders``, which refers to them by number.  Returns the last."""
+    return star_schema.publish(_clean(spark, folder), output_dir(spark, "publish_star_schema", folder, out))
+
+
 def clean_csv_export(spark: SparkSession, path: str, out: str | None = None,
                      line_breaks: bool = True) -> DataFrame:
     """The full clean of an export that arrives as a headered CSV file or folder with the columns of
@@ -299,11 +331,19 @@ def product_name_worklist(spark: SparkSession, folder: str) -> DataFrame:
                                              read_table(spark, folder, "product_catalog"))
 
 
+def column_dependencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which columns of the export decide which others, and how many lines break each such rule."""
+    return columns.column_dependencies(_raw(spark, folder))
+
+
+def _known_countries(spark: SparkSession, folder: str) -> DataFrame:
+    listed = read_table(spark, folder, "geo_countries").select(F.upper("country_name").alias("country"))
+    return listed.unionByName(spark.createDataFrame([(c,) for c in ALLOWED_COUNTRIES], "country string"))
+
+
 def country_spelling_fixes(spark: SparkSession, folder: str) -> DataFrame:
     """Unknown countries of the cleaned places, rarest first, each with the known one it may mean."""
-    listed = read_table(spark, folder, "geo_countries").select(F.upper("country_name").alias("country"))
-    allowed = spark.createDataFrame([(c,) for c in ALLOWED_COUNTRIES], "country string")
-    return corrections.spelling_fixes(cleaning.clean_locations(_raw(spark, folder)), "country", listed.unionByName(allowed))
+    return corrections.spelling_fixes(cleaning.clean_locations(_raw(spark, folder)), "country", _known_countries(spark, folder))
 
 
 # --- profiling ------------------------------------------------------------------------------

@@ -11,6 +11,7 @@ from __future__ import annotations
 from orderlens.operators import analytics as A
 from orderlens.operators import approx as X
 from orderlens.operators import baskets as B
+from orderlens.operators import columns as L
 from orderlens.operators import combine as M
 from orderlens.operators import corrections as F
 from orderlens.operators import customers as U
@@ -23,6 +24,7 @@ from orderlens.operators import repair as R
 from orderlens.plans import cleaning as C
 from orderlens.plans import mock as K
 from orderlens.plans import scoring as G
+from orderlens.plans import star_schema as H
 from orderlens.schema import ORDER_COLUMNS, STRING_COLUMNS
 from orderlens.streaming import orders as T
 
@@ -84,6 +86,16 @@ COUNTRY_SPELLING_FIXES_SQL = _over(C.CLEAN_LOCATIONS_SQL, "clean_locations", F.C
 PRODUCT_NAME_WORKLIST_SQL = _over(C.NAMED_LINES_SQL, "named_lines", F.PRODUCT_NAME_WORKLIST_SQL)
 
 REPAIR_ORDER_LINES_SQL = _over(R.REPAIR_PRODUCTS_SQL, "repaired", C.CLEAN_ORDERS_SQL.replace("order_lines", "repaired"))
+REPAIR_ORDER_DETAILS_SQL = f"""
+WITH normal AS ({C.NORMALISE_VALUES_SQL}), repaired AS ({R.repair_orders_sql("normal")})
+SELECT * FROM ({C.CLEAN_ORDERS_SQL.replace("order_lines", "repaired")})"""
+TRUSTED_ORDERS_SQL = f"""
+WITH products AS ({R.REPAIR_PRODUCTS_SQL}), normal AS ({C.NORMALISE_VALUES_SQL.replace("order_lines", "products")}),
+repaired_lines AS ({R.repair_orders_sql("normal")}), named AS ({F.CORRECT_COUNTRIES_SQL}),
+checked_lines AS (SELECT DISTINCT * FROM ({C.CLEAN_ORDERS_SQL.replace("order_lines", "named")}))
+{Q.FIRST_IRREGULARITY_SQL}"""
+PUBLISH_STAR_SCHEMA_SQL = over_clean(H.STAR_SCHEMA_SQL)
+COLUMN_DEPENDENCIES_SQL = L.COLUMN_DEPENDENCIES_SQL
 
 ORDER_CONFLICTS_SQL = I.ORDER_CONFLICTS_SQL
 PRODUCT_CONFLICTS_RAW_SQL = I.PRODUCT_CONFLICTS_RAW_SQL

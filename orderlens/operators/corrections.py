@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.values import format_id
@@ -10,6 +10,20 @@ from orderlens.operators.combine import positions
 from orderlens.operators.integrity import conflict_variants
 
 
+def _nearest(value: Column, known: Column) -> Column:
+    """The known word that takes the fewest edits (``distance``), of equally near ones the first."""
+    return F.array_min(F.transform(known, lambda k: F.struct(F.levenshtein(value, k).alias("distance"), k.alias("word"))))
+
+
+def correct_spelling(df: DataFrame, column: str, known: DataFrame, most_edits: int = 2) -> DataFrame:
+    """Replace every value of ``column`` that is not one of ``known`` by the suggestion that
+    ``spelling_fixes`` lists for it, if there is one."""
+    words = known.agg(F.array_sort(F.collect_set(known.columns[0]))).scalar()
+    near = _nearest(F.col(column), F.col("_known"))
+    meant = F.when(~F.array_contains("_known", F.col(column)), F.when(near["distance"] <= most_edits, near["word"]))
+    return df.withColumn("_known", words).withColumn(column, F.coalesce(meant, column)).select(*df.columns)
+
+
 def spelling_fixes(df: DataFrame, column: str, known: DataFrame, most_edits: int = 2) -> DataFrame:
     """Every value of ``column`` that is not one of ``known`` (one short text column), rarest first,
     with the known value nearest to it.
@@ -19,8 +33,8 @@ def spelling_fixes(df: DataFrame, column: str, known: DataFrame, most_edits: int
     one array inside the row expression, so no join compares every value with every other."""
     words = known.agg(F.array_sort(F.collect_set(known.columns[0]))).scalar()
     counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("lines"))
-    near = F.array_min(F.transform("_known", lambda k: F.struct(F.levenshtein(F.col(column), k).alias("distance"), k.alias("word"))))
-    found = counts.withColumn("_known", words).where(~F.array_contains("_known", F.col(column))).withColumn("_near", near)
+    found = counts.withColumn("_known", words).where(~F.array_contains("_known", F.col(column))).withColumn(
+        "_near", _nearest(F.col(column), F.col("_known")))
     listed = positions(found.select(column, "lines", "_near"), [F.col("lines"), F.col(column)])
     return listed.select("position", column, "lines", F.col("_near.distance").alias("distance"),
                          F.when(F.col("_near.distance") <= most_edits, F.col("_near.word")).alias("suggestion"))
@@ -53,6 +67,21 @@ WITH k AS (
 SELECT row_number() OVER (ORDER BY lines, country) AS position, country, lines, distance,
        CASE WHEN distance <= 2 THEN word END AS suggestion FROM d"""
 
+# Over geo_countries and repaired_lines.  United Kingdom is then written as the clean data write it.
+CORRECT_COUNTRIES_SQL = """
+WITH k AS (
+  SELECT upper(country_name) AS word FROM geo_countries
+  UNION SELECT unnest(['CANADA', 'FRANCE', 'GERMANY', 'GREAT BRITAIN', 'MEXICO', 'UNITED STATES'])
+), v AS (
+  SELECT DISTINCT country FROM repaired_lines WHERE country NOT IN (SELECT word FROM k WHERE word IS NOT NULL)
+), d AS (
+  SELECT country, word FROM v JOIN k ON levenshtein(country, word) <= 2
+  QUALIFY row_number() OVER (PARTITION BY country ORDER BY levenshtein(country, word), word) = 1
+)
+SELECT r.* REPLACE (CASE coalesce(word, r.country) WHEN 'UNITED KINGDOM' THEN 'GREAT BRITAIN'
+                    ELSE coalesce(word, r.country) END AS country)
+FROM repaired_lines r LEFT JOIN d ON d.country = r.country"""
+
 # Over product_catalog and named_lines, the lines that the clean checks for conflicting names.
 PRODUCT_NAME_WORKLIST_SQL = """
 WITH v AS (

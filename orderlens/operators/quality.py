@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.text import normalize_name
 from orderlens.functions.values import format_id
 from orderlens.operators.integrity import conflicts
+from orderlens.operators.rules import first_failed_rule
 from orderlens.schema import MAX_GENUINE_QTY, SALES_PERIOD_END
 
 
@@ -79,6 +80,31 @@ def city_country_mismatch(places: DataFrame, cities: DataFrame, countries: DataF
     )
 
 
+def first_irregularity(lines: DataFrame, catalog: DataFrame, cities: DataFrame, countries: DataFrame,
+                       websites: DataFrame) -> DataFrame:
+    """Clean lines with the ``reason`` not to trust them, the first of these checks that fails, or null:
+    ``datetime`` within the sales period, a genuine ``quantity``, a ``product`` of the catalogue at its
+    ``price``, a ``place`` that exists, and a known ``website``."""
+    prices = catalogue_keys(catalog).groupBy(F.col("product_id").alias("_product")).agg(F.collect_set("_catalog_price").alias("_prices"))
+    places = country_codes(countries).join(cities, "country_code").select(
+        F.col("country").alias("_country"), F.upper("city_name").alias("_city")).where("_city != ''").distinct()
+    sites = websites.select(F.col("site_name").alias("_site")).distinct()
+    checks = [
+        ("datetime", F.col("datetime") < F.lit(SALES_PERIOD_END).cast("timestamp_ntz")),
+        ("quantity", F.col("qty") <= MAX_GENUINE_QTY),
+        ("product", F.col("_product").isNotNull()),
+        ("price", F.array_contains("_prices", F.round("price", 2))),
+        ("place", F.col("_city").isNotNull()),
+        ("website", F.col("_site").isNotNull()),
+    ]
+    return (
+        lines.join(prices, F.col("product_id") == F.col("_product"), "left")
+        .join(places, (F.col("country") == F.col("_country")) & (F.col("city") == F.col("_city")), "left")
+        .join(sites, F.col("ecommerce_website_name") == F.col("_site"), "left")
+        .select(*lines.columns, first_failed_rule(checks).alias("reason"))
+    )
+
+
 def unknown_websites(places: DataFrame, websites: DataFrame) -> DataFrame:
     """Website values not in the known pool (exact comparison), with line counts."""
     counts = _lines_per(places, "ecommerce_website_name")
@@ -161,6 +187,22 @@ WHERE NOT EXISTS (
   WHERE m2.country = m.country AND m2.city = m.city)"""
 
 
+# Over a relation named checked_lines.
+FIRST_IRREGULARITY_SQL = """
+SELECT l.*, CASE
+  WHEN NOT datetime < TIMESTAMP '2026-01-01 00:00:00' THEN 'datetime'
+  WHEN NOT qty <= 100 THEN 'quantity'
+  WHEN NOT EXISTS (SELECT 1 FROM product_catalog c WHERE 'pid_' || c.product_id = l.product_id) THEN 'product'
+  WHEN NOT EXISTS (SELECT 1 FROM product_catalog c WHERE 'pid_' || c.product_id = l.product_id
+                   AND round(c.price, 2) = round(l.price, 2)) THEN 'price'
+  WHEN NOT EXISTS (SELECT 1 FROM geo_countries k JOIN geo_cities g USING (country_code)
+                   WHERE (upper(k.country_name) = l.country OR (l.country = 'GREAT BRITAIN' AND country_code = 'GB'))
+                   AND upper(g.city_name) = l.city AND l.city <> '') THEN 'place'
+  WHEN NOT EXISTS (SELECT 1 FROM websites w WHERE w.site_name = l.ecommerce_website_name) THEN 'website'
+END AS reason
+FROM checked_lines l"""
+
+
 def unknown_websites_sql(places: str) -> str:
     return f"""
 SELECT ecommerce_website_name, count(*) AS lines FROM {places} p

@@ -253,6 +253,11 @@ def clean_orders(df: DataFrame, countries: Sequence[str] | None = None, material
     return apply_steps(df, steps, materialize).select(*ORDER_COLUMNS)
 
 
+def normalise_values(df: DataFrame) -> DataFrame:
+    """Places, websites and payment flags as the full clean writes them; no row is dropped."""
+    return apply_steps(df, [s for s in full_clean_steps() if s.kind == "map" and s.name != "normalise_name"])
+
+
 def named_lines(df: DataFrame) -> DataFrame:
     """The lines that the full clean checks for products with several names: its steps up to there,
     with normalised names."""
@@ -405,6 +410,13 @@ def _full_clean_ctes(country_filter: bool) -> str:
 CLEAN_ORDERS_CTES = _full_clean_ctes(False)
 CLEAN_ORDERS_SQL = CLEAN_ORDERS_CTES + "\nSELECT * FROM s11"
 CLEAN_ORDERS_KNOWN_COUNTRIES_SQL = _full_clean_ctes(True) + "\nSELECT * FROM s11"
+NORMALISE_VALUES_SQL = """
+SELECT * REPLACE (
+  upper(trim(country, ' ')) AS country,
+  trim(regexp_replace(upper(trim(city, ' ')), '[ \\t\\n\\x0B\\f\\r]+', ' ', 'g'), ' ') AS city,
+  trim(regexp_replace(ecommerce_website_name, '\\\\t|\\t', '', 'g'), ' ') AS ecommerce_website_name,
+  CASE WHEN payment_txn_success = 'F' THEN 'N' ELSE payment_txn_success END AS payment_txn_success)
+FROM order_lines"""
 NAMED_LINES_SQL = _full_clean_ctes(False) + "\nSELECT * FROM s8"
 CLEAN_LOCATIONS_SQL = "WITH " + _place_ctes(False) + f"\nSELECT {ORDER_COLUMNS_SQL} FROM s4"
 CLEAN_BASIC_SQL = f"""SELECT DISTINCT {ORDER_COLUMNS_SQL} FROM order_lines

@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens import jobs
-from orderlens.operators import baskets, corrections, customers, forecast, payments, quantiles, repair, synth
-from orderlens.plans import scoring
+from orderlens.operators import baskets, columns, corrections, customers, forecast, payments, quantiles, quality, repair, synth
+from orderlens.plans import scoring, star_schema
+from orderlens.runtime import latest_finished
 from orderlens.schema import ORDER_SCHEMA
 from tests.test_cleaning_cases import line
 
@@ -171,3 +172,76 @@ def test_products_are_repaired_from_the_catalogue(spark):
     assert rows(repair.repair_products(lines, catalog)) == sorted([
         ("pid_7", "Mug", "Kitchen", 9.5), ("pid_7", "Mug", "Kitchen", 3.0), ("7", "Cup", None, 0.0), (None, None, None, -1.0),
         ("pid_70", "x", "y", -1.0)], key=str)
+
+
+def test_orders_are_repaired_from_their_other_lines(spark):
+    noon, one = datetime(2021, 1, 1, 12), datetime(2021, 1, 1, 13)
+    raw = [
+        line(order_id=" OID_007", customer_id="5", customer_name="???", datetime=one, city="Lyon", payment_txn_id="T1"),
+        line(order_id="7", customer_id="-1", customer_name=" Unknown ", datetime=noon, city="Lyon", payment_txn_id="T2"),
+        line(order_id="oid_7", customer_id=None, customer_name="???", datetime=None, city="Nice", payment_txn_id="T2"),
+        line(order_id="oid_-7", customer_id="-1", city="n/a"), line(order_id=None, customer_id=None, city=None), line(order_id="oid_7\n", city="Bern")]
+    found = repair.repair_orders(spark.createDataFrame(raw, ORDER_SCHEMA))
+    # The names are all placeholders, so they stay; of two times seen once each, the earlier one counts.
+    assert rows(found.select("order_id", "customer_id", "customer_name", "datetime", "city", "payment_txn_id").where("order_id = 'oid_7'")) == sorted([
+        ("oid_7", "5", "???", noon, "Lyon", "T2"), ("oid_7", "5", "???", noon, "Lyon", "T2"), ("oid_7", "5", " Unknown ", noon, "Lyon", "T2")], key=str)
+    assert rows(found.select("order_id", "customer_id", "city").where("order_id is null or order_id != 'oid_7'")) == sorted([
+        ("oid_-7", "-1", "n/a"), (None, None, None), ("oid_7\n", "7", "Bern")], key=str)
+
+
+def test_countries_take_the_nearest_known_spelling(spark):
+    values = spark.createDataFrame([("FRANCE", 1), ("FRNCE", 2), ("SPAIN", 3), (None, 4)], "country string, _id int")
+    known = spark.createDataFrame([("FRANCE",), ("GREECE",)], "name string")
+    assert rows(corrections.correct_spelling(values, "country", known)) == [("FRANCE", 1), ("FRANCE", 2), ("SPAIN", 3), (None, 4)]
+
+
+def test_lines_are_set_aside_for_the_first_irregularity(spark):
+    good = dict(product_id="pid_1", price=10.5, country="GREAT BRITAIN", city="LEEDS", ecommerce_website_name="www.shop.com")
+    changes = [dict(datetime=datetime(2026, 1, 1), qty=101), dict(qty=101), dict(product_id="pid_2"), dict(price=10.51), dict(price=10.501),
+               dict(city="PARIS", ecommerce_website_name=None), dict(country="ATLANTIS"), dict(ecommerce_website_name="www.shop.com "), {}]
+    lines = spark.createDataFrame([line(**{**good, "customer_id": str(i), **c}) for i, c in enumerate(changes)], ORDER_SCHEMA)
+    table = lambda schema, *values: spark.createDataFrame(list(values), schema)
+    found = quality.first_irregularity(
+        lines, table("product_id long, price double", (1, 10.5)), table("country_code string, city_name string", ("GB", "Leeds"), ("FR", "Paris")),
+        table("country_code string, country_name string", ("GB", "United Kingdom"), ("FR", "France")), table("site_name string", ("www.shop.com",)))
+    assert [r["reason"] for r in found.orderBy("customer_id").collect()] == [
+        "datetime", "quantity", "product", "price", None, "place", "place", "website", None]
+
+
+def test_trusted_lines_and_those_set_aside_are_kept_apart(spark, odd, scratch):
+    found = jobs.trusted_orders(spark, odd, scratch)
+    run = latest_finished(spark, scratch)
+    assert 0 < spark.read.parquet(f"{run}/lines=trusted").where("reason is null").count() == found.where("reason is null").count()
+    assert 0 < spark.read.parquet(f"{run}/lines=set_aside").where("reason is not null").count() == found.where("reason is not null").count()
+
+
+def test_star_schema_keys_lead_back_to_each_row(spark, scratch):
+    of = lambda customer, name, **more: line(customer_id=customer, customer_name=name, product_id="pid_1", **more)
+    clean = spark.createDataFrame([
+        of("9", "Bo"), of("9", "Al"), of("9", None), of("10", "Cy"), of("10", "Di"), of("10", "Di"), of(None, None, city="Aix"),
+        of(None, None, payment_txn_success="N")], ORDER_SCHEMA)
+    facts = star_schema.publish(clean, f"{scratch}/star")
+    read = lambda table: spark.read.parquet(f"{scratch}/star/{table}")
+    assert rows(read("customers")) == [(1, None, None), (2, "10", "Di"), (3, "9", "Al")]
+    assert rows(read("places")) == [(1, "Canada", "Aix"), (2, "Canada", "Toronto")]
+    back = facts.join(read("customers"), "customer_key").join(read("places"), "place_key").join(read("products"), "product_key")
+    assert rows(back.select("order_id", "customer_id", "city", "product_id", "paid")) == rows(
+        clean.selectExpr("order_id", "customer_id", "city", "product_id", "payment_txn_success = 'Y'"))
+    assert star_schema.publish(clean.limit(0), f"{scratch}/empty").count() == 0
+
+
+def test_column_dependencies(spark):
+    table = spark.createDataFrame([("a", 1.0, None), ("a", 1.0, None), ("a", 2.0, None), ("b", float("nan"), None), ("b", float("nan"), None),
+                                   (None, 1.0, None), ("c", None, None)], "x string, y double, z int")
+    assert rows(columns.column_dependencies(table)) == [
+        ("x", "y", 5, 2, 1, 1), ("x", "z", 0, 0, 0, 0), ("y", "x", 5, 3, 0, 0), ("y", "z", 0, 0, 0, 0), ("z", "x", 0, 0, 0, 0), ("z", "y", 0, 0, 0, 0)]
+
+
+def test_columns_of_two_tables_are_compared(spark):
+    first = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4)], "x string, y int")
+    second = spark.createDataFrame([("a", 5), ("A", 6)], "x string, y int")
+    compare = lambda *tables: rows(columns.compare_columns(*tables))
+    assert compare(first, second) == [("x", 0.25, 0.0, 0.5, 0.5), ("y", 0.0, 0.0, 1.0, 1.0)]
+    assert compare(first, first.unionByName(first)) == [("x", 0.25, 0.25, 0.0, 0.0), ("y", 0.0, 0.0, 0.0, 0.0)]
+    assert compare(first, first.limit(0)) == [("x", 0.25, None, None, None), ("y", 0.0, None, None, None)]
+    assert compare(first.limit(0), first.limit(0)) == [("x", None, None, None, None), ("y", None, None, None, None)]
