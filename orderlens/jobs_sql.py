@@ -91,8 +91,8 @@ WITH normal AS ({C.NORMALISE_VALUES_SQL}), repaired AS ({R.repair_orders_sql("no
 SELECT * FROM ({C.CLEAN_ORDERS_SQL.replace("order_lines", "repaired")})"""
 TRUSTED_ORDERS_SQL = f"""
 WITH products AS ({R.REPAIR_PRODUCTS_SQL}), normal AS ({C.NORMALISE_VALUES_SQL.replace("order_lines", "products")}),
-repaired_lines AS ({R.repair_orders_sql("normal")}), named AS ({F.CORRECT_COUNTRIES_SQL}),
-checked_lines AS (SELECT DISTINCT * FROM ({C.CLEAN_ORDERS_SQL.replace("order_lines", "named")}))
+repaired_lines AS MATERIALIZED ({R.repair_orders_sql("normal")}), named AS MATERIALIZED ({F.CORRECT_COUNTRIES_SQL}),
+checked_lines AS MATERIALIZED (SELECT DISTINCT * FROM ({C.CLEAN_ORDERS_SQL.replace("order_lines", "named")}))
 {Q.FIRST_IRREGULARITY_SQL}"""
 PUBLISH_STAR_SCHEMA_SQL = over_clean(H.STAR_SCHEMA_SQL)
 COLUMN_DEPENDENCIES_SQL = L.COLUMN_DEPENDENCIES_SQL

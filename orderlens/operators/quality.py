@@ -190,17 +190,20 @@ WHERE NOT EXISTS (
 # Over a relation named checked_lines.
 FIRST_IRREGULARITY_SQL = """
 SELECT l.*, CASE
-  WHEN NOT datetime < TIMESTAMP '2026-01-01 00:00:00' THEN 'datetime'
-  WHEN NOT qty <= 100 THEN 'quantity'
-  WHEN NOT EXISTS (SELECT 1 FROM product_catalog c WHERE 'pid_' || c.product_id = l.product_id) THEN 'product'
-  WHEN NOT EXISTS (SELECT 1 FROM product_catalog c WHERE 'pid_' || c.product_id = l.product_id
-                   AND round(c.price, 2) = round(l.price, 2)) THEN 'price'
-  WHEN NOT EXISTS (SELECT 1 FROM geo_countries k JOIN geo_cities g USING (country_code)
-                   WHERE (upper(k.country_name) = l.country OR (l.country = 'GREAT BRITAIN' AND country_code = 'GB'))
-                   AND upper(g.city_name) = l.city AND l.city <> '') THEN 'place'
-  WHEN NOT EXISTS (SELECT 1 FROM websites w WHERE w.site_name = l.ecommerce_website_name) THEN 'website'
+  WHEN NOT l.datetime < TIMESTAMP '2026-01-01 00:00:00' THEN 'datetime'
+  WHEN NOT l.qty <= 100 THEN 'quantity'
+  WHEN c.id IS NULL THEN 'product'
+  WHEN c.price IS DISTINCT FROM round(l.price, 2) THEN 'price'
+  WHEN p.city IS NULL THEN 'place'
+  WHEN w.site_name IS NULL THEN 'website'
 END AS reason
-FROM checked_lines l"""
+FROM checked_lines l
+LEFT JOIN (SELECT 'pid_' || product_id AS id, round(price, 2) AS price FROM product_catalog) c ON c.id = l.product_id
+LEFT JOIN (
+  SELECT upper(country_name) AS country, upper(city_name) AS city FROM geo_countries JOIN geo_cities USING (country_code) WHERE city_name <> ''
+  UNION SELECT 'GREAT BRITAIN', upper(city_name) FROM geo_cities WHERE country_code = 'GB' AND city_name <> ''
+) p ON p.country = l.country AND p.city = l.city
+LEFT JOIN (SELECT DISTINCT site_name FROM websites) w ON w.site_name = l.ecommerce_website_name"""
 
 
 def unknown_websites_sql(places: str) -> str:

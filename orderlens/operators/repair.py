@@ -85,7 +85,7 @@ SELECT o.* REPLACE (
   CASE WHEN p.product_id IS NULL THEN o.product_category ELSE p.product_category END AS product_category,
   CASE WHEN p.product_id IS NULL OR o.price > 0 THEN o.price ELSE p.price END AS price)
 FROM order_lines o LEFT JOIN product_catalog p
-ON regexp_full_match(trim(o.product_id, ' '), '(?i)pid_0*' || p.product_id)"""
+ON CAST(p.product_id AS VARCHAR) = regexp_extract(trim(o.product_id, ' '), '^(?i:pid_)0*([1-9][0-9]*|0)$', 1)"""
 
 
 
