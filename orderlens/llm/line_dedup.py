@@ -81,14 +81,18 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10) -> DataFrame:
 
     A null or empty text is one empty line and becomes an empty text.  Rows that share a
     ``doc_id`` (or have none) count as one document, so they never take lines from each other, and
-    a line dropped for one of them is dropped by position for all.  Other columns pass through."""
+    a line dropped for one of them is dropped by position for all.  Other columns pass through; those
+    named like the two counts are replaced by them."""
     runs = dropped_runs(repeated_lines(cut_lineage(line_keys(docs, min_chars))))
-    found = runs.select(F.col("doc_id").alias("_doc"), F.col("runs").alias("_runs"))
-    joined = docs.join(found, docs["doc_id"].eqNullSafe(found["_doc"]), "left")
-    kept = F.when(F.col("_runs").isNull(), whole_text("text")).otherwise(bind(
-        _lines("text"), lambda lines: bind(F.col("_runs"), lambda r: F.array_join(_kept(lines, r), "\n"))))
+    # Columns of the documents and of the result stay apart, whatever the documents' are called.
+    rows, found = docs.alias("rows"), runs.alias("found")
+    joined = rows.join(found, F.col("rows.doc_id").eqNullSafe(F.col("found.doc_id")), "left")
+    text, dropped = F.col("rows.text"), F.col("found.runs")
+    kept = F.when(dropped.isNull(), whole_text(text)).otherwise(bind(
+        _lines(text), lambda lines: bind(dropped, lambda r: F.array_join(_kept(lines, r), "\n"))))
+    others = [c for c in docs.columns if c.lower() not in ("n_lines", "n_dropped")]
     return joined.select(
-        *[kept.alias(c) if c == "text" else docs[c] for c in docs.columns],
-        F.size(_lines("text")).cast("long").alias("n_lines"),
-        F.coalesce(F.aggregate("_runs", F.lit(0).cast("long"), lambda n, r: n + r.length), F.lit(0)).alias("n_dropped"),
+        *[kept.alias(c) if c == "text" else F.col(f"rows.`{c}`") for c in others],
+        F.size(_lines(text)).cast("long").alias("n_lines"),
+        F.coalesce(F.aggregate(dropped, F.lit(0).cast("long"), lambda n, r: n + r.length), F.lit(0)).alias("n_dropped"),
     )

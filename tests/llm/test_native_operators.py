@@ -28,6 +28,17 @@ def test_line_removal_keeps_every_row_and_column(spark):
     assert line_dedup.drop_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_line_removal_takes_columns_of_any_name(spark):
+    docs = stored(spark)
+    names = ["runs", "_runs", "_doc", "line", "position", "key", "rows", "found", "n.chars"]
+    clashing = docs.withColumns({c: F.lit(c) for c in [*names, "n_lines", "n_dropped"]})
+    out = line_dedup.drop_repeated_lines(clashing)
+    assert out.columns == [*docs.columns, *names, "n_lines", "n_dropped"]
+    plain = ["doc_id", "text", "n_lines", "n_dropped"]
+    assert sorted(out.select(*plain).collect()) == sorted(line_dedup.drop_repeated_lines(docs).select(*plain).collect())
+    assert {tuple(r) for r in out.select(*[f"`{c}`" for c in names]).collect()} == {tuple(names)}
+
+
 @pytest.mark.parametrize("n", [1, 2, 3, 7, 100, 1009])
 def test_permutation_covers_every_place_once_and_can_be_reversed(spark, n):
     rows = spark.range(n).select("id", sharding.permute(F.col("id"), n, seed=5).alias("place"))
