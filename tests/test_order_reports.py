@@ -13,6 +13,7 @@ from orderlens.operators import baskets, columns, corrections, customers, foreca
 from orderlens.plans import scoring, star_schema
 from orderlens.runtime import latest_finished
 from orderlens.schema import ORDER_SCHEMA
+from orderlens.sources.tables import read_order_lines
 from tests.test_cleaning_cases import line
 
 SCHEMA = ("order_id string, customer_id string, product_id string, country string, datetime timestamp_ntz, qty int, "
@@ -237,6 +238,13 @@ def test_column_dependencies(spark):
         ("x", "y", 5, 2, 1, 1), ("x", "z", 0, 0, 0, 0), ("y", "x", 5, 3, 0, 0), ("y", "z", 0, 0, 0, 0), ("z", "x", 0, 0, 0, 0), ("z", "y", 0, 0, 0, 0)]
 
 
+def test_column_dependencies_bring_rows_together_by_value(spark, small):
+    table = read_order_lines(spark, small).select("order_id", "customer_id", "product_id", "price", "country", "failure_reason")
+    want = rows(columns.column_dependencies(table, few=10**9))
+    for few, some in ((0, 0), (0, 10**9), (100, 1000)):
+        assert rows(columns.column_dependencies(table, few, some)) == want
+
+
 def test_columns_of_two_tables_are_compared(spark):
     first = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4)], "x string, y int")
     second = spark.createDataFrame([("a", 5), ("A", 6)], "x string, y int")
