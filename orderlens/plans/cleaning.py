@@ -21,6 +21,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -108,25 +110,36 @@ def row_wise_steps() -> list[Step]:
 
 # --- interpreters ------------------------------------------------------------------------------
 
+def drop_repeats(df: DataFrame) -> DataFrame:
+    """One copy of rows equal in every column.
+
+    The lines of an order stay together on the way, where they compress well and later counts of orders
+    and customers combine them.  The time spreads lines that share a placeholder for their order."""
+    together = [c for c in ("order_id", "datetime") if c in df.columns]
+    return (df.repartition(*together) if together else df).dropDuplicates()
+
+
 def apply_steps(df: DataFrame, steps: Sequence[Step], materialize: bool = True) -> DataFrame:
     """Run a pipeline with ordinary DataFrame operations; columns keep their order.
 
     With ``materialize``, each conflict set (one row per conflicting key) is written once to the
     checkpoint folder before it is used.  A later conflict step then reads the earlier set instead
     of deriving it again.  Adaptive execution broadcasts a set that turns out small and splits the
-    skewed keys of a larger one.
+    skewed keys of a larger one.  Repeated rows cannot make a conflict, so the sets are found without
+    removing them first.
     """
     columns = df.columns
+    repeated = df  # the same rows before deduplication
     for step in steps:
         if step.kind == "map":
-            df = df.withColumns(step.columns)
+            df, repeated = (x.withColumns(step.columns) for x in (df, repeated))
         elif step.kind == "filter":
-            df = df.where(holds(step.keep))
+            df, repeated = (x.where(holds(step.keep)) for x in (df, repeated))
         elif step.kind == "dedup":
-            df = df.dropDuplicates()
+            df = drop_repeats(df)
         elif step.kind == "conflict":
             bad = (
-                df.where(F.col(step.key).isNotNull() & F.col(step.value).isNotNull())
+                repeated.where(F.col(step.key).isNotNull() & F.col(step.value).isNotNull())
                 .groupBy(step.key)
                 .agg(F.count_distinct(step.value).alias("_values"))
                 .where(F.col("_values") >= 2)
@@ -134,7 +147,7 @@ def apply_steps(df: DataFrame, steps: Sequence[Step], materialize: bool = True)
             )
             if materialize:
                 bad = cut_lineage(bad)
-            df = df.join(bad, on=step.key, how="left_anti").select(*columns)
+            df, repeated = (x.join(bad, on=step.key, how="left_anti").select(*columns) for x in (df, repeated))
         else:
             raise ValueError(f"unknown step kind {step.kind!r}")
     return df
@@ -316,18 +329,22 @@ def clean_until_stable(df: DataFrame) -> DataFrame:
     """Repeat the full clean on its own output until a pass returns exactly its input rows.
 
     One pass can leave repeated rows, because product names and flags are normalised after
-    deduplication.  Each pass is checkpointed, so lineage stays short however many passes run.
-    A pass never adds rows, so the passes end.
-    One that keeps the row count is compared with its input as a multiset before stopping.
+    deduplication.  Each pass therefore drops repeats at its end, and the next has none to drop.
+    Each pass is checkpointed, so lineage stays short however many passes run.
+
+    A further pass that changes something removes rows or rewrites values.  Rewriting only ever shortens,
+    recodes or upper-cases a value, so no other row can take a rewritten one's place: the pass is compared
+    row by row, without writing or sorting its output.
     """
-    current = cut_lineage(clean_orders(df))
-    size = current.count()
+    steps = full_clean_steps(drop_repeats=False)
+    current = cut_lineage(drop_repeats(clean_orders(df, drop_repeats=False)))
     while True:
-        nxt = cut_lineage(clean_orders(current))
-        nxt_size = nxt.count()
-        if nxt_size == size and nxt.exceptAll(current).isEmpty():
-            return nxt
-        current, size = nxt, nxt_size
+        kept = [f"_{c}" for c in ORDER_COLUMNS]
+        given = current.select(*ORDER_COLUMNS, *[F.col(c).alias(k) for c, k in zip(ORDER_COLUMNS, kept)])
+        same = reduce(and_, [F.col(c).eqNullSafe(F.col(k)) for c, k in zip(ORDER_COLUMNS, kept)])
+        if apply_steps(given, steps).where(same).count() == current.count():
+            return current
+        current = cut_lineage(drop_repeats(clean_orders(current, drop_repeats=False)))
 
 
 # --- reference SQL (DuckDB) over a view named order_lines ---------------------------------------
