@@ -1,14 +1,14 @@
 """Text quality scores learned from preference pairs (Bradley-Terry).
 
-A document is described by a few figures of its whole text.  From labelled documents, pairs of a
-good and a poor one are drawn, and weights are fitted so that the good one scores higher: logistic
-loss on the difference of the two.  A quantile of the scores then becomes the threshold.
+A document is described by a few figures of its whole text.  All labelled documents are put into pairs
+of a good and a poor one, and weights are fitted so that the good one scores higher: logistic loss on
+the difference of the two.  A quantile of all their scores then becomes the threshold.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from orderlens.runtime import cut_lineage, map_arrow
 
-# Labelled documents that a fit reads at most, and preference pairs drawn from them.
-TRAINING_ROWS = 8_000
-PAIRS = 200_000
+# About as many labelled documents are paired with each other.
+GROUP_ROWS = 1_000
+# Pairs for every document of the more frequent kind.
+PAIRS = 8
 # The score given to the threshold quantile; documents below it are rejected.
 THRESHOLD = 0.3
 
@@ -75,58 +76,90 @@ class Ranking:
     weights: np.ndarray
     threshold: float
 
-    def strengths(self, x: np.ndarray) -> np.ndarray:
-        return np.clip((x - self.mean) / self.scale, -5, 5) @ self.weights
-
-    def score(self, features: Column) -> Column:
-        """0 to 1, rising with the strength; the threshold quantile gets ``THRESHOLD``."""
+    def strength(self, features: Column) -> Column:
         parts = F.zip_with(features, F.array(*[
             F.struct(F.lit(float(m)).alias("m"), F.lit(float(s)).alias("s"), F.lit(float(w)).alias("w"))
             for m, s, w in zip(self.mean, self.scale, self.weights)]),
             lambda x, p: F.greatest(F.lit(-5.0), F.least(F.lit(5.0), (x - p.m) / p.s)) * p.w)
-        strength = F.aggregate(parts, F.lit(0.0), lambda a, x: a + x)
+        return F.aggregate(parts, F.lit(0.0), lambda a, x: a + x)
+
+    def score(self, features: Column) -> Column:
+        """0 to 1, rising with the strength; the threshold quantile gets ``THRESHOLD``."""
         shift = float(np.log(THRESHOLD / (1 - THRESHOLD)) - self.threshold)
-        return 1 / (1 + F.exp(-(strength + shift)))
+        return 1 / (1 + F.exp(-(self.strength(features) + shift)))
+
 
+def group_labelled(features: DataFrame, labels: DataFrame) -> DataFrame:
+    """All labelled documents in groups by a hash of ``doc_id``: arrays of their features and of ``quality``."""
+    found = features.join(labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality"), "doc_id")
+    found = cut_lineage(found.select("doc_id", F.col("quality").cast("int").alias("quality"), "features"))
+    group = F.pmod(F.xxhash64("doc_id"), F.lit(1 + found.count() // GROUP_ROWS))
+    rows = F.array_sort(F.collect_list(F.struct("doc_id", "quality", "features")))
+    return cut_lineage(found.groupBy(group.alias("group")).agg(rows.alias("rows")).select(
+        F.col("rows.quality").alias("quality"), F.flatten("rows.features").alias("features")))
 
-def fit_ranking(x: np.ndarray, good: np.ndarray, pairs: int = PAIRS, ridge: float = 1e-3, seed: int = 0) -> Ranking:
-    """Fit weights on preference pairs drawn from labelled rows.
 
-    The threshold is the quantile of the rows' scores that the share of poor ones names.  Without
-    both kinds of rows there is nothing to prefer: every weight is 0 and all score alike, above
-    the threshold."""
-    columns = len(FEATURES) if x.size == 0 else x.shape[1]
-    if not good.any() or good.all():
+def _add_up(groups: DataFrame, figures: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum over all groups of an array computed from a group's features and its good rows."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = 0
+        for batch in batches:
+            for quality, features in zip(batch.column("quality"), batch.column("features")):
+                x = features.values.to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, len(FEATURES))
+                total = total + figures(x, quality.values.to_numpy(zero_copy_only=False) == 1)
+        if np.ndim(total):
+            yield pa.RecordBatch.from_arrays([pa.array([total.tolist()], pa.list_(pa.float64()))], names=["total"])
+
+    found = groups.transform(map_arrow, run, "total array<double>").collect()
+    return np.sum([r["total"] for r in found], axis=0) if found else np.zeros(2 + 2 * len(FEATURES))
+
+
+def _preferences(z: np.ndarray, good: np.ndarray) -> np.ndarray:
+    """Differences of good and poor rows.  Every row is in ``PAIRS`` pairs or more, if there are both kinds."""
+    better, worse = np.flatnonzero(good), np.flatnonzero(~good)
+    if not len(better) or not len(worse):
+        return np.zeros((0, z.shape[1]))
+    at = np.arange(max(len(better), len(worse)))
+    return np.concatenate([z[better[at % len(better)]] - z[worse[(at + shift) % len(worse)]] for shift in range(PAIRS)])
+
+
+def learn_ranking(features: DataFrame, labels: DataFrame, ridge: float = 1e-3) -> Ranking:
+    """Fit weights on preference pairs of all labelled documents.
+
+    The threshold is the quantile of their scores that the share of poor ones names.  Without both
+    kinds there is nothing to prefer: every weight is 0 and all score alike, above the threshold."""
+    groups, columns = group_labelled(features, labels), len(FEATURES)
+    sums = _add_up(groups, lambda x, good: np.concatenate([[len(x), good.sum()], x.sum(0), (x * x).sum(0)]))
+    rows, good_rows = sums[:2]
+    if good_rows in (0, rows):
         return Ranking(np.zeros(columns), np.ones(columns), np.zeros(columns), -1.0)
-    mean, scale = x.mean(0), x.std(0) + 1e-6
-    z = np.clip((x - mean) / scale, -5, 5)
-    draw = np.random.default_rng(seed)
-    better, worse = draw.choice(np.flatnonzero(good), pairs), draw.choice(np.flatnonzero(~good), pairs)
-    difference = z[better] - z[worse]
+    mean = sums[2:2 + columns] / rows
+    scale = np.sqrt(np.maximum(0, sums[2 + columns:] / rows - mean ** 2)) + 1e-6
     w = np.zeros(columns)
     for _ in range(12):  # Newton steps on the logistic loss
-        p = 1 / (1 + np.exp(np.clip(difference @ w, -30, 30)))
-        slope = ridge * w - difference.T @ p / pairs
-        curve = (difference * (p * (1 - p))[:, None]).T @ difference / pairs + ridge * np.eye(columns)
-        w -= np.linalg.solve(curve, slope)
-    return Ranking(mean, scale, w, float(np.quantile(z @ w, 1 - good.mean())))
-
-
-def learn_ranking(features: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> Ranking:
-    """Fit on at most ``rows`` labelled documents, chosen by a hash of ``doc_id``."""
-    sample = (
-        labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality")
-        .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(rows)
-    )
-    found = features.join(F.broadcast(sample), "doc_id").orderBy("doc_id", "quality").toPandas()
-    x = np.array(found["features"].tolist(), np.float64).reshape(-1, len(FEATURES))
-    return fit_ranking(x, found["quality"].to_numpy(np.int64) == 1)
-
-
-def score_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
+        def slopes(x: np.ndarray, good: np.ndarray, w: np.ndarray = w) -> np.ndarray:
+            difference = _preferences(np.clip((x - mean) / scale, -5, 5), good)
+            p = 1 / (1 + np.exp(np.clip(difference @ w, -30, 30)))
+            curve = (difference * (p * (1 - p))[:, None]).T @ difference
+            return np.concatenate([[len(difference)], difference.T @ p, curve.ravel()])
+
+        sums = _add_up(groups, slopes)
+        pairs = max(1, sums[0])
+        slope = ridge * w - sums[1:1 + columns] / pairs
+        step = np.linalg.solve(sums[1 + columns:].reshape(columns, columns) / pairs + ridge * np.eye(columns), slope)
+        w = w - step
+        if np.abs(step).max() < 1e-4:
+            break
+    ranking = Ranking(mean, scale, w, 0.0)
+    labelled = features.join(labels.where(F.col("quality").isin(0, 1)).select("doc_id"), "doc_id")
+    threshold = labelled.agg(F.percentile_approx(ranking.strength(F.col("features")), float(1 - good_rows / rows), 100_000))
+    return Ranking(mean, scale, w, threshold.first()[0])
+
+
+def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1, higher is better) of every document, from a ranking learned
     on ``labels`` (``doc_id``, ``quality`` 1 or 0).  Null and empty texts are scored as texts
     without words; labels of no document and other values of ``quality`` are left out."""
     features = cut_lineage(text_features(docs))
-    ranking = learn_ranking(features, labels, rows)
+    ranking = learn_ranking(features, labels)
     return features.select("doc_id", ranking.score(F.col("features")).alias("score"))
