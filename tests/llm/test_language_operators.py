@@ -137,6 +137,16 @@ def test_quality_scores_tell_held_out_texts_apart(spark):
     assert sum((r["score"] >= quality_classifier.THRESHOLD) == bool(r["quality"]) for r in held) >= 0.9 * len(held)
 
 
+def test_quality_scores_learn_from_every_labelled_text(spark):
+    # Made up for the test: of 9,000 documents one is good, and only it has capitals.
+    docs = spark.range(9_000).selectExpr("id AS doc_id")
+    for good in (77, 4_321):
+        marked = docs.withColumn("text", F.when(F.col("doc_id") == good, "GOOD TEXT").otherwise("poor text"))
+        labels = docs.select("doc_id", (F.col("doc_id") == good).cast("int").alias("quality"))
+        scores = {r["doc_id"]: r["score"] for r in quality_classifier.score_quality(marked, labels).collect()}
+        assert scores.pop(good) > max(scores.values())
+
+
 def test_the_most_common_words_are_those_above_a_count(spark):
     counts = spark.createDataFrame([(w, n) for w, n in zip("abcdefg", (9, 5, 5, 3, 1, 1, 1))], "word string, n long")
     kept = lambda words: {r["word"] for r in lattice.most_common(counts, words).collect()}
