@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.schema import PLACEHOLDERS
@@ -69,12 +69,15 @@ def repair_orders(lines: DataFrame) -> DataFrame:
     words don't count; where an order has nothing else, its cells stay."""
     number = F.regexp_extract(F.btrim("order_id", F.lit(" ")), _ORDER, 1)
     marked = lines.withColumn("_order", F.when(number != "", F.concat(F.lit("oid_"), number)))
-    usual = most_frequent(marked.where(F.col("_order").isNotNull()), ["_order"], ORDER_DETAILS, _says_something)
-    usual = usual.withColumnsRenamed({c: f"_{c}" for c in ORDER_DETAILS})
-    return marked.join(usual, "_order", "left").withColumns({
-        "order_id": F.coalesce("_order", "order_id"),
-        **{c: F.coalesce(f"_{c}", c) for c in ORDER_DETAILS},
-    }).select(*lines.columns)
+    # Lines without an order are spread by their values, so they don't meet in one task.
+    order = Window.partitionBy(F.coalesce("_order", F.xxhash64(*lines.columns).cast("string")))
+    # Of equally frequent values, the lowest.
+    usual = lambda c: F.mode(F.when(F.col("_order").isNotNull() & _says_something(F.col(c)), F.col(c)), True).over(order)
+    return marked.select(
+        "*", *[usual(c).alias(f"_{c}") for c in ORDER_DETAILS]).withColumns({
+            "order_id": F.coalesce("_order", "order_id"),
+            **{c: F.coalesce(f"_{c}", c) for c in ORDER_DETAILS},
+        }).select(*lines.columns)
 
 
 # Reference SQL (DuckDB) over order_lines and product_catalog.
