@@ -49,6 +49,12 @@ def _of_products(lines: DataFrame, products: DataFrame, how: str) -> DataFrame:
     return lines.join(products.select("product_id"), "product_id", how).select(*lines.columns)
 
 
+def _unseen(lines: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The lines that differ from all earlier ones; nulls are equal."""
+    seen = earlier.withColumnsRenamed({c: f"_{c}" for c in ORDER_COLUMNS})
+    return lines.join(seen, [lines[c].eqNullSafe(seen[f"_{c}"]) for c in ORDER_COLUMNS], "left_anti")
+
+
 def load_delivery(delivery: DataFrame, out: str) -> DataFrame:
     """Bring the clean table in ``out`` up to date with a further delivery of raw order lines.
 
@@ -67,10 +73,14 @@ def load_delivery(delivery: DataFrame, out: str) -> DataFrame:
         df.write.parquet(f"{run}/{table}")
         return spark.read.schema(df.schema).parquet(f"{run}/{table}")
 
-    # Lines not seen before.  Equal lines share their order, so only its lines are compared.
-    prepared = cut_lineage(apply_steps(delivery, [*place_steps(), *completeness_steps(), dedup_step()]))
-    earlier = cut_lineage(_of_orders(lines, prepared.select("order_id").distinct(), "left_semi"))
-    new = keep(prepared.subtract(earlier), "lines")
+    # Lines not seen before.  Equal lines share their order, so only its lines are compared; the first
+    # delivery has nothing to be compared with.
+    prepared, earlier = apply_steps(delivery, [*place_steps(), *completeness_steps(), dedup_step()]), lines
+    if runs:
+        prepared = cut_lineage(prepared)
+        earlier = cut_lineage(_of_orders(lines, prepared.select("order_id").distinct(), "left_semi"))
+        prepared = _unseen(prepared, earlier)
+    new = keep(prepared, "lines")
 
     # Orders that have several transaction IDs now, and those that had only one before.
     ids = lambda df, before: df.dropna(subset=["order_id", "payment_txn_id"]).select(
