@@ -99,7 +99,7 @@ def trusted_orders(spark: SparkSession, folder: str, out: str | None = None) ->
     repaired = repair.repair_orders(cleaning.normalise_values(repair.repair_products(_raw(spark, folder), catalog)))
     named = corrections.correct_spelling(repaired, "country", _known_countries(spark, folder)).withColumn(
         "country", recode("country", {"UNITED KINGDOM": "GREAT BRITAIN"}))
-    clean = cleaning.clean_orders(cut_lineage(named)).distinct()
+    clean = cleaning.drop_repeats(cleaning.clean_orders(cut_lineage(named), drop_repeats=False))
     checked = quality.first_irregularity(clean, catalog, table("geo_cities"), table("geo_countries"), table("websites"))
     lines = F.when(F.col("reason").isNull(), "trusted").otherwise("set_aside")
     checked.withColumn("lines", lines).write.partitionBy("lines").parquet(out)
