@@ -36,6 +36,9 @@ STREAM_LAYOUT = "layout-2"
 # Seed of the repeatable draws the generator and fault-injection jobs make.
 SEED = 42
 
+# Values may hold line breaks, so one task reads each CSV file whole; this keeps files near 50 MB.
+CSV_FILE_ROWS = 250_000
+
 # Columns whose lowest values the frequency check lists.
 PROFILED_COLUMNS = ["product_category", "payment_txn_success", "qty", "price", "datetime"]
 
@@ -287,7 +290,7 @@ def quarantine_invalid_rows(spark: SparkSession, folder: str, out: str | None =
 def export_orders_csv(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Write the export as lossless headered CSV and read it back with the fixed schema."""
     out = output_dir(spark, "export_orders_csv", folder, out)
-    export_csv(_raw(spark, folder), out)
+    export_csv(_raw(spark, folder), out, file_rows=CSV_FILE_ROWS)
     return read_export_csv(spark, out, ORDER_SCHEMA)
 
 

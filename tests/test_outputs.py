@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 from orderlens import jobs
 from orderlens.functions.text import normalize_name
 from orderlens.operators import integrity
@@ -72,3 +74,10 @@ def test_quarantined_and_valid_lines(spark, odd, scratch):
 def test_every_sales_report_is_written(spark, small, scratch):
     for r in jobs.refresh_sales_reports(spark, small, out=scratch).collect():
         assert r["path"].startswith(scratch) and spark.read.parquet(r["path"]).count() == r["rows"] > 0
+
+
+def test_exported_csv_files_stay_small(spark, small, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "CSV_FILE_ROWS", 300)
+    exported = jobs.export_orders_csv(spark, small, scratch)
+    files = exported.groupBy(F.input_file_name()).count().collect()
+    assert max(r["count"] for r in files) <= 300 and sum(r["count"] for r in files) == exported.count()
