@@ -9,8 +9,11 @@ import datetime as dt
 
 import pytest
 
+from orderlens.operators import repair
 from orderlens.plans import cleaning
 from orderlens.schema import ORDER_SCHEMA
+from orderlens.sources.tables import read_order_lines
+from tests.rows import rows as _rows
 
 BASE = dict(order_id="oid_1", customer_id="7", customer_name="Ana Berg", product_id="pid_1",
             product_name="Desk Lamp", product_category="Home", payment_type="UPI", qty=2, price=10.5,
@@ -141,3 +144,17 @@ def test_bad_flags_dropped(spark, flag):
 def test_lone_vertical_tab_kept_in_names_but_not_cities(spark):
     out = clean(spark, [line(product_name="Desk\x0bLamp", city="New\x0bYork")])
     assert (out[0]["product_name"], out[0]["city"]) == ("Desk\x0bLamp", "NEW YORK")
+
+
+def test_lines_of_an_order_stay_together_without_repeats(spark, small, capsys):
+    lines = read_order_lines(spark, small)
+    kept = cleaning.clean_basic(lines.unionByName(lines))
+    assert _rows(kept.toPandas()) == _rows(cleaning.clean_basic(lines).toPandas())
+    kept.explain()
+    shuffles = [x for x in capsys.readouterr().out.splitlines() if "Exchange " in x]
+    assert shuffles and all("hashpartitioning(order_id" in x for x in shuffles)
+
+
+def test_orders_are_repaired_in_one_shuffle(spark, small, capsys):
+    repair.repair_orders(read_order_lines(spark, small)).explain()
+    assert capsys.readouterr().out.count("Exchange ") == 1
