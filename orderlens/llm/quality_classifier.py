@@ -1,8 +1,8 @@
 """Text quality scores learned from preference pairs (Bradley-Terry).
 
-A document is described by a few figures of its whole text.  All labelled documents are put into pairs
-of a good and a poor one, and weights are fitted so that the good one scores higher: logistic loss on
-the difference of the two.  A quantile of all their scores then becomes the threshold.
+A document is described by a few figures of its whole text.  Labelled documents are dealt to groups, all
+pairs of a good and a poor one in a group are compared, and weights are fitted so that the good one scores
+higher: logistic loss on the difference of the two.  A quantile of all their scores then becomes the threshold.
 """
 
 from __future__ import annotations
@@ -16,12 +16,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.runtime import cut_lineage, map_arrow
+from orderlens.runtime import cut_lineage, map_arrow, with_dense_index
 
-# About as many labelled documents are paired with each other.
+# About as many labelled documents form a group, in which every good one is compared with every poor one.
 GROUP_ROWS = 1_000
-# Pairs for every document of the more frequent kind.
-PAIRS = 8
 # The score given to the threshold quantile; documents below it are rejected.
 THRESHOLD = 0.3
 
@@ -89,13 +87,17 @@ class Ranking:
         return 1 / (1 + F.exp(-(self.strength(features) + shift)))
 
 
-def group_labelled(features: DataFrame, labels: DataFrame) -> DataFrame:
-    """All labelled documents in groups by a hash of ``doc_id``: arrays of their features and of ``quality``."""
-    found = features.join(labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality"), "doc_id")
-    found = cut_lineage(found.select("doc_id", F.col("quality").cast("int").alias("quality"), "features"))
-    group = F.pmod(F.xxhash64("doc_id"), F.lit(1 + found.count() // GROUP_ROWS))
-    rows = F.array_sort(F.collect_list(F.struct("doc_id", "quality", "features")))
-    return cut_lineage(found.groupBy(group.alias("group")).agg(rows.alias("rows")).select(
+def group_labelled(found: DataFrame) -> DataFrame:
+    """Labelled documents in groups that all hold good and poor ones: arrays of their ``quality`` and ``features``.
+
+    Each document is in one group, or in several if its kind has fewer documents than there are groups."""
+    groups, dealt = 1 + found.count() // GROUP_ROWS, []
+    for kind in (0, 1):
+        numbered, rows = with_dense_index(found.where(F.col("quality") == kind), ["doc_id", "features"])
+        places = F.sequence(F.col("idx") % groups, F.lit(groups - 1).cast("long"), F.lit(max(1, rows)).cast("long"))
+        dealt.append(numbered.select(F.explode(places).alias("group"), F.struct("doc_id", "quality", "features").alias("row")))
+    rows = F.array_sort(F.collect_list("row"))
+    return cut_lineage(dealt[0].union(dealt[1]).groupBy("group").agg(rows.alias("rows")).select(
         F.col("rows.quality").alias("quality"), F.flatten("rows.features").alias("features")))
 
 
@@ -114,13 +116,14 @@ def _add_up(groups: DataFrame, figures: Callable[[np.ndarray, np.ndarray], np.nd
     return np.sum([r["total"] for r in found], axis=0) if found else np.zeros(2 + 2 * len(FEATURES))
 
 
-def _preferences(z: np.ndarray, good: np.ndarray) -> np.ndarray:
-    """Differences of good and poor rows.  Every row is in ``PAIRS`` pairs or more, if there are both kinds."""
-    better, worse = np.flatnonzero(good), np.flatnonzero(~good)
-    if not len(better) or not len(worse):
-        return np.zeros((0, z.shape[1]))
-    at = np.arange(max(len(better), len(worse)))
-    return np.concatenate([z[better[at % len(better)]] - z[worse[(at + shift) % len(worse)]] for shift in range(PAIRS)])
+def _compare(z: np.ndarray, good: np.ndarray, w: np.ndarray) -> np.ndarray:
+    """Sums over all pairs of a good and a poor row: their number, then slopes and curvature of the loss."""
+    better, worse = z[good], z[~good]
+    p = 1 / (1 + np.exp(np.clip(np.subtract.outer(better @ w, worse @ w), -30, 30)))
+    q = p * (1 - p)
+    mixed = better.T @ q @ worse
+    curve = (better.T * q.sum(1)) @ better + (worse.T * q.sum(0)) @ worse - mixed - mixed.T
+    return np.concatenate([[p.size], p.sum(1) @ better - p.sum(0) @ worse, curve.ravel()])
 
 
 def learn_ranking(features: DataFrame, labels: DataFrame, ridge: float = 1e-3) -> Ranking:
@@ -128,20 +131,20 @@ def learn_ranking(features: DataFrame, labels: DataFrame, ridge: float = 1e-3) -
 
     The threshold is the quantile of their scores that the share of poor ones names.  Without both
     kinds there is nothing to prefer: every weight is 0 and all score alike, above the threshold."""
-    groups, columns = group_labelled(features, labels), len(FEATURES)
-    sums = _add_up(groups, lambda x, good: np.concatenate([[len(x), good.sum()], x.sum(0), (x * x).sum(0)]))
+    labelled = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int").alias("quality"))
+    found, columns = cut_lineage(features.join(labelled, "doc_id")), len(FEATURES)
+    sums = _add_up(found.select(F.array("quality").alias("quality"), "features"),
+                   lambda x, good: np.concatenate([[len(x), good.sum()], x.sum(0), (x * x).sum(0)]))
     rows, good_rows = sums[:2]
     if good_rows in (0, rows):
         return Ranking(np.zeros(columns), np.ones(columns), np.zeros(columns), -1.0)
     mean = sums[2:2 + columns] / rows
     scale = np.sqrt(np.maximum(0, sums[2 + columns:] / rows - mean ** 2)) + 1e-6
+    groups = group_labelled(found)
     w = np.zeros(columns)
     for _ in range(12):  # Newton steps on the logistic loss
         def slopes(x: np.ndarray, good: np.ndarray, w: np.ndarray = w) -> np.ndarray:
-            difference = _preferences(np.clip((x - mean) / scale, -5, 5), good)
-            p = 1 / (1 + np.exp(np.clip(difference @ w, -30, 30)))
-            curve = (difference * (p * (1 - p))[:, None]).T @ difference
-            return np.concatenate([[len(difference)], difference.T @ p, curve.ravel()])
+            return _compare(np.clip((x - mean) / scale, -5, 5), good, w)
 
         sums = _add_up(groups, slopes)
         pairs = max(1, sums[0])
@@ -151,8 +154,7 @@ def learn_ranking(features: DataFrame, labels: DataFrame, ridge: float = 1e-3) -
         if np.abs(step).max() < 1e-4:
             break
     ranking = Ranking(mean, scale, w, 0.0)
-    labelled = features.join(labels.where(F.col("quality").isin(0, 1)).select("doc_id"), "doc_id")
-    threshold = labelled.agg(F.percentile_approx(ranking.strength(F.col("features")), float(1 - good_rows / rows), 100_000))
+    threshold = found.agg(F.percentile_approx(ranking.strength(F.col("features")), float(1 - good_rows / rows), 100_000))
     return Ranking(mean, scale, w, threshold.first()[0])
 
 

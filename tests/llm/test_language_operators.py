@@ -147,6 +147,15 @@ def test_quality_scores_learn_from_every_labelled_text(spark):
         assert scores.pop(good) > max(scores.values())
 
 
+def test_every_labelled_text_is_compared_with_the_other_kind(spark, monkeypatch):
+    monkeypatch.setattr(quality_classifier, "GROUP_ROWS", 100)
+    for good in (3, 997):  # of 1,000 documents
+        found = spark.range(1_000).selectExpr("id AS doc_id", f"int(id < {good}) AS quality", "array(float(id)) AS features")
+        groups = quality_classifier.group_labelled(found).collect()
+        assert len(groups) == 11 and all(set(g["quality"]) == {0, 1} for g in groups)
+        assert {x for g in groups for x in g["features"]} == set(range(1_000))
+
+
 def test_the_most_common_words_are_those_above_a_count(spark):
     counts = spark.createDataFrame([(w, n) for w, n in zip("abcdefg", (9, 5, 5, 3, 1, 1, 1))], "word string, n long")
     kept = lambda words: {r["word"] for r in lattice.most_common(counts, words).collect()}
