@@ -32,9 +32,10 @@ SALES_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
 
 
 def refresh_sales_reports(spark: SparkSession, raw: DataFrame, out: str,
-                          materialize: bool | None = None) -> DataFrame:
+                          materialize: bool = True) -> DataFrame:
     """Clean ``raw`` once, write each report to ``<out>/<report>`` (``out`` must be a new
-    folder) and return one row per report: ``report``, ``path``, ``rows``."""
+    folder) and return one row per report: ``report``, ``path``, ``rows``.  ``materialize`` as in
+    ``clean_orders``."""
     clean = cut_lineage(clean_orders(raw, materialize=materialize))
     summary = []
     for name, build in SALES_REPORTS.items():

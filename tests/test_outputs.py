@@ -10,7 +10,7 @@ from orderlens import jobs
 from orderlens.functions.text import normalize_name
 from orderlens.operators import integrity
 from orderlens.plans import cleaning
-from orderlens.runtime import job_dir, latest_finished, output_dir
+from orderlens.runtime import cut_lineage, job_dir, latest_finished, output_dir
 from orderlens.schema import ORDER_SCHEMA
 from orderlens.sources.csv import read_export_csv
 from orderlens.sources.tables import read_order_lines
@@ -76,6 +76,13 @@ def test_every_sales_report_is_written(spark, small, scratch):
         assert r["path"].startswith(scratch) and spark.read.parquet(r["path"]).count() == r["rows"] > 0
 
 
+def test_the_report_refresh_writes_each_conflict_set_once(spark, small, scratch, monkeypatch):
+    written = []
+    monkeypatch.setattr(cleaning, "cut_lineage", lambda df: written.append(df.columns) or cut_lineage(df))
+    jobs.refresh_sales_reports(spark, small, out=scratch)
+    assert written == [["order_id"], ["product_id"]]
+
+
 def test_exported_csv_files_stay_small(spark, small, scratch, monkeypatch):
     monkeypatch.setattr(jobs, "CSV_FILE_ROWS", 300)
     exported = jobs.export_orders_csv(spark, small, scratch)
