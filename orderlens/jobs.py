@@ -116,16 +116,17 @@ def publish_star_schema(spark: SparkSession, folder: str, out: str | None = None
 
 
 def clean_csv_export(spark: SparkSession, path: str, out: str | None = None,
-                     line_breaks: bool = True) -> DataFrame:
+                     line_breaks: bool = True, compression: str = "gzip") -> DataFrame:
     """The full clean of an export that arrives as a headered CSV file or folder with the columns of
     ``order_lines``.  Quoted commas, quotes and line breaks in values are read as they were written;
-    empty text is read as null.  Writes the clean rows as a headered CSV folder.
+    empty text is read as null.  Writes the clean rows as a headered CSV folder, compressed unless
+    ``compression`` is ``"none"``.  The export itself may be compressed too.
 
     With ``line_breaks=False``, for an export without line breaks in values, several tasks share a
     large file."""
     rows = read_export_csv(spark, path, ORDER_SCHEMA, line_breaks=line_breaks)
     clean = cut_lineage(cleaning.clean_orders(cut_lineage(rows)))
-    write_csv(clean, output_dir(spark, "clean_csv_export", path, out))
+    write_csv(clean, output_dir(spark, "clean_csv_export", path, out), compression=compression)
     return clean
 
 

@@ -58,22 +58,24 @@ def nullify_text(df: DataFrame, na_tokens: Iterable[str] = NA_TOKENS) -> DataFra
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False, mode: str = "errorifexists",
-              file_rows: int = 0) -> None:
+              file_rows: int = 0, compression: str = "none") -> None:
     """Write a headered CSV folder in parallel to ``path`` (a new folder unless ``mode`` says
     otherwise).
 
     ``single_file=True`` writes one part file, which sends the whole table through one task;
     request it only for small results.  ``file_rows`` limits the rows of a part file; with 0
-    the session's setting holds."""
+    the session's setting holds.  ``compression="gzip"`` writes ``.csv.gz`` files, about a quarter
+    as large, which Spark and most other tools read like plain ones."""
     if single_file:
         df = df.repartition(1)
     limit = {"maxRecordsPerFile": file_rows} if file_rows else {}
-    df.write.mode(mode).options(**_LOSSLESS, **limit).csv(path)
+    df.write.mode(mode).options(**_LOSSLESS, **limit).csv(path, compression=compression)
 
 
-def export_csv(df: DataFrame, path: str, single_file: bool = False, file_rows: int = 0) -> None:
+def export_csv(df: DataFrame, path: str, single_file: bool = False, file_rows: int = 0,
+               compression: str = "none") -> None:
     """Write a lossless headered CSV folder for other tools (see the module notes)."""
-    write_csv(df, path, single_file=single_file, file_rows=file_rows)
+    write_csv(df, path, single_file=single_file, file_rows=file_rows, compression=compression)
 
 
 def read_export_csv(spark: SparkSession, path: str, schema: T.StructType | str,

@@ -62,6 +62,23 @@ def test_clean_csv_export_writes_the_clean_rows(spark, small, scratch):
     assert written.exceptAll(_blank_as_null(clean)).isEmpty()
 
 
+def _sorted_rows(df):
+    return sorted(map(repr, df.collect()))
+
+
+def test_clean_csv_export_reads_and_writes_compressed_files(spark, small, scratch):
+    raw = read_order_lines(spark, small)
+    export_csv(raw, f"{scratch}/plain")
+    export_csv(raw, f"{scratch}/packed", compression="gzip")
+    size = lambda path: sum(os.path.getsize(f"{path}/{f}") for f in os.listdir(path) if f.startswith("part-"))
+    plain = jobs.clean_csv_export(spark, f"{scratch}/plain", f"{scratch}/a", compression="none")
+    packed = jobs.clean_csv_export(spark, f"{scratch}/packed", f"{scratch}/b")
+    assert _sorted_rows(plain) == _sorted_rows(packed)
+    written = [latest_finished(spark, f"{scratch}/{name}") for name in "ab"]
+    assert size(f"{scratch}/packed") < size(f"{scratch}/plain") / 2 and size(written[1]) < size(written[0]) / 2
+    assert _sorted_rows(read_export_csv(spark, written[0], ORDER_SCHEMA)) == _sorted_rows(read_export_csv(spark, written[1], ORDER_SCHEMA))
+
+
 def _same_for_any_partitioning(spark, build):
     spark.conf.set("spark.sql.shuffle.partitions", "3")
     a = build()
