@@ -11,10 +11,8 @@ import re
 import struct
 import uuid
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,48 +21,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.bpe import FragmentCache, byte_symbols, load
+from orderlens.llm.byte_pieces import PieceEncoder
 from orderlens.llm.wavelet import WaveletMatrix
 from orderlens.runtime import cut_lineage, map_arrow
 
 SHARD_TOKENS = 4_000_000
-# Encoded words kept per Python worker, about 200 bytes each.
-REMEMBERED = 1_000_000
 
 
 @lru_cache(maxsize=2)
-def _encoder(path: str):
-    """Encodes a text to the bytes of its ids (unsigned 32 bits, little-endian).
-
-    A byte-level tokenizer joins a space only to what follows it, so a text can be cut before every
-    single space.  A space after other white space may belong to it; such texts are encoded whole.
-    Parts not met before are encoded in one go and told apart by the spaces that begin them."""
-    tokenizer = load(path)
-    space = next(c for c, b in byte_symbols().items() if b == 32)
-    vocabulary = tokenizer.get_vocab()
-    opens = np.zeros(max(vocabulary.values()) + 1, bool)
-    opens[[i for token, i in vocabulary.items() if token.startswith(space)]] = True
-    in_run = re.compile(r"\s ").search
-
-    def pack(texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def after_space(parts: list[str]) -> list[bytes]:
-        raw = pack(["".join([" " + p for p in parts])])[0]
-        at = (np.flatnonzero(opens[np.frombuffer(raw, np.uint32)]) * 4).tolist()
-        if len(at) != len(parts):  # such as a part of white space only
-            return pack([" " + p for p in parts])
-        return [raw[a:b] for a, b in pairwise([*at, len(raw)])]
-
-    first, later = FragmentCache(pack), FragmentCache(after_space, REMEMBERED)
-
-    def encode(text: str) -> bytes:
-        if in_run(text):
-            return pack([text])[0]
-        start, *rest = text.split(" ")
-        return b"".join(first.look_up([start]) + later.look_up(rest))
-
-    return encode
+def _encoder(path: str) -> PieceEncoder:
+    """One encoder per Python worker, so that later tasks know the pieces of earlier ones."""
+    return PieceEncoder(path)
 
 
 def _store(folder: str) -> tuple[fs.FileSystem, str]:
@@ -98,14 +65,14 @@ def write_tokens(docs: DataFrame, path: str, folder: str, end_id: int, shard_tok
     file: ``file``, ``n_tokens`` and ``start``, the tokens in all files before it.  A task that
     runs again writes the same files; each appears under its name only when it is complete."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = _encoder(path), array("I", [end_id]).tobytes()
+        encoder, end = _encoder(path), np.array([end_id], np.uint32)
         system, root = _store(folder)
         made, ids, ends, parts, size = 0, [], [], [], 0
 
         def flush() -> pa.RecordBatch:
             nonlocal made, size
             name = f"{TaskContext.get().partitionId():07d}-{made:05d}.tokens"
-            content = pack_shard(ids, ends, np.frombuffer(b"".join(parts), "<u4"))
+            content = pack_shard(ids, ends, np.concatenate(parts))
             with system.open_output_stream(f"{root}/{name}.{(part := uuid.uuid4().hex)}") as out:
                 out.write(content)
             system.move(f"{root}/{name}.{part}", f"{root}/{name}")
@@ -116,9 +83,9 @@ def write_tokens(docs: DataFrame, path: str, folder: str, end_id: int, shard_tok
             return row
 
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                parts.append(encode(text.as_py() or "") + end)
-                size += len(parts[-1]) // 4
+            for doc_id, tokens in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text"))):
+                parts += [tokens, end]
+                size += len(tokens) + 1
                 ids.append(doc_id)
                 ends.append(size)
                 if size >= shard_tokens:

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from orderlens.llm import bpe, decontaminate, lattice, personal_data, quality_classifier, token_files, tokenize
+from orderlens.llm import bpe, byte_pieces, decontaminate, lattice, personal_data, quality_classifier, token_files, tokenize
 from orderlens.llm.expressions import hash_sample
 from orderlens.llm.wavelet import WaveletMatrix
 from tests.llm import brute
@@ -41,6 +41,26 @@ def test_token_files_hold_every_text_in_order(spark, scratch):
         at += len(ids)
 
 
+def test_pieces_encode_like_whole_texts(monkeypatch):
+    # Texts made up for the test from characters at which pieces may begin or end.
+    draw, tokenizer = random.Random(3), bpe.load(BYTES)
+    signs = [*"aé5.'$_²ªяʰ×“世👍 \n\t\r\x00\x1c\x85\xa0\u2003\u3000\u0301", "the", "'s", "'ll", "  ", "<|endoftext|>", "<|"]
+    texts = [None, "", *("".join(draw.choices(signs, k=draw.randrange(14))) for _ in range(5000))]
+    want = [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
+    for chunk, remembered in ((1 << 23, 1 << 24), (500, 2000)):
+        monkeypatch.setattr(byte_pieces, "CHUNK_BYTES", chunk)
+        monkeypatch.setattr(byte_pieces, "REMEMBERED_BYTES", remembered)
+        encoder = byte_pieces.PieceEncoder(BYTES)
+        for part in (slice(0, 3000), slice(3000, None)):
+            assert [ids.tolist() for ids in encoder.encode(pa.array(texts)[part])] == want[part]
+
+
+def test_a_word_is_encoded_once_whatever_follows_it():
+    encoder = byte_pieces.PieceEncoder(BYTES)
+    list(encoder.encode(pa.array(["A house, a house.\nA house!", "A house\n", None, "(a house)"])))
+    assert sorted(encoder.pieces.to_pylist()) == sorted(["A", " house", ",", " a", ".", "\n", "!", "(", "a", ")"])
+
+
 @pytest.mark.parametrize("n, letters", [(0, 1), (1, 1), (513, 3), (5000, 70_000)])
 def test_wavelet_matrix_answers_like_the_sequence(n, letters):
     tokens = np.random.default_rng(n).integers(0, letters, n)
